@@ -15,7 +15,8 @@ from hopdelta.operators.binning import link_horizon
 from hopdelta.params import DetectionParams
 
 LINK = ["ip1", "ip2"]
-_EMPTY_DOUBLES = F.array().cast("array<double>")
+def _empty_doubles() -> Column:
+    return F.array().cast("array<double>")
 
 
 def link_states(stats: DataFrame, p: DetectionParams) -> DataFrame:
@@ -194,13 +195,13 @@ def link_evolution(states: DataFrame) -> DataFrame:
             series("ref_median").alias("valueMedian"),
             series("ref_high").alias("valueHi"),
             series("ref_low").alias("valueLow"),
-            _EMPTY_DOUBLES.alias("valueMean"),
+            _empty_doubles().alias("valueMean"),
         ).alias("reference"),
         F.struct(
             series("median").alias("valueMedian"),
             series("high_offset").alias("valueHi"),
             series("low_offset").alias("valueLow"),
-            _EMPTY_DOUBLES.alias("valueMean"),
+            _empty_doubles().alias("valueMean"),
         ).alias("current"),
         F.transform(alarms, lambda e: e["bin"]).alias("alarmsDates"),
         F.transform(alarms, lambda e: e["median"]).alias("alarmsValues"),

@@ -1,3 +1,198 @@
-"""DuckDB SQL stating what the queries return, used to test them."""
+"""DuckDB SQL stating what the queries return, used to test them.
 
-QUERIES: dict[str, str] = {}
+Written flat (unnest, GROUP BY, window, recursive CTE) so that it shares no
+structure with the nested Spark plans.  The tables are views named
+``traceroutes``, ``probes``, ``measurements`` and ``traceroute_lines``.
+Exact differences go through text and ``DECIMAL(30,20)`` as in the Spark
+version; DuckDB lists are 1-based.
+"""
+
+from __future__ import annotations
+
+START, END, W = 1788220800, 1789430400, 3600
+LAST_END = START + ((END - 1 - START) // W) * W + W
+
+
+def _exact(a: str, b: str) -> str:
+    return (
+        f"CAST(CAST((CAST(CAST({a} AS VARCHAR) AS DECIMAL(30,20)) - "
+        f"CAST(CAST({b} AS VARCHAR) AS DECIMAL(30,20))) AS VARCHAR) AS DOUBLE)"
+    )
+
+
+BINNED = f"""
+binned AS (
+  SELECT *, CASE WHEN timestamp >= {START} AND timestamp < {LAST_END}
+                 THEN timestamp - (((timestamp - {START}) % {W}) + {W}) % {W} END AS bin
+  FROM traceroutes
+)"""
+
+ROWS = f"""
+{BINNED},
+kept AS (
+  SELECT row_number() OVER () AS rid, * FROM binned
+  WHERE bin IS NOT NULL AND len(result) > 0 AND result[1].result IS NOT NULL
+),
+hops AS (
+  SELECT k.rid, k.msm_id, k.prb_id, k.timestamp, k.bin, h.i AS hop_pos, k.result[h.i + 1].hop AS hop,
+         k.result[h.i + 1].result AS replies
+  FROM kept k, range(len(k.result)) h(i)
+),
+replies AS (
+  SELECT h.rid, h.msm_id, h.prb_id, h.timestamp, h.bin, h.hop_pos, h.hop, r.j AS reply_pos,
+         h.replies[r.j + 1]."from" AS ip, h.replies[r.j + 1].rtt AS rtt
+  FROM hops h, range(coalesce(len(h.replies), 0)) r(j)
+),
+clean AS (
+  SELECT * FROM replies
+  WHERE rtt IS NOT NULL AND NOT isnan(rtt) AND rtt > 0 AND rtt < 1e10 AND ip IS NOT NULL
+    AND NOT regexp_matches(ip, '^(127\\.|10\\.|192\\.168\\.|172\\.(1[6-9]|2[0-9]|3[01])\\.)')
+),
+hop_medians AS (
+  SELECT rid, msm_id, prb_id, timestamp, bin, hop_pos, hop, ip, count(*) AS n,
+         quantile_cont(rtt, 0.5) AS median_rtt
+  FROM clean GROUP BY ALL
+),
+hop_sizes AS (
+  SELECT rid, hop_pos, count(*) AS routers FROM hop_medians GROUP BY ALL
+),
+pairs AS (
+  SELECT a.rid, a.hop_pos, a.routers AS near_routers, b.routers AS far_routers
+  FROM hop_sizes a JOIN hop_sizes b ON a.rid = b.rid AND b.hop_pos = a.hop_pos + 1
+),
+links AS (
+  SELECT a.rid, a.msm_id, a.prb_id, a.timestamp, a.bin, a.hop_pos, a.ip AS near_ip, b.ip AS far_ip,
+         {_exact('b.median_rtt', 'a.median_rtt')} AS rtt_diff
+  FROM hop_medians a JOIN hop_medians b ON a.rid = b.rid AND b.hop_pos = a.hop_pos + 1
+),
+samples AS (
+  SELECT least(near_ip, far_ip) AS ip1, greatest(near_ip, far_ip) AS ip2, bin, timestamp, prb_id, msm_id, rtt_diff
+  FROM links
+)"""
+
+WILSON = """
+  floor(n * ((p + (1.959963984540054e0 * 1.959963984540054e0) / (2.0 * n)
+       - 1.959963984540054e0 * sqrt(p * (1 - p) / n + (1.959963984540054e0 * 1.959963984540054e0) / (4.0 * n * n)))
+       / (1 + (1.959963984540054e0 * 1.959963984540054e0) / n)))::INT AS rank_low,
+  floor(n * ((p + (1.959963984540054e0 * 1.959963984540054e0) / (2.0 * n)
+       + 1.959963984540054e0 * sqrt(p * (1 - p) / n + (1.959963984540054e0 * 1.959963984540054e0) / (4.0 * n * n)))
+       / (1 + (1.959963984540054e0 * 1.959963984540054e0) / n)))::INT AS rank_high"""
+
+STATS = f"""
+{ROWS},
+ranked AS (
+  SELECT ip1, ip2, bin, rtt_diff,
+         row_number() OVER (PARTITION BY ip1, ip2, bin ORDER BY rtt_diff) - 1 AS rk,
+         count(*) OVER (PARTITION BY ip1, ip2, bin) AS n
+  FROM samples
+),
+wil AS (
+  SELECT ip1, ip2, bin, n, {WILSON}
+  FROM (SELECT ip1, ip2, bin, count(*) AS n, (count(*) // 2)::DOUBLE / count(*) AS p
+        FROM samples GROUP BY ALL)
+),
+spans AS (
+  SELECT ip1, ip2, min(bin) AS first, max(bin) AS last FROM samples GROUP BY ALL
+),
+qual AS (
+  SELECT w.* FROM wil w JOIN spans s USING (ip1, ip2)
+  WHERE w.n >= 4 AND w.bin + {W} <= s.first + ((s.last - s.first) // 86400 + 1) * 86400
+),
+cur AS (
+  SELECT q.ip1, q.ip2, q.bin, q.n,
+         (max(CASE WHEN r.rk = (q.n - 1) // 2 THEN r.rtt_diff END)
+          + max(CASE WHEN r.rk = q.n // 2 THEN r.rtt_diff END)) / 2.0 AS median,
+         max(CASE WHEN r.rk = q.rank_low THEN r.rtt_diff END) AS ci_low,
+         max(CASE WHEN r.rk = q.rank_high THEN r.rtt_diff END) AS ci_high
+  FROM qual q JOIN ranked r USING (ip1, ip2, bin)
+  GROUP BY q.ip1, q.ip2, q.bin, q.n
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY ip1, ip2 ORDER BY bin) AS k,
+         count(*) OVER (PARTITION BY ip1, ip2) AS m
+  FROM cur
+),
+seeds AS (
+  SELECT ip1, ip2, quantile_cont(median, 0.5) AS sm, quantile_cont(ci_low, 0.5) AS sl,
+         quantile_cont(ci_high, 0.5) AS sh
+  FROM numbered WHERE k <= 3 GROUP BY ALL
+),
+rec AS (
+  SELECT n.ip1, n.ip2, n.k, n.m, s.sm AS rm, s.sl AS rl, s.sh AS rh
+  FROM numbered n JOIN seeds s USING (ip1, ip2) WHERE n.k = 4
+  UNION ALL
+  SELECT n.ip1, n.ip2, n.k, n.m, 0.99e0 * r.rm + 0.01e0 * n.median, 0.99e0 * r.rl + 0.01e0 * n.ci_low,
+         0.99e0 * r.rh + 0.01e0 * n.ci_high
+  FROM rec r JOIN numbered n ON n.ip1 = r.ip1 AND n.ip2 = r.ip2 AND n.k = r.k + 1
+),
+base AS (
+  SELECT n.ip1, n.ip2, n.bin, n.k::INT AS k, n.median, n.ci_low, n.ci_high,
+         CASE WHEN n.m <= 3 THEN n.median WHEN n.k <= 4 THEN s.sm ELSE r.rm END AS ref_median,
+         CASE WHEN n.m <= 3 THEN n.ci_low WHEN n.k <= 4 THEN s.sl ELSE r.rl END AS ref_low,
+         CASE WHEN n.m <= 3 THEN n.ci_high WHEN n.k <= 4 THEN s.sh ELSE r.rh END AS ref_high
+  FROM numbered n LEFT JOIN seeds s USING (ip1, ip2)
+  LEFT JOIN rec r ON r.ip1 = n.ip1 AND r.ip2 = n.ip2 AND r.k = n.k
+),
+alarms AS (
+  SELECT ip1, ip2, bin, k, median, ref_median, ref_low, ref_high,
+         CASE WHEN ci_low > ref_high THEN 'up' ELSE 'down' END AS direction
+  FROM base
+  WHERE k >= 5 AND (ci_low > ref_high OR ci_high < ref_low) AND abs(median - ref_median) > 1
+)"""
+
+QUERIES: dict[str, str] = {
+    "count_traceroutes": "SELECT count(*) AS n FROM traceroutes",
+    "assign_bins": f"WITH {BINNED} SELECT msm_id, prb_id, timestamp, stored_timestamp, bin FROM binned",
+    "traceroutes_per_bin": f"WITH {BINNED} SELECT bin, count(*) AS n FROM binned WHERE bin IS NOT NULL GROUP BY bin",
+    "drop_failed_traceroutes": (
+        "SELECT * FROM traceroutes WHERE len(result) > 0 AND result[1].result IS NOT NULL"
+    ),
+    "late_traceroutes": f"""WITH {BINNED}
+        SELECT bin, count(*) AS n, count(*) FILTER (WHERE stored_timestamp > bin + {W} + 3600) AS n_late,
+               max(stored_timestamp - timestamp) AS max_delay
+        FROM binned WHERE bin IS NOT NULL GROUP BY bin""",
+    "clean_replies": f"WITH {ROWS} SELECT msm_id, prb_id, timestamp, bin, hop_pos::INT AS hop_pos, hop, "
+    "reply_pos::INT AS reply_pos, ip, rtt FROM clean",
+    "hop_median_rtt": f"WITH {ROWS} SELECT msm_id, prb_id, timestamp, bin, hop_pos::INT AS hop_pos, hop, ip, n, "
+    "median_rtt FROM hop_medians",
+    "adjacent_hops": f"""WITH {ROWS} SELECT k.msm_id, k.prb_id, k.timestamp, k.bin, p.hop_pos::INT AS hop_pos,
+        p.near_routers::INT AS near_routers, p.far_routers::INT AS far_routers
+        FROM pairs p JOIN kept k USING (rid)""",
+    "infer_links": f"WITH {ROWS} SELECT msm_id, prb_id, timestamp, bin, hop_pos::INT AS hop_pos, near_ip, far_ip, "
+    "rtt_diff FROM links",
+    "link_samples": f"WITH {ROWS} SELECT * FROM samples",
+    "link_bin_median": f"""WITH {ROWS} SELECT ip1, ip2, bin, count(*) AS n, quantile_cont(rtt_diff, 0.5) AS median
+        FROM samples GROUP BY ALL""",
+    "link_bin_wilson_ranks": f"WITH RECURSIVE {STATS} SELECT * FROM wil",
+    "qualifying_bins": f"WITH RECURSIVE {STATS} SELECT ip1, ip2, bin, n FROM qual",
+    "link_current_state": f"""WITH RECURSIVE {STATS} SELECT ip1, ip2, bin, n, median, ci_low, ci_high,
+        {_exact('median', 'ci_low')} AS low_offset, {_exact('ci_high', 'median')} AS high_offset FROM cur""",
+    "link_baseline": f"WITH RECURSIVE {STATS} SELECT * FROM base",
+    "delay_alarms": f"WITH RECURSIVE {STATS} SELECT * FROM alarms",
+    "alarms_per_bin": f"""WITH RECURSIVE {STATS} SELECT bin, count(*) AS n_alarms,
+        count(*) FILTER (WHERE direction = 'up') AS n_up, count(*) FILTER (WHERE direction = 'down') AS n_down
+        FROM alarms GROUP BY bin""",
+    "link_alarm_rate": f"""WITH RECURSIVE {STATS}, t AS (SELECT ip1, ip2, count(*) AS n_tested FROM base WHERE k >= 5 GROUP BY ALL),
+        a AS (SELECT ip1, ip2, count(*) AS n_alarms FROM alarms GROUP BY ALL)
+        SELECT ip1, ip2, n_tested, coalesce(n_alarms, 0) AS n_alarms,
+               coalesce(n_alarms, 0)::DOUBLE / n_tested AS alarm_rate
+        FROM t LEFT JOIN a USING (ip1, ip2)""",
+    "busy_links": f"WITH {ROWS} SELECT ip1, ip2, count(*) AS n FROM samples GROUP BY ALL HAVING count(*) > 100",
+    "link_inventory": f"""WITH {ROWS} SELECT ip1, ip2, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+        count(*) AS n_samples, count(DISTINCT bin) AS n_bins, count(DISTINCT prb_id) AS n_probes,
+        count(DISTINCT msm_id) AS n_measurements, ip1 = ip2 AS is_self FROM samples GROUP BY ip1, ip2""",
+    "link_daily_summary": f"""WITH {ROWS} SELECT ip1, ip2, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day,
+        count(*) AS n, min(rtt_diff) AS min_rtt_diff, quantile_cont(rtt_diff, 0.5) AS median_rtt_diff,
+        max(rtt_diff) AS max_rtt_diff FROM samples GROUP BY ALL""",
+    "router_rtt_per_bin": f"""WITH {ROWS} SELECT ip, bin, count(*) AS n, quantile_cont(median_rtt, 0.5) AS median_rtt,
+        min(median_rtt) AS min_rtt FROM hop_medians GROUP BY ALL""",
+    "orphan_probe_references": """SELECT prb_id, count(*) AS n_rows FROM traceroutes
+        WHERE prb_id NOT IN (SELECT prb_id FROM probes) GROUP BY prb_id""",
+    "orphan_measurement_references": """SELECT msm_id, count(*) AS n_rows FROM traceroutes
+        WHERE msm_id NOT IN (SELECT msm_id FROM measurements) GROUP BY msm_id""",
+    "measurement_activity": f"""SELECT m.msm_id, m.target, m.af, m.is_builtin,
+        count(t.msm_id) AS n_traceroutes, count(DISTINCT t.prb_id) AS n_probes
+        FROM measurements m LEFT JOIN traceroutes t
+          ON t.msm_id = m.msm_id AND t.timestamp >= {START} AND t.timestamp < {LAST_END}
+        GROUP BY ALL""",
+}
