@@ -16,12 +16,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def value_counts(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
+    """Occurrences of each value per group: ``keys, value, cnt``; combined map-side.
+
+    With ``weight``, rows already carry counts and these are summed.
+    """
+    cnt = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    return df.groupBy(*keys, value).agg(cnt.alias("cnt"))
+
+
+def value_ranks(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """Distinct values per group with the 0-based rank range each one covers.
 
     Columns: ``keys, value, cnt, first_rank, last_rank, n``.
     """
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    counted = value_counts(df, keys, value, weight)
     ordered = Window.partitionBy(*keys).orderBy(value)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -55,13 +64,14 @@ def exact_order_stats(
     ranks: Mapping[str, Callable[[Column], Column]],
     median: str | None = "median",
     extra_aggs: list[Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: ``n``, the exact median and the values at the given 0-based ranks.
 
     ``ranks`` maps an output name to a function of ``n`` giving a rank.  The
     median is the middle value, or the mean of the two middle values.
     """
-    vr = value_ranks(df, keys, value)
+    vr = value_ranks(df, keys, value, weight)
     n = F.col("n")
     lo_mid = F.floor((n - F.lit(1)) / F.lit(2))
     hi_mid = F.floor(n / F.lit(2))

@@ -34,20 +34,23 @@ def link_bin_wilson_ranks(samples: DataFrame, p: DetectionParams) -> DataFrame:
     return counts.select(*LINK_BIN, "n", lo.alias("rank_low"), hi.alias("rank_high"))
 
 
-def link_bin_stats(samples: DataFrame, p: DetectionParams) -> DataFrame:
+def link_bin_stats(samples: DataFrame, p: DetectionParams, weight: str | None = None) -> DataFrame:
     """Exact median and Wilson bounds of every observed link-bin, thin ones included.
 
     Columns: ``ip1, ip2, bin, n, median, ci_low, ci_high, low_offset,
-    high_offset``.  Skew-safe: see :mod:`hopdelta.operators.quantiles`.
+    high_offset``.  Skew-safe: see :mod:`hopdelta.operators.quantiles`.  With
+    ``weight``, each row stands for that many samples of its ``rtt_diff``.
     """
+    cols = [*LINK_BIN, "rtt_diff"] + ([weight] if weight else [])
     stats = exact_order_stats(
-        samples.select(*LINK_BIN, "rtt_diff"),
+        samples.select(*cols),
         LINK_BIN,
         "rtt_diff",
         {
             "ci_low": lambda n: wilson_ranks(n, p.z)[0],
             "ci_high": lambda n: wilson_ranks(n, p.z)[1],
         },
+        weight=weight,
     )
     return stats.select(
         *LINK_BIN,

@@ -485,3 +485,26 @@ def analyze_link_delays_json_job(spark, data_dir, p: DetectionParams = STUDY):
     out = scratch_path(spark, "link-reports-json")
     write_link_reports(link_evolution(link_delay_states_from(records, p)), out)
     return read_link_reports(spark, out)
+
+
+# Resumable and incremental
+
+
+def resume_link_delays_job(spark, data_dir, p: DetectionParams = STUDY):
+    """The whole analysis in daily slices with committed state; returns the final reports."""
+    from hopdelta.plans.incremental import resume_link_delays
+
+    t = traces(spark, data_dir).where(F.col("timestamp").isNotNull())
+    return resume_link_delays(t, p, scratch_path(spark, "resume"))
+
+
+def upsert_link_bin_stats_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Link-bin statistics kept current by upserts: one run for what was stored by the
+    end of the period, a second for the late arrivals, a third that finds nothing new."""
+    from hopdelta.plans.incremental import upsert_link_bin_stats
+
+    root = scratch_path(spark, "upsert")
+    t = traces(spark, data_dir)
+    upsert_link_bin_stats(t, p, root, until=p.end)
+    upsert_link_bin_stats(t, p, root)
+    return upsert_link_bin_stats(t, p, root)
