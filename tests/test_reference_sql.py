@@ -1,6 +1,7 @@
 """Compare queries with the DuckDB reference SQL on the sf0.01 tables."""
 
 import math
+import os
 
 import duckdb
 import pytest
@@ -17,7 +18,7 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def sf(data_root):
-    return f"{data_root}/sf0.01"
+    return f"{data_root}/{os.environ.get('HOPDELTA_TEST_FOLDER', 'sf0.01')}"
 
 
 @pytest.fixture(scope="module")
