@@ -508,3 +508,10 @@ def upsert_link_bin_stats_job(spark, data_dir, p: DetectionParams = STUDY):
     upsert_link_bin_stats(t, p, root, until=p.end)
     upsert_link_bin_stats(t, p, root)
     return upsert_link_bin_stats(t, p, root)
+
+
+def link_profile_clusters_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Links grouped by the shape of their daily delay profile."""
+    from hopdelta.operators.profiles import link_profile_clusters
+
+    return link_profile_clusters(samples(spark, data_dir, p))
