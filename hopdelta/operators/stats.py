@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopdelta.functions.columns import exact_diff, wilson_ranks
 from hopdelta.operators.binning import link_horizon
-from hopdelta.operators.quantiles import exact_order_stats
+from hopdelta.operators.quantiles import exact_order_stats, value_ranks
 from hopdelta.params import DetectionParams
 
 LINK = ["ip1", "ip2"]
@@ -88,3 +88,14 @@ def link_current_state(samples: DataFrame, p: DetectionParams) -> DataFrame:
     return marked.where(F.col("on_calendar") & (F.col("n") >= F.lit(p.min_samples))).drop(
         "on_calendar"
     )
+
+
+def sorted_distribution(samples: DataFrame) -> DataFrame:
+    """Every sample of each link-bin with its 0-based rank in ascending order.
+
+    Ranks come from the per-value rank ranges, so a hot link-bin is never
+    sorted in one task; equal values take consecutive ranks.
+    """
+    vr = value_ranks(samples.select(*LINK_BIN, "rtt_diff"), LINK_BIN, "rtt_diff")
+    pos = F.explode(F.sequence(F.col("first_rank"), F.col("last_rank"))).alias("pos")
+    return vr.select(*LINK_BIN, pos, "rtt_diff")

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from hopdelta.operators import alarm_analysis as AA
 from hopdelta.operators import approx as AP
 from hopdelta.operators import profiling as PR
-from hopdelta.operators.binning import assign_bins, filter_period, link_calendar, time_bins
+from hopdelta.operators.binning import (
+    assign_bins,
+    filter_period,
+    link_calendar,
+    samples_on_calendar,
+    time_bins,
+)
 from hopdelta.operators.cleaning import drop_failed_traceroutes
 from hopdelta.operators.detection import (
     delay_alarms,
@@ -40,6 +46,7 @@ from hopdelta.operators.stats import (
     link_bin_wilson_ranks,
     link_current_state,
     qualifying_bins,
+    sorted_distribution,
 )
 from hopdelta.params import DetectionParams
 from hopdelta.session import scratch_path
@@ -515,3 +522,13 @@ def link_profile_clusters_job(spark, data_dir, p: DetectionParams = STUDY):
     from hopdelta.operators.profiles import link_profile_clusters
 
     return link_profile_clusters(samples(spark, data_dir, p))
+
+
+def samples_on_calendar_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Link samples whose bin is on the link's calendar."""
+    s = samples(spark, data_dir, p)
+    return samples_on_calendar(s, link_calendar(s.select("ip1", "ip2", "bin"), p))
+
+
+def sorted_distribution_job(spark, data_dir, p: DetectionParams = STUDY):
+    return sorted_distribution(samples(spark, data_dir, p))

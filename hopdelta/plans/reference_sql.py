@@ -177,6 +177,13 @@ QUERIES: dict[str, str] = {
         SELECT ip1, ip2, n_tested, coalesce(n_alarms, 0) AS n_alarms,
                coalesce(n_alarms, 0)::DOUBLE / n_tested AS alarm_rate
         FROM t LEFT JOIN a USING (ip1, ip2)""",
+    "sorted_distribution": f"""WITH {ROWS} SELECT ip1, ip2, bin,
+        row_number() OVER (PARTITION BY ip1, ip2, bin ORDER BY rtt_diff) - 1 AS pos, rtt_diff FROM samples""",
+    "samples_on_calendar": f"""WITH {ROWS}, spans AS (SELECT ip1, ip2, min(bin) AS first, max(bin) AS last
+        FROM samples GROUP BY ALL)
+        SELECT s.* FROM samples s JOIN spans USING (ip1, ip2)
+        WHERE s.bin + {W} <= first + ((last - first) // 86400 + 1) * 86400""",
+    "time_bins": f"SELECT range AS bin, range + {W} AS bin_end FROM range({START}, {END}, {W})",
     "busy_links": f"WITH {ROWS} SELECT ip1, ip2, count(*) AS n FROM samples GROUP BY ALL HAVING count(*) > 100",
     "link_inventory": f"""WITH {ROWS} SELECT ip1, ip2, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
         count(*) AS n_samples, count(DISTINCT bin) AS n_bins, count(DISTINCT prb_id) AS n_probes,
