@@ -20,15 +20,19 @@ def _exact(a: str, b: str) -> str:
     )
 
 
-BINNED = f"""
+def binned(start: int = START, end: int = END, w: int = W) -> str:
+    last_end = start + ((end - 1 - start) // w) * w + w
+    return f"""
 binned AS (
-  SELECT *, CASE WHEN timestamp >= {START} AND timestamp < {LAST_END}
-                 THEN timestamp - (((timestamp - {START}) % {W}) + {W}) % {W} END AS bin
+  SELECT *, CASE WHEN timestamp >= {start} AND timestamp < {last_end}
+                 THEN timestamp - (((timestamp - {start}) % {w}) + {w}) % {w} END AS bin
   FROM traceroutes
 )"""
 
-ROWS = f"""
-{BINNED},
+
+def rows(start: int = START, end: int = END, w: int = W) -> str:
+    return f"""
+{binned(start, end, w)},
 kept AS (
   SELECT row_number() OVER () AS rid, * FROM binned
   WHERE bin IS NOT NULL AND len(result) > 0 AND result[1].result IS NOT NULL
@@ -70,6 +74,10 @@ samples AS (
   FROM links
 )"""
 
+
+BINNED = binned()
+ROWS = rows()
+
 WILSON = """
   floor(n * ((p + (1.959963984540054e0 * 1.959963984540054e0) / (2.0 * n)
        - 1.959963984540054e0 * sqrt(p * (1 - p) / n + (1.959963984540054e0 * 1.959963984540054e0) / (4.0 * n * n)))
@@ -78,8 +86,10 @@ WILSON = """
        + 1.959963984540054e0 * sqrt(p * (1 - p) / n + (1.959963984540054e0 * 1.959963984540054e0) / (4.0 * n * n)))
        / (1 + (1.959963984540054e0 * 1.959963984540054e0) / n)))::INT AS rank_high"""
 
-STATS = f"""
-{ROWS},
+def stats(start: int = START, end: int = END, w: int = W, alpha: float = 0.01, shift: float = 1.0) -> str:
+    keep = 1.0 - alpha
+    return f"""
+{rows(start, end, w)},
 ranked AS (
   SELECT ip1, ip2, bin, rtt_diff,
          row_number() OVER (PARTITION BY ip1, ip2, bin ORDER BY rtt_diff) - 1 AS rk,
@@ -96,7 +106,7 @@ spans AS (
 ),
 qual AS (
   SELECT w.* FROM wil w JOIN spans s USING (ip1, ip2)
-  WHERE w.n >= 4 AND w.bin + {W} <= s.first + ((s.last - s.first) // 86400 + 1) * 86400
+  WHERE w.n >= 4 AND w.bin + {w} <= s.first + ((s.last - s.first) // 86400 + 1) * 86400
 ),
 cur AS (
   SELECT q.ip1, q.ip2, q.bin, q.n,
@@ -121,8 +131,8 @@ rec AS (
   SELECT n.ip1, n.ip2, n.k, n.m, s.sm AS rm, s.sl AS rl, s.sh AS rh
   FROM numbered n JOIN seeds s USING (ip1, ip2) WHERE n.k = 4
   UNION ALL
-  SELECT n.ip1, n.ip2, n.k, n.m, 0.99e0 * r.rm + 0.01e0 * n.median, 0.99e0 * r.rl + 0.01e0 * n.ci_low,
-         0.99e0 * r.rh + 0.01e0 * n.ci_high
+  SELECT n.ip1, n.ip2, n.k, n.m, {keep!r}e0 * r.rm + {alpha!r}e0 * n.median,
+         {keep!r}e0 * r.rl + {alpha!r}e0 * n.ci_low, {keep!r}e0 * r.rh + {alpha!r}e0 * n.ci_high
   FROM rec r JOIN numbered n ON n.ip1 = r.ip1 AND n.ip2 = r.ip2 AND n.k = r.k + 1
 ),
 base AS (
@@ -137,9 +147,12 @@ alarms AS (
   SELECT ip1, ip2, bin, k, median, ref_median, ref_low, ref_high,
          CASE WHEN ci_low > ref_high THEN 'up' ELSE 'down' END AS direction
   FROM base
-  WHERE k >= 5 AND (ci_low > ref_high OR ci_high < ref_low) AND abs(median - ref_median) > 1
+  WHERE k >= 5 AND (ci_low > ref_high OR ci_high < ref_low) AND abs(median - ref_median) > {shift!r}e0
 )"""
 
+
+STATS = stats()
+
 QUERIES: dict[str, str] = {
     "count_traceroutes": "SELECT count(*) AS n FROM traceroutes",
     "assign_bins": f"WITH {BINNED} SELECT msm_id, prb_id, timestamp, stored_timestamp, bin FROM binned",
@@ -203,3 +216,128 @@ QUERIES: dict[str, str] = {
           ON t.msm_id = m.msm_id AND t.timestamp >= {START} AND t.timestamp < {LAST_END}
         GROUP BY ALL""",
 }
+
+
+def _sweep() -> str:
+    parts = []
+    for alpha in (0.01, 0.05, 0.1):
+        for shift in (0.5, 1.0, 2.0, 5.0):
+            parts.append(
+                f"""SELECT * FROM (WITH RECURSIVE {stats(alpha=alpha, shift=shift)}
+                SELECT {alpha!r}e0 AS alpha, {shift!r}e0 AS min_shift, count(*) AS n_alarms,
+                       count(DISTINCT (ip1, ip2)) AS n_links FROM alarms)"""
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _widths() -> str:
+    parts = []
+    for w in (900, 3600, 21600, 86400):
+        parts.append(
+            f"""SELECT * FROM (WITH RECURSIVE {stats(w=w)}
+            SELECT {w}::BIGINT AS w, (SELECT count(*) FROM cur) AS n_qualifying,
+                   (SELECT count(*) FROM alarms) AS n_alarms,
+                   (SELECT count(DISTINCT (ip1, ip2)) FROM alarms) AS n_links)"""
+        )
+    return " UNION ALL ".join(parts)
+
+
+QUERIES.update(
+    {
+        "filter_period": f"""WITH {binned(1788222000, 1788823800, 3600)}
+            SELECT * EXCLUDE (bin) FROM binned WHERE bin IS NOT NULL""",
+        "reply_outcomes_per_bin": f"""WITH {BINNED}, r AS (
+            SELECT b.bin, b.result[h.i + 1].result[j.j + 1] AS rp
+            FROM binned b, range(coalesce(len(b.result), 0)) h(i),
+                 range(coalesce(len(b.result[h.i + 1].result), 0)) j(j)
+            WHERE b.bin IS NOT NULL)
+            SELECT bin, CASE WHEN rp.rtt IS NULL THEN 'timeout'
+                WHEN isnan(rp.rtt) OR rp.rtt <= 0 OR rp.rtt >= 1e10 THEN 'bad_rtt'
+                WHEN rp."from" IS NULL THEN 'no_address'
+                WHEN regexp_matches(rp."from", '^(127\\.|10\\.|192\\.168\\.|172\\.(1[6-9]|2[0-9]|3[01])\\.)') THEN 'private'
+                ELSE 'clean' END AS outcome, count(*) AS n
+            FROM r GROUP BY ALL""",
+        "traceroute_quality_by_measurement": f"""WITH {BINNED}, per AS (
+            SELECT msm_id, prb_id, NOT coalesce(len(result) > 0 AND result[1].result IS NOT NULL, false) AS failed,
+                   bin IS NULL AS outside,
+                   coalesce((SELECT sum(coalesce(len(h.result), 0)) FROM unnest(result) t(h)), 0) AS n_replies,
+                   coalesce((SELECT count(*) FROM unnest(result) t(h), unnest(h.result) u(rp) WHERE rp.rtt IS NULL), 0)
+                     AS n_timeouts
+            FROM binned)
+            SELECT msm_id, count(*) AS n_rows, count(*) FILTER (WHERE failed) AS n_failed,
+                   count(*) FILTER (WHERE outside) AS n_outside, count(DISTINCT prb_id) AS n_probes,
+                   sum(n_replies)::BIGINT AS n_replies, sum(n_timeouts)::BIGINT AS n_timeouts
+            FROM per GROUP BY msm_id""",
+        "probe_activity": f"""SELECT p.prb_id, p.country_code, p.asn_v4, count(t.prb_id) AS n_traceroutes,
+            count(DISTINCT t.timestamp // 86400) AS n_days, min(t.timestamp) AS first_ts, max(t.timestamp) AS last_ts
+            FROM probes p LEFT JOIN traceroutes t
+              ON t.prb_id = p.prb_id AND t.timestamp >= {START} AND t.timestamp < {LAST_END}
+            GROUP BY ALL""",
+        "new_links_per_bin": f"""WITH {ROWS}, lb AS (SELECT DISTINCT ip1, ip2, bin FROM samples),
+            firsts AS (SELECT ip1, ip2, min(bin) AS bin FROM lb GROUP BY ALL)
+            SELECT f.bin, count(*) AS new_links,
+                   (SELECT count(*) FROM lb WHERE lb.bin = f.bin) AS total_links
+            FROM firsts f GROUP BY f.bin""",
+        "rtt_histogram": f"""WITH {ROWS}, r AS (SELECT ip1, ip2, min(rtt_diff) AS lo, max(rtt_diff) AS hi
+              FROM samples GROUP BY ALL)
+            SELECT s.ip1, s.ip2, CASE WHEN r.hi = r.lo THEN 1
+                ELSE least(floor((s.rtt_diff - r.lo) / ((r.hi - r.lo) / 20.0)) + 1, 20) END::INT AS bucket,
+                (r.hi - r.lo) / 20.0 AS width, count(*) AS n
+            FROM samples s JOIN r USING (ip1, ip2) GROUP BY ALL""",
+        "sample_chunks": f"""WITH {ROWS}, o AS (SELECT ip1, ip2, rtt_diff,
+              row_number() OVER (PARTITION BY ip1, ip2 ORDER BY bin, timestamp, prb_id, rtt_diff) - 1 AS i
+              FROM samples)
+            SELECT ip1, ip2, i // 100 AS chunk, (i % 100)::INT AS pos, rtt_diff FROM o""",
+        "link_calendar": f"""WITH {ROWS}, spans AS (SELECT ip1, ip2, min(bin) AS first, max(bin) AS last
+              FROM samples GROUP BY ALL)
+            SELECT ip1, ip2, b.range AS bin FROM spans,
+              range(first, first + ((last - first) // 86400 + 1) * 86400 - {W} + 1, {W}) b""",
+        "link_bin_samples": f"""WITH {ROWS} SELECT ip1, ip2, bin, count(*) AS n, list_sort(list(rtt_diff)) AS rtt_diffs,
+            list_sort(list(prb_id)) AS prb_ids FROM samples GROUP BY ALL""",
+        "link_series": f"""WITH {ROWS}, o AS (SELECT * FROM samples ORDER BY bin, rtt_diff, prb_id)
+            SELECT ip1, ip2, count(*) AS n, list(bin ORDER BY bin, rtt_diff, prb_id) AS bins,
+                   list(rtt_diff ORDER BY bin, rtt_diff, prb_id) AS rtt_diffs,
+                   list(prb_id ORDER BY bin, rtt_diff, prb_id) AS prb_ids
+            FROM samples GROUP BY ip1, ip2""",
+        "alarm_episodes": f"""WITH RECURSIVE {STATS}, runs AS (
+              SELECT *, k - row_number() OVER (PARTITION BY ip1, ip2 ORDER BY k) AS run FROM alarms)
+            SELECT ip1, ip2, min(bin) AS first_bin, max(bin) AS last_bin, count(*) AS n_bins,
+                   max(abs(median - ref_median)) AS max_shift
+            FROM runs GROUP BY ip1, ip2, run""",
+        "top_shifted_links": f"""WITH RECURSIVE {STATS}, per AS (
+              SELECT ip1, ip2, bin, abs(median - ref_median) AS shift FROM alarms),
+            best AS (SELECT ip1, ip2, max(shift) AS shift FROM per GROUP BY ALL),
+            firsts AS (SELECT b.ip1, b.ip2, b.shift, min(p.bin) AS bin FROM best b
+              JOIN per p ON p.ip1 = b.ip1 AND p.ip2 = b.ip2 AND p.shift = b.shift GROUP BY ALL)
+            SELECT (row_number() OVER (ORDER BY shift DESC, ip1, ip2))::INT AS rank, ip1, ip2, bin, shift
+            FROM firsts ORDER BY rank LIMIT 20""",
+        "router_alarm_degree": f"""WITH RECURSIVE {STATS},
+            ea AS (SELECT DISTINCT bin, ip1, ip2, unnest(list_distinct([ip1, ip2])) AS ip FROM alarms),
+            es AS (SELECT DISTINCT bin, ip1, ip2, unnest(list_distinct([ip1, ip2])) AS ip FROM cur),
+            a AS (SELECT ip, bin, count(*) AS n_links FROM ea GROUP BY ALL),
+            s AS (SELECT ip, bin, count(*) AS n_links_seen FROM es GROUP BY ALL)
+            SELECT a.ip, a.bin, a.n_links, coalesce(s.n_links_seen, 0) AS n_links_seen
+            FROM a LEFT JOIN s USING (ip, bin)""",
+        "link_bin_probe_diversity": f"""WITH RECURSIVE {STATS},
+            k AS (SELECT s.* FROM samples s JOIN qual q USING (ip1, ip2, bin)),
+            pp AS (SELECT ip1, ip2, bin, prb_id, count(*) AS c FROM k GROUP BY ALL)
+            SELECT ip1, ip2, bin, sum(c)::BIGINT AS n, count(*) AS n_probes,
+                   (SELECT count(DISTINCT msm_id) FROM k WHERE k.ip1 = pp.ip1 AND k.ip2 = pp.ip2 AND k.bin = pp.bin)
+                     AS n_measurements,
+                   max(c) / sum(c) AS top_probe_share
+            FROM pp GROUP BY ip1, ip2, bin""",
+        "alarm_probe_asns": f"""WITH RECURSIVE {STATS},
+            k AS (SELECT s.* FROM samples s JOIN (SELECT DISTINCT ip1, ip2, bin FROM alarms) a USING (ip1, ip2, bin))
+            SELECT k.ip1, k.ip2, k.bin, p.asn_v4, count(*) AS n_samples, count(DISTINCT k.prb_id) AS n_probes
+            FROM k LEFT JOIN probes p ON p.prb_id = k.prb_id GROUP BY ALL""",
+        "link_evolution_flat": f"""WITH RECURSIVE {STATS}, seen AS (SELECT DISTINCT ip1, ip2 FROM samples)
+            SELECT l.ip1, l.ip2, b.bin, b.median, {_exact('b.median', 'b.ci_low')} AS low_offset,
+                   {_exact('b.ci_high', 'b.median')} AS high_offset, b.ref_median, b.ref_low, b.ref_high,
+                   CASE WHEN b.bin IS NULL THEN NULL ELSE a.bin IS NOT NULL END AS is_alarm
+            FROM seen l LEFT JOIN base b USING (ip1, ip2)
+            LEFT JOIN alarms a ON a.ip1 = b.ip1 AND a.ip2 = b.ip2 AND a.bin = b.bin""",
+        "alarm_sensitivity_sweep": _sweep(),
+        "window_sensitivity": _widths(),
+        "dedupe_traceroutes": "SELECT *, count(*) AS copies FROM traceroutes GROUP BY ALL",
+    }
+)
