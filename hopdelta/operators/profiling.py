@@ -131,21 +131,20 @@ def link_series(samples: DataFrame) -> DataFrame:
 def sample_chunks(samples: DataFrame, size: int) -> DataFrame:
     """Cut each link's ordered samples into consecutive chunks of ``size``.
 
-    Order: bin, timestamp, prb_id, rtt_diff.  A link's position numbers come
-    from a prefix count of its per-bin sample counts, so only one row per
-    link-bin meets in a link-wide window; the samples themselves are numbered
-    within their link-bin.
+    Order: bin, timestamp, prb_id, rtt_diff.  Positions are numbered in two
+    levels so no task has to sort a hot link: a link-wide prefix count over
+    its distinct ``(bin, timestamp)`` seconds (bounded by the period's length,
+    not by the data), plus a row number among the samples of one link and one
+    second.
     """
-    link_bin = LINK + ["bin"]
-    per_bin = samples.groupBy(*link_bin).agg(F.count(F.lit(1)).alias("cnt"))
-    before = Window.partitionBy(*LINK).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bin.select(*link_bin, F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy(*link_bin).orderBy("timestamp", "prb_id", "rtt_diff")
-    numbered = samples.select(
-        *link_bin, "rtt_diff", (F.row_number().over(within) - F.lit(1)).alias("i_in_bin")
-    )
-    joined = numbered.join(offsets, on=link_bin)
-    i = F.col("offset") + F.col("i_in_bin")
+    second = LINK + ["bin", "timestamp"]
+    per_second = samples.groupBy(*second).agg(F.count(F.lit(1)).alias("cnt"))
+    before = Window.partitionBy(*LINK).orderBy("bin", "timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_second.select(*second, F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*second).orderBy("prb_id", "rtt_diff")
+    numbered = samples.select(*second, "rtt_diff", (F.row_number().over(within) - F.lit(1)).alias("i_in"))
+    joined = numbered.join(offsets, on=second)
+    i = F.col("offset") + F.col("i_in")
     return joined.select(
         *LINK,
         F.floor(i / F.lit(size)).cast("bigint").alias("chunk"),

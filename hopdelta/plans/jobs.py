@@ -8,6 +8,7 @@ state put them under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,8 @@ from hopdelta.session import scratch_path
 from hopdelta.sources.landed import classify_lines, ingest_lines, parsed_records, quarantined_lines
 from hopdelta.sources.traceroutes import read_link_reports, read_traceroutes, write_link_reports
 
+log = logging.getLogger(__name__)
+
 #: The September 2026 campaign: two weeks of hourly bins.
 STUDY = DetectionParams(start=1788220800, end=1789430400, window=3600)
 
@@ -487,11 +490,12 @@ def quarantine_bad_lines_job(spark, data_dir):
 
 def analyze_link_delays_json_job(spark, data_dir, p: DetectionParams = STUDY):
     """The whole job from landed JSON lines; malformed lines are skipped, not fatal."""
+    from hopdelta.plans.pipeline import run_link_delay_analysis_from_lines
+
     lines = table(spark, data_dir, "traceroute_lines")
-    records = parsed_records(classify_lines(lines))
-    out = scratch_path(spark, "link-reports-json")
-    write_link_reports(link_evolution(link_delay_states_from(records, p)), out)
-    return read_link_reports(spark, out)
+    report, counts = run_link_delay_analysis_from_lines(lines, scratch_path(spark, "link-reports-json"), p)
+    log.info("landed lines: %s", counts)
+    return report
 
 
 # Resumable and incremental

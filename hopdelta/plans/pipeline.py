@@ -8,13 +8,15 @@ one row per link folded in time order -> report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hopdelta.operators.detection import link_evolution, link_states
 from hopdelta.operators.links import link_samples
 from hopdelta.operators.stats import link_bin_stats
 from hopdelta.params import DetectionParams
-from hopdelta.sources.traceroutes import read_traceroutes, write_link_reports
+from hopdelta.sources.landed import classify_lines, parsed_records
+from hopdelta.sources.traceroutes import read_link_reports, read_traceroutes, write_link_reports
 
 
 def link_delay_states(traces: DataFrame, p: DetectionParams) -> DataFrame:
@@ -45,6 +47,25 @@ def run_link_delay_analysis(
     p = DetectionParams(start=start, end=end, window=window)
     traces = read_traceroutes(spark, input_path, fmt=fmt)
     write_link_reports(analyze_link_delays(traces, p), output_path)
-    from hopdelta.sources.traceroutes import read_link_reports
-
     return read_link_reports(spark, output_path)
+
+
+def run_link_delay_analysis_from_lines(
+    lines: DataFrame, output_path: str, p: DetectionParams
+) -> tuple[DataFrame, dict]:
+    """The whole job from landed JSON lines to one JSON report line per link.
+
+    Lines are parsed with the fixed schema (unknown fields ignored); lines that
+    are not one complete record are skipped, not fatal.  Returns the reports as
+    read back and the line counts observed while the job ran:
+    ``lines``, ``parsed`` and ``skipped``.
+    """
+    seen = Observation("landed_lines")
+    classified = classify_lines(lines).observe(
+        seen,
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("parsed"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("skipped"),
+    )
+    write_link_reports(analyze_link_delays(parsed_records(classified), p), output_path)
+    return read_link_reports(lines.sparkSession, output_path), seen.get

@@ -198,3 +198,15 @@ def test_integer_rtt_and_missing_reply_list(spark):
     df = spark.createDataFrame([(1, "f", 1, line)], "line_id bigint, file_name string, line_no bigint, line string")
     rec = classify_lines(df).first().rec
     assert rec.result[0].result[0].rtt == 5.0 and rec.result[1].result is None
+
+
+def test_json_job_counts_lines(spark, tmp_path):
+    from hopdelta.plans.pipeline import run_link_delay_analysis_from_lines
+
+    # Landed lines made up for the test: one good record, one truncated, one blank.
+    good = '{"msm_id": 1, "prb_id": 2, "timestamp": 1000, "result": [{"hop": 1, "result": [{"rtt": 1.0, "from": "198.51.100.1"}]}, {"hop": 2, "result": [{"rtt": 3, "from": "203.0.113.7"}]}]}'
+    rows = [(1, "f", 1, good), (2, "f", 2, good[:40]), (3, "f", 3, "  ")]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
+    report, counts = run_link_delay_analysis_from_lines(lines, str(tmp_path / "out"), P)
+    assert counts == {"lines": 3, "parsed": 1, "skipped": 2}
+    assert [tuple(r.link) for r in report.collect()] == [("198.51.100.1", "203.0.113.7")]
