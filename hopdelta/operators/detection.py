@@ -207,3 +207,29 @@ def link_evolution(states: DataFrame) -> DataFrame:
         F.transform(alarms, lambda e: e["median"]).alias("alarmsValues"),
         series("bin").alias("dates"),
     )
+
+
+PHASE_COLUMNS = ["ip1", "ip2", "bin", "k", "ref_median", "ref_low", "ref_high"]
+
+
+def baseline_warmup(states: DataFrame, p: DetectionParams) -> DataFrame:
+    """The first ``warmup`` evaluated bins of each link with the values they contribute."""
+    rows = scored_rows(states).where(F.col("k") <= F.lit(p.warmup))
+    return rows.select(
+        "ip1", "ip2", "bin", "k",
+        F.col("median").alias("ref_median"), F.col("ci_low").alias("ref_low"), F.col("ci_high").alias("ref_high"),
+    )
+
+
+def baseline_seed(states: DataFrame, p: DetectionParams) -> DataFrame:
+    """Bins ``k <= warmup + 1`` of links with more than ``warmup`` bins, carrying the seed baseline."""
+    rows = scored_rows(states)
+    deep = rows.groupBy("ip1", "ip2").agg(F.max("k").alias("m")).where(F.col("m") > F.lit(p.warmup))
+    return rows.where(F.col("k") <= F.lit(p.warmup + 1)).join(deep.select("ip1", "ip2"), ["ip1", "ip2"], "left_semi").select(
+        *PHASE_COLUMNS
+    )
+
+
+def baseline_ewma(states: DataFrame, p: DetectionParams) -> DataFrame:
+    """Bins ``k >= warmup + 2`` with their exponentially smoothed baseline."""
+    return scored_rows(states).where(F.col("k") >= F.lit(p.warmup + 2)).select(*PHASE_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopdelta.functions.columns import exact_diff, median_of_sorted
+from hopdelta.functions.columns import exact_diff, is_private, median_of_sorted, valid_rtt
 from hopdelta.operators.cleaning import clean_hops, drop_failed_traceroutes
 from hopdelta.operators.binning import assign_bins, filter_period
 from hopdelta.params import DetectionParams
@@ -191,3 +191,27 @@ def link_samples(traces: DataFrame, p: DetectionParams, extra: list[str] | None
         "rtt_diff",
         *extra,
     )
+
+
+def all_replies(traces: DataFrame, p: DetectionParams) -> DataFrame:
+    """Every reply of in-period, non-failed records with its positions, before any reply filter."""
+    binned = drop_failed_traceroutes(assign_bins(filter_period(traces, p), p))
+    hops = binned.select(
+        *HEADER, F.posexplode_outer("result").alias("hop_pos", "h")
+    ).where(F.col("h").isNotNull())
+    replies = hops.select(
+        *HEADER, "hop_pos", F.col("h.hop").alias("hop"), F.posexplode_outer("h.result").alias("reply_pos", "r")
+    ).where(F.col("r").isNotNull())
+    return replies.select(
+        *HEADER, "hop_pos", "hop", "reply_pos", F.col("r.from").alias("ip"), F.col("r.rtt").alias("rtt")
+    )
+
+
+def drop_invalid_replies(traces: DataFrame, p: DetectionParams) -> DataFrame:
+    """Replies with a valid RTT (present, a number, positive, below 1e10 ms), whatever their address."""
+    return all_replies(traces, p).where(valid_rtt(F.col("rtt")))
+
+
+def drop_private_replies(traces: DataFrame, p: DetectionParams) -> DataFrame:
+    """Replies from a public address (present and outside the private ranges), whatever their RTT."""
+    return all_replies(traces, p).where(F.col("ip").isNotNull() & ~is_private(F.col("ip")))

@@ -536,3 +536,38 @@ def samples_on_calendar_job(spark, data_dir, p: DetectionParams = STUDY):
 
 def sorted_distribution_job(spark, data_dir, p: DetectionParams = STUDY):
     return sorted_distribution(samples(spark, data_dir, p))
+
+
+def drop_invalid_replies_job(spark, data_dir, p: DetectionParams = STUDY):
+    from hopdelta.operators.links import drop_invalid_replies
+
+    return drop_invalid_replies(traces(spark, data_dir), p)
+
+
+def drop_private_replies_job(spark, data_dir, p: DetectionParams = STUDY):
+    from hopdelta.operators.links import drop_private_replies
+
+    return drop_private_replies(traces(spark, data_dir), p)
+
+
+def baseline_warmup_job(spark, data_dir, p: DetectionParams = STUDY):
+    from hopdelta.operators.detection import baseline_warmup
+
+    return baseline_warmup(states(spark, data_dir, p), p)
+
+
+def baseline_seed_job(spark, data_dir, p: DetectionParams = STUDY):
+    from hopdelta.operators.detection import baseline_seed
+
+    return baseline_seed(states(spark, data_dir, p), p)
+
+
+def baseline_ewma_job(spark, data_dir, p: DetectionParams = STUDY):
+    from hopdelta.operators.detection import baseline_ewma
+
+    return baseline_ewma(states(spark, data_dir, p), p)
+
+
+def link_evolution_job(spark, data_dir, p: DetectionParams = STUDY):
+    """The per-link report as a DataFrame, without writing it."""
+    return link_evolution(states(spark, data_dir, p))
