@@ -239,7 +239,8 @@ def start_delay_alarms(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(_sample_counts(batch, p, lateness_s), f"{root}/counts", batch_id)
+        # Partitioned by bin, so finalising closing bins reads only their folders.
+        write_batch(_sample_counts(batch, p, lateness_s), f"{root}/counts", batch_id, partition_by=["bin"])
         before = _progress(spark, root, batch_id)
         now = batch.agg(F.max("stored_timestamp").alias("m")).first()["m"]
         latest = max(x for x in (before, now) if x is not None) if (before or now) else None
