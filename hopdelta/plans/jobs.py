@@ -50,8 +50,9 @@ from hopdelta.operators.stats import (
     sorted_distribution,
 )
 from hopdelta.params import DetectionParams
+from hopdelta.plans.pipeline import analyze_link_delays, link_delay_states
 from hopdelta.session import scratch_path
-from hopdelta.sources.landed import classify_lines, ingest_lines, parsed_records, quarantined_lines
+from hopdelta.sources.landed import ingest_lines
 from hopdelta.sources.traceroutes import read_link_reports, read_traceroutes, write_link_reports
 
 log = logging.getLogger(__name__)
@@ -87,7 +88,7 @@ def samples(spark: SparkSession, data_dir: str, p: DetectionParams = STUDY, extr
 
 
 def states(spark: SparkSession, data_dir: str, p: DetectionParams = STUDY) -> DataFrame:
-    return link_states(link_bin_stats(samples(spark, data_dir, p), p), p)
+    return link_delay_states(traces(spark, data_dir), p)
 
 
 # Records, bins and cleaning
@@ -214,15 +215,10 @@ def delay_alarms_job(spark, data_dir, p: DetectionParams = STUDY):
 def analyze_link_delays_job(spark, data_dir, p: DetectionParams = STUDY):
     """The whole job: reports written as JSON lines, returned as read back."""
     out = scratch_path(spark, "link-reports")
-    report = link_evolution(link_delay_states_from(traces(spark, data_dir), p))
-    write_link_reports(report, out)
+    write_link_reports(analyze_link_delays(traces(spark, data_dir), p), out)
     return read_link_reports(spark, out)
 
 
-def link_delay_states_from(t: DataFrame, p: DetectionParams) -> DataFrame:
-    return link_states(link_bin_stats(link_samples(t, p), p), p)
-
-
 def link_evolution_flat_job(spark, data_dir, p: DetectionParams = STUDY):
     return link_evolution_flat(link_evolution(states(spark, data_dir, p)))
 
@@ -394,14 +390,14 @@ def approx_link_quantiles_job(spark, data_dir, p: DetectionParams = STUDY):
 # Dimensions
 
 
-def in_period_activity(spark, data_dir, key: str, p: DetectionParams) -> DataFrame:
-    t = filter_period(table(spark, data_dir, "traceroutes").select("msm_id", "prb_id", "timestamp"), p)
-    return t
+def in_period_records(spark, data_dir, p: DetectionParams) -> DataFrame:
+    """Record keys and times of the records that fall in some bin."""
+    return filter_period(table(spark, data_dir, "traceroutes").select("msm_id", "prb_id", "timestamp"), p)
 
 
 def measurement_activity_job(spark, data_dir, p: DetectionParams = STUDY):
     """Measurement definitions with their in-period volume (aggregated before the join)."""
-    t = in_period_activity(spark, data_dir, "msm_id", p)
+    t = in_period_records(spark, data_dir, p)
     act = t.groupBy("msm_id").agg(
         F.count(F.lit(1)).alias("n_traceroutes"), F.countDistinct("prb_id").alias("n_probes")
     )
@@ -418,7 +414,7 @@ def measurement_activity_job(spark, data_dir, p: DetectionParams = STUDY):
 
 def probe_activity_job(spark, data_dir, p: DetectionParams = STUDY):
     """Probe metadata with each probe's in-period activity (aggregated before the join)."""
-    t = in_period_activity(spark, data_dir, "prb_id", p)
+    t = in_period_records(spark, data_dir, p)
     act = t.groupBy("prb_id").agg(
         F.count(F.lit(1)).alias("n_traceroutes"),
         F.countDistinct(PR.utc_day(F.col("timestamp"))).alias("n_days"),
