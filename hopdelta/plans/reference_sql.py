@@ -20,6 +20,15 @@ def _exact(a: str, b: str) -> str:
     )
 
 
+def _median(col: str) -> str:
+    """Middle value, or the mean of the two middle values, as an aggregate."""
+    v = f"list_sort(list({col}))"
+    return (
+        f"CASE WHEN count({col}) % 2 = 1 THEN {v}[count({col}) // 2 + 1] "
+        f"ELSE ({v}[count({col}) // 2] + {v}[count({col}) // 2 + 1]) / 2.0 END"
+    )
+
+
 def binned(start: int = START, end: int = END, w: int = W) -> str:
     last_end = start + ((end - 1 - start) // w) * w + w
     return f"""
@@ -54,7 +63,7 @@ clean AS (
 ),
 hop_medians AS (
   SELECT rid, msm_id, prb_id, timestamp, bin, hop_pos, hop, ip, count(*) AS n,
-         quantile_cont(rtt, 0.5) AS median_rtt
+         {_median('rtt')} AS median_rtt
   FROM clean GROUP BY ALL
 ),
 hop_sizes AS (
@@ -123,8 +132,8 @@ numbered AS (
   FROM cur
 ),
 seeds AS (
-  SELECT ip1, ip2, quantile_cont(median, 0.5) AS sm, quantile_cont(ci_low, 0.5) AS sl,
-         quantile_cont(ci_high, 0.5) AS sh
+  SELECT ip1, ip2, {_median('median')} AS sm, {_median('ci_low')} AS sl,
+         {_median('ci_high')} AS sh
   FROM numbered WHERE k <= 3 GROUP BY ALL
 ),
 rec AS (
@@ -174,7 +183,7 @@ QUERIES: dict[str, str] = {
     "infer_links": f"WITH {ROWS} SELECT msm_id, prb_id, timestamp, bin, hop_pos::INT AS hop_pos, near_ip, far_ip, "
     "rtt_diff FROM links",
     "link_samples": f"WITH {ROWS} SELECT * FROM samples",
-    "link_bin_median": f"""WITH {ROWS} SELECT ip1, ip2, bin, count(*) AS n, quantile_cont(rtt_diff, 0.5) AS median
+    "link_bin_median": f"""WITH {ROWS} SELECT ip1, ip2, bin, count(*) AS n, {_median('rtt_diff')} AS median
         FROM samples GROUP BY ALL""",
     "link_bin_wilson_ranks": f"WITH RECURSIVE {STATS} SELECT * FROM wil",
     "qualifying_bins": f"WITH RECURSIVE {STATS} SELECT ip1, ip2, bin, n FROM qual",
@@ -202,9 +211,9 @@ QUERIES: dict[str, str] = {
         count(*) AS n_samples, count(DISTINCT bin) AS n_bins, count(DISTINCT prb_id) AS n_probes,
         count(DISTINCT msm_id) AS n_measurements, ip1 = ip2 AS is_self FROM samples GROUP BY ip1, ip2""",
     "link_daily_summary": f"""WITH {ROWS} SELECT ip1, ip2, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day,
-        count(*) AS n, min(rtt_diff) AS min_rtt_diff, quantile_cont(rtt_diff, 0.5) AS median_rtt_diff,
+        count(*) AS n, min(rtt_diff) AS min_rtt_diff, {_median('rtt_diff')} AS median_rtt_diff,
         max(rtt_diff) AS max_rtt_diff FROM samples GROUP BY ALL""",
-    "router_rtt_per_bin": f"""WITH {ROWS} SELECT ip, bin, count(*) AS n, quantile_cont(median_rtt, 0.5) AS median_rtt,
+    "router_rtt_per_bin": f"""WITH {ROWS} SELECT ip, bin, count(*) AS n, {_median('median_rtt')} AS median_rtt,
         min(median_rtt) AS min_rtt FROM hop_medians GROUP BY ALL""",
     "orphan_probe_references": """SELECT prb_id, count(*) AS n_rows FROM traceroutes
         WHERE prb_id NOT IN (SELECT prb_id FROM probes) GROUP BY prb_id""",

@@ -31,7 +31,7 @@ def con(sf):
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if hasattr(v, "asDict"):
         return norm(v.asDict(recursive=True))
     if isinstance(v, dict):
