@@ -350,3 +350,33 @@ QUERIES.update(
         "dedupe_traceroutes": "SELECT *, count(*) AS copies FROM traceroutes GROUP BY ALL",
     }
 )
+
+
+def _components(nodes: str, edges: str, group: str | None) -> str:
+    g = f"{group}, " if group else ""
+    on = f"e.{group} = r.{group} AND " if group else ""
+    return f"""WITH RECURSIVE nodes AS ({nodes}), edges AS ({edges}),
+        both_ways AS (SELECT {g}a, b FROM edges WHERE a <> b UNION SELECT {g}b, a FROM edges WHERE a <> b),
+        reach AS (SELECT {g}ip AS node, ip AS label FROM nodes
+                  UNION SELECT {"r." + group + ", " if group else ""}e.b, r.label FROM reach r
+                  JOIN both_ways e ON {on}e.a = r.node),
+        comp AS (SELECT {g}node AS ip, min(label) AS component FROM reach GROUP BY ALL)
+        SELECT {g}ip, component, count(*) OVER (PARTITION BY {g}component) AS size FROM comp"""
+
+
+QUERIES["router_components"] = (
+    f"WITH RECURSIVE {ROWS}, "
+    + _components(
+        "SELECT DISTINCT unnest([ip1, ip2]) AS ip FROM samples",
+        "SELECT DISTINCT ip1 AS a, ip2 AS b FROM samples",
+        None,
+    ).removeprefix("WITH RECURSIVE ")
+)
+QUERIES["alarm_components"] = (
+    f"WITH RECURSIVE {stats()}, "
+    + _components(
+        "SELECT DISTINCT bin, unnest([ip1, ip2]) AS ip FROM alarms",
+        "SELECT DISTINCT bin, ip1 AS a, ip2 AS b FROM alarms",
+        "bin",
+    ).removeprefix("WITH RECURSIVE ")
+)
