@@ -116,9 +116,14 @@ def link_series(samples: DataFrame) -> DataFrame:
     """Each link's samples as three aligned arrays ordered by bin, rtt_diff, prb_id.
 
     An inspection view whose arrays are as large as the link's history.
+    Identical samples are counted map-side first and expanded at the end.
     """
-    rows = F.sort_array(F.collect_list(F.struct("bin", "rtt_diff", "prb_id")))
-    per_link = samples.groupBy(*LINK).agg(rows.alias("s"))
+    counted = samples.groupBy(*LINK, "bin", "rtt_diff", "prb_id").agg(F.count(F.lit(1)).alias("cnt"))
+    rows = F.sort_array(F.collect_list(F.struct("bin", "rtt_diff", "prb_id", "cnt")))
+    expanded = F.flatten(
+        F.transform(rows, lambda e: F.array_repeat(F.struct(e["bin"], e["rtt_diff"], e["prb_id"]), e["cnt"].cast("int")))
+    )
+    per_link = counted.groupBy(*LINK).agg(expanded.alias("s"))
     return per_link.select(
         *LINK,
         F.size("s").cast("bigint").alias("n"),

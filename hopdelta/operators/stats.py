@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopdelta.functions.columns import exact_diff, wilson_ranks
@@ -14,16 +14,33 @@ LINK = ["ip1", "ip2"]
 LINK_BIN = ["ip1", "ip2", "bin"]
 
 
+def expand_counts(pairs: Column, value: str) -> Column:
+    """``[(value, cnt), ...]`` sorted by value, expanded to a plain array with repeats."""
+    return F.flatten(
+        F.transform(F.sort_array(pairs), lambda e: F.array_repeat(e[value], e["cnt"].cast("int")))
+    )
+
+
 def link_bin_samples(samples: DataFrame) -> DataFrame:
     """Each link-bin's samples and probes as ascending arrays, repeats kept.
 
-    An inspection view: its arrays are as large as the link-bin.  The analysis
-    itself never builds them (see :func:`link_bin_stats`).
+    An inspection view: its arrays are as large as the link-bin.  Values are
+    counted map-side first, so the shuffle moves distinct values with counts
+    and the arrays are only expanded at the end.  The analysis itself never
+    builds them (see :func:`link_bin_stats`).
     """
-    return samples.groupBy(*LINK_BIN).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list("rtt_diff")).alias("rtt_diffs"),
-        F.sort_array(F.collect_list("prb_id")).alias("prb_ids"),
+    one = F.count(F.lit(1)).alias("cnt")
+    by_value = samples.groupBy(*LINK_BIN, "rtt_diff").agg(one)
+    by_probe = samples.groupBy(*LINK_BIN, "prb_id").agg(one)
+    values = by_value.groupBy(*LINK_BIN).agg(
+        F.sum("cnt").cast("bigint").alias("n"), F.collect_list(F.struct("rtt_diff", "cnt")).alias("v")
+    )
+    probes = by_probe.groupBy(*LINK_BIN).agg(F.collect_list(F.struct("prb_id", "cnt")).alias("p"))
+    return values.join(probes, on=LINK_BIN).select(
+        *LINK_BIN,
+        "n",
+        expand_counts(F.col("v"), "rtt_diff").alias("rtt_diffs"),
+        expand_counts(F.col("p"), "prb_id").alias("prb_ids"),
     )
 
 

@@ -210,3 +210,23 @@ def test_json_job_counts_lines(spark, tmp_path):
     report, counts = run_link_delay_analysis_from_lines(lines, str(tmp_path / "out"), P)
     assert counts == {"lines": 3, "parsed": 1, "skipped": 2}
     assert [tuple(r.link) for r in report.collect()] == [("198.51.100.1", "203.0.113.7")]
+
+
+def test_whole_job_rejects_bad_width_and_missing_input(spark, tmp_path):
+    from hopdelta.plans.pipeline import run_link_delay_analysis
+
+    with pytest.raises(ValueError):
+        run_link_delay_analysis(spark, str(tmp_path), str(tmp_path / "a"), 0, 100, 0)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        run_link_delay_analysis(spark, str(tmp_path / "missing"), str(tmp_path / "b"), 0, 100, 10)
+
+
+def test_whole_job_writes_one_json_line_per_link(spark, tmp_path):
+    from hopdelta.plans.pipeline import run_link_delay_analysis
+
+    src = str(tmp_path / "in")
+    frame(spark, [record(1000, path((X, 1.0), (Y, 3.0), (Z, 4.0)))]).write.parquet(src)
+    out = tmp_path / "out"
+    report = run_link_delay_analysis(spark, src, str(out), 1000, 2000, 100)
+    lines = [ln for f in out.glob("part-*") for ln in f.read_text().splitlines()]
+    assert len(lines) == report.count() == 2
