@@ -1,8 +1,9 @@
 """Connected components of router graphs, by iterated minimum-label propagation.
 
 Each round joins edges with the current labels and keeps, per node, the
-smallest label among itself and its neighbours; rounds stop when no label
-changes.  Labels are node addresses, so a component's label is its smallest
+smallest label among itself and its neighbours, then jumps once along the
+labels (a node also takes its label's label), which shortens long chains;
+rounds stop when no label changes.  Labels are node addresses, so a component's label is its smallest
 address.  Every few rounds the labels are checkpointed to the shared
 checkpoint folder to cut the lineage.
 """
@@ -37,12 +38,16 @@ def connected_components(
         offers = both.join(
             labels.select(*group, F.col("ip").alias("b"), F.col("label").alias("offer")), on=group + ["b"]
         ).groupBy(*group, F.col("a").alias("ip")).agg(F.min("offer").alias("offer"))
-        nxt = labels.join(offers, on=group + ["ip"], how="left").select(
+        moved = labels.join(offers, on=group + ["ip"], how="left").select(
             *group,
             "ip",
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             F.col("label").alias("before"),
         )
+        hop = moved.select(*group, F.col("ip").alias("label"), F.col("label").alias("onward"))
+        nxt = moved.join(hop, on=group + ["label"], how="left").select(
+            *group, "ip", F.least("label", F.coalesce("onward", "label")).alias("label"), "before"
+        )
         nxt = nxt.checkpoint()
         changed = nxt.where(F.col("label") != F.col("before")).limit(1).count()
         labels = nxt.select(*group, "ip", "label")

@@ -12,7 +12,7 @@ def read_traceroutes(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """Scan traceroute records with the fixed analysis schema.
 
     ``fmt`` is ``"parquet"`` (columnar; nested fields are pruned at the scan) or
-    ``"json"`` (JSON Lines, RIPE Atlas layout).  Unknown fields are ignored and
+    ``"json"`` (JSON Lines, one record per line).  Unknown fields are ignored and
     malformed JSON lines become rows of nulls, which the period filter drops.
     Missing input raises.
     """
