@@ -99,7 +99,15 @@ def count_traceroutes_job(spark, data_dir):
 
 
 def time_bins_job(spark, data_dir, p: DetectionParams = STUDY):
-    return time_bins(spark, p)
+    """Every bin of the period with its end and its record count, 0 when empty.
+
+    Counts are combined map-side; the bin list is generated on the executors
+    and joined to them.
+    """
+    counts = PR.traceroutes_per_bin(table(spark, data_dir, "traceroutes").select("timestamp"), p)
+    return time_bins(spark, p).join(counts, on="bin", how="left").select(
+        "bin", "bin_end", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    )
 
 
 def assign_bins_job(spark, data_dir, p: DetectionParams = STUDY):

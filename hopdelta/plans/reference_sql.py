@@ -205,7 +205,9 @@ QUERIES: dict[str, str] = {
         FROM samples GROUP BY ALL)
         SELECT s.* FROM samples s JOIN spans USING (ip1, ip2)
         WHERE s.bin + {W} <= first + ((last - first) // 86400 + 1) * 86400""",
-    "time_bins": f"SELECT range AS bin, range + {W} AS bin_end FROM range({START}, {END}, {W})",
+    "time_bins": f"""WITH {BINNED}, c AS (SELECT bin, count(*) AS n FROM binned WHERE bin IS NOT NULL GROUP BY bin)
+        SELECT r.range AS bin, r.range + {W} AS bin_end, coalesce(c.n, 0) AS n
+        FROM range({START}, {END}, {W}) r LEFT JOIN c ON c.bin = r.range""",
     "busy_links": f"WITH {ROWS} SELECT ip1, ip2, count(*) AS n FROM samples GROUP BY ALL HAVING count(*) > 100",
     "link_inventory": f"""WITH {ROWS} SELECT ip1, ip2, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
         count(*) AS n_samples, count(DISTINCT bin) AS n_bins, count(DISTINCT prb_id) AS n_probes,
