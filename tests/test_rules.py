@@ -230,3 +230,12 @@ def test_whole_job_writes_one_json_line_per_link(spark, tmp_path):
     report = run_link_delay_analysis(spark, src, str(out), 1000, 2000, 100)
     lines = [ln for f in out.glob("part-*") for ln in f.read_text().splitlines()]
     assert len(lines) == report.count() == 2
+
+
+def test_command_line(spark, tmp_path, capsys):
+    from hopdelta.__main__ import main
+
+    src = str(tmp_path / "in")
+    frame(spark, [record(1000, path((X, 1.0), (Y, 3.0)))]).write.json(src)
+    assert main([src, str(tmp_path / "out"), "1000", "2000", "100", "--format", "json"]) == 0
+    assert capsys.readouterr().out.strip() == "1"
