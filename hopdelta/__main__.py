@@ -1,6 +1,7 @@
 """Command line: run the whole link-delay analysis.
 
-    spark-submit --py-files hopdelta.zip -m hopdelta INPUT OUTPUT START END WINDOW [--format json]
+    python -m hopdelta INPUT OUTPUT START END WINDOW [--format json]
+    spark-submit --py-files hopdelta.zip hopdelta/__main__.py INPUT OUTPUT START END WINDOW
 
 Writes one JSON line per link to OUTPUT and prints the number of links.
 """
