@@ -15,6 +15,8 @@ from hopdelta.operators.binning import link_horizon
 from hopdelta.params import DetectionParams
 
 LINK = ["ip1", "ip2"]
+
+
 def _empty_doubles() -> Column:
     return F.array().cast("array<double>")
 
