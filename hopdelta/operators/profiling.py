@@ -161,18 +161,14 @@ def sample_chunks(samples: DataFrame, size: int) -> DataFrame:
 def rtt_histogram(samples: DataFrame, classes: int = 20) -> DataFrame:
     """Per link: counts in ``classes`` equal-width classes between its min and max.
 
-    Samples are first counted per distinct value, so the link-wide window that
-    finds the range sees distinct values only.
+    Samples are first counted per distinct value; each link's range is a
+    map-side combined aggregate joined back on the link, so a hot link's
+    values are streamed through the join (which adaptive execution splits
+    when skewed) instead of being held by one window.
     """
     per_value = samples.groupBy(*LINK, "rtt_diff").agg(F.count(F.lit(1)).alias("cnt"))
-    link = Window.partitionBy(*LINK)
-    ranged = per_value.select(
-        *LINK,
-        "rtt_diff",
-        "cnt",
-        F.min("rtt_diff").over(link).alias("lo"),
-        F.max("rtt_diff").over(link).alias("hi"),
-    )
+    ranges = per_value.groupBy(*LINK).agg(F.min("rtt_diff").alias("lo"), F.max("rtt_diff").alias("hi"))
+    ranged = per_value.join(ranges, on=LINK)
     width = (F.col("hi") - F.col("lo")) / F.lit(float(classes))
     raw = F.floor((F.col("rtt_diff") - F.col("lo")) / width) + F.lit(1)
     bucket = F.when(width == 0, F.lit(1)).otherwise(F.least(raw, F.lit(classes))).cast("int")
@@ -212,7 +208,8 @@ def link_daily_summary(samples: DataFrame) -> DataFrame:
         "rtt_diff",
         {},
         median="median_rtt_diff",
-        extra_aggs=[F.min("rtt_diff").alias("min_rtt_diff"), F.max("rtt_diff").alias("max_rtt_diff")],
+        minimum="min_rtt_diff",
+        maximum="max_rtt_diff",
     )
     return stats.select(*LINK, "day", "n", "min_rtt_diff", "median_rtt_diff", "max_rtt_diff")
 
@@ -225,7 +222,7 @@ def router_rtt_per_bin(hop_medians: DataFrame) -> DataFrame:
         "median_rtt",
         {},
         median="median_rtt",
-        extra_aggs=[F.min("median_rtt").alias("min_rtt")],
+        minimum="min_rtt",
     )
     return stats.select("ip", "bin", "n", "median_rtt", "min_rtt")
 

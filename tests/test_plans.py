@@ -11,6 +11,13 @@ def plan_text(df):
     return df._jdf.queryExecution().explainString(mode)
 
 
+def shuffle_key(arguments: str) -> str:
+    """An exchange's partitioning without expression ids or partition counts."""
+    if arguments.startswith("RoundRobinPartitioning"):
+        return "RoundRobinPartitioning"
+    return re.sub(r"#\d+L?", "", arguments.split("), ")[0].rsplit(", ", 1)[0]) + ")"
+
+
 def test_whole_job_plan(spark, data_root):
     t = jobs.traces(spark, f"{data_root}/sf0.01")
     plan = plan_text(analyze_link_delays(t, jobs.STUDY))
@@ -19,8 +26,18 @@ def test_whole_job_plan(spark, data_root):
     assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) == 1
     assert "GreaterThanOrEqual(timestamp,1788220800)" in plan
     assert "LessThan(timestamp,1789430400)" in plan
-    # Round-robin spread of a small scan, then (link, bin, value), (link, bin) and link.
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) <= 4
+    # Shuffle keys: a round-robin spread of a small scan; value counts on
+    # (link, bin, bucket, value); bucket totals and in-bucket ranks on
+    # (link, bin, bucket); bucket offsets and picked ranks on (link, bin);
+    # the baseline on the link.  Repeated subtrees share their exchanges.
+    args = re.findall(r"^\(\d+\) Exchange\n.*?^Arguments: (.*?), \[plan_id", plan, re.M | re.S)
+    assert {shuffle_key(a) for a in args} == {
+        "RoundRobinPartitioning",
+        "hashpartitioning(ip1, ip2, bin, _groupingexpression, rtt_diff)",
+        "hashpartitioning(ip1, ip2, bin, _bucket)",
+        "hashpartitioning(ip1, ip2, bin)",
+        "hashpartitioning(ip1, ip2)",
+    }
 
 
 def test_scan_reads_only_needed_fields(spark, data_root):
