@@ -2,7 +2,7 @@
 
 Plan shape: scan with the period filter pushed down -> per-row cleaning, hop
 medians and link inference (no shuffle) -> exact per-link-bin statistics
-(counts per value, then a window over each link-bin's distinct values) ->
+(counts per value, ranks found per order-preserving value bucket) ->
 one row per link folded in time order -> report.
 """
 
