@@ -4,7 +4,9 @@ A line is usable when, after trimming white space, it is exactly one complete
 JSON object whose ``msm_id``, ``prb_id`` and ``timestamp`` are integer numbers.
 The check wraps the line in ``[...]`` and parses it as an array: a truncated
 object, trailing text, a second value or a byte-order mark all fail to parse
-or give other than one object.  Mistyped optional fields become null.
+or give other than one object.  Mistyped optional fields become null: text
+fields are parsed as variants and kept only when they hold a JSON string
+(Spark's JSON reader would otherwise turn ``"from": 5`` into ``"5"``).
 """
 
 from __future__ import annotations
@@ -20,6 +22,47 @@ _KEYS = T.StructType(
 )
 _OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
+_TEXT_FIELDS = {"from", "dst_name", "x"}
+
+
+def _with_variant_text(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with every text field of a traceroute record parsed as a variant."""
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_with_variant_text(dtype.elementType), dtype.containsNull)
+    if isinstance(dtype, T.StructType):
+        return T.StructType(
+            [
+                T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else _with_variant_text(f.dataType))
+                for f in dtype.fields
+            ]
+        )
+    return dtype
+
+
+_PARSE = _with_variant_text(TRACEROUTE)
+
+
+def _text(v: Column) -> Column:
+    """The string held by a variant, or null when it holds anything else."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
+def _typed_record(rec: Column) -> Column:
+    """A parsed record with variant text fields turned into strings; nulls stay null."""
+
+    def reply(r: Column) -> Column:
+        return F.when(r.isNotNull(), F.struct(r["rtt"].alias("rtt"), _text(r["x"]).alias("x"), _text(r["from"]).alias("from")))
+
+    def hop(h: Column) -> Column:
+        return F.when(h.isNotNull(), F.struct(F.transform(h["result"], reply).alias("result"), h["hop"].alias("hop")))
+
+    fields = {
+        "from": _text(rec["from"]),
+        "dst_name": _text(rec["dst_name"]),
+        "result": F.transform(rec["result"], hop),
+    }
+    return F.struct(*[fields.get(c, rec[c]).alias(c) for c in TRACEROUTE.fieldNames()])
+
 RECORD_COLUMNS = ["line_id", "msm_id", "prb_id", "timestamp", "stored_timestamp", "from", "dst_name", "result"]
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "reason"]
 
@@ -49,7 +92,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "*",
         (t == F.lit("")).alias("_blank"),
         F.from_json(wrapped, T.ArrayType(_KEYS), _OPTIONS).alias("_keys"),
-        F.from_json(wrapped, T.ArrayType(TRACEROUTE), _OPTIONS).alias("_recs"),
+        F.from_json(wrapped, T.ArrayType(_PARSE), _OPTIONS).alias("_recs"),
     )
     one_object = (F.size("_keys") == 1) & F.get(F.col("_keys"), 0).isNotNull()
     key = F.get(F.col("_keys"), 0)
@@ -60,7 +103,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~keys_ok, F.lit("missing_field"))
     )
     return staged.select(
-        *lines.columns, reason.alias("reason"), F.get(F.col("_recs"), 0).alias("rec")
+        *lines.columns, reason.alias("reason"), _typed_record(F.get(F.col("_recs"), 0)).alias("rec")
     )
 
 

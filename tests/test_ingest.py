@@ -25,6 +25,10 @@ def reason_of(line):
     return None
 
 
+def text_of(v):
+    return v if isinstance(v, str) else None
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_reasons_and_records(spark, data_root, folder):
     lines = jobs.table(spark, f"{data_root}/{folder}", "traceroute_lines")
@@ -36,6 +40,7 @@ def test_reasons_and_records(spark, data_root, folder):
         obj = json.loads(raw[r.line_id].strip())
         assert (r.msm_id, r.prb_id, r.timestamp) == (obj["msm_id"], obj["prb_id"], obj["timestamp"])
         assert r.stored_timestamp == obj.get("stored_timestamp")
+        assert (r["from"], r.dst_name) == (text_of(obj.get("from")), text_of(obj.get("dst_name")))
         hops = obj.get("result") or []
         assert len(r.result or []) == len(hops)
         for h, hop in zip(r.result or [], hops):
@@ -45,3 +50,29 @@ def test_reasons_and_records(spark, data_root, folder):
                 assert [x.rtt for x in h.result] == [
                     float(x["rtt"]) if isinstance(x.get("rtt"), (int, float)) else None for x in replies
                 ]
+                assert [(x.x, x["from"]) for x in h.result] == [
+                    (text_of(x.get("x")), text_of(x.get("from"))) for x in replies
+                ]
+
+
+def test_mistyped_text_fields_become_null(spark):
+    # Made-up lines with numbers, booleans and objects where text is expected.
+    lines = [
+        '{"msm_id": 1, "prb_id": 2, "timestamp": 3, "from": 5, "dst_name": "a.example",'
+        ' "result": [{"hop": 1, "result": [{"rtt": 1, "from": "192.0.2.1", "x": 7}, null, {"x": "*"}]},'
+        ' null, {"hop": 3}]}',
+        '{"msm_id": 1, "prb_id": 2, "timestamp": 3, "from": "198.51.100.9", "dst_name": true,'
+        ' "result": [{"hop": 1, "result": [{"rtt": 2.5, "from": {"ip": "192.0.2.2"}}]}]}',
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r.line_id: r for r in parsed_records(classify_lines(df)).collect()}
+    a, b = got[0], got[1]
+    assert (a["from"], a.dst_name) == (None, "a.example")
+    assert [(x.rtt, x.x, x["from"]) if x else None for x in a.result[0].result] == [
+        (1.0, None, "192.0.2.1"),
+        None,
+        (None, "*", None),
+    ]
+    assert a.result[1] is None and a.result[2].result is None and a.result[2].hop == 3
+    assert (b["from"], b.dst_name) == ("198.51.100.9", None)
+    assert [(x.rtt, x["from"]) for x in b.result[0].result] == [(2.5, None)]
