@@ -139,21 +139,26 @@ def sample_chunks(samples: DataFrame, size: int) -> DataFrame:
     Order: bin, timestamp, prb_id, rtt_diff.  Positions are numbered in two
     levels so no task has to sort a hot link: a link-wide prefix count over
     its distinct ``(bin, timestamp)`` seconds (bounded by the period's length,
-    not by the data), plus a row number among the samples of one link and one
-    second.
+    not by the data), plus a prefix count over the distinct ``(prb_id,
+    rtt_diff)`` pairs of one link and one second.  Repeated samples are
+    counted map-side and expanded back only at the end.
     """
     second = LINK + ["bin", "timestamp"]
-    per_second = samples.groupBy(*second).agg(F.count(F.lit(1)).alias("cnt"))
+    one = F.count(F.lit(1)).alias("cnt")
+    per_second = samples.groupBy(*second).agg(one)
     before = Window.partitionBy(*LINK).orderBy("bin", "timestamp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_second.select(*second, F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy(*second).orderBy("prb_id", "rtt_diff")
-    numbered = samples.select(*second, "rtt_diff", (F.row_number().over(within) - F.lit(1)).alias("i_in"))
+    per_pair = samples.groupBy(*second, "prb_id", "rtt_diff").agg(one)
+    within = Window.partitionBy(*second).orderBy("prb_id", "rtt_diff").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = per_pair.select(*second, "rtt_diff", "cnt", F.coalesce(F.sum("cnt").over(within), F.lit(0)).alias("i_in"))
     joined = numbered.join(offsets, on=second)
-    i = F.col("offset") + F.col("i_in")
-    return joined.select(
+    first = F.col("offset") + F.col("i_in")
+    i = F.explode(F.sequence(first, first + F.col("cnt") - F.lit(1))).alias("i")
+    expanded = joined.select(*LINK, "rtt_diff", i)
+    return expanded.select(
         *LINK,
-        F.floor(i / F.lit(size)).cast("bigint").alias("chunk"),
-        F.pmod(i, F.lit(size)).cast("int").alias("pos"),
+        F.floor(F.col("i") / F.lit(size)).cast("bigint").alias("chunk"),
+        F.pmod(F.col("i"), F.lit(size)).cast("int").alias("pos"),
         "rtt_diff",
     )
 
