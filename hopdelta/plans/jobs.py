@@ -40,6 +40,7 @@ from hopdelta.operators.links import (
     infer_links,
     link_samples,
 )
+from hopdelta.operators.paths import probe_path_changes
 from hopdelta.operators.quantiles import exact_order_stats
 from hopdelta.operators.stats import (
     link_bin_samples,
@@ -575,3 +576,8 @@ def baseline_ewma_job(spark, data_dir, p: DetectionParams = STUDY):
 def link_evolution_job(spark, data_dir, p: DetectionParams = STUDY):
     """The per-link report as a DataFrame, without writing it."""
     return link_evolution(states(spark, data_dir, p))
+
+
+def probe_path_changes_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Bins where a probe's router path towards a measurement target changed."""
+    return probe_path_changes(traces(spark, data_dir), p)

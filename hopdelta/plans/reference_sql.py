@@ -382,3 +382,22 @@ QUERIES["alarm_components"] = (
         "bin",
     ).removeprefix("WITH RECURSIVE ")
 )
+
+#: Bins where a probe's router path towards a measurement changed: each
+#: record's path is the list of its hops' sorted distinct usable addresses.
+PROBE_PATH_CHANGES = f"""WITH {ROWS},
+    hop_ips AS (SELECT rid, hop_pos, list_sort(list(DISTINCT ip)) AS ips FROM clean GROUP BY ALL),
+    rec_paths AS (
+      SELECT k.rid, k.prb_id, k.msm_id, k.timestamp, k.bin,
+             coalesce(list(h.ips ORDER BY h.hop_pos) FILTER (WHERE h.ips IS NOT NULL), []::VARCHAR[][]) AS path
+      FROM kept k LEFT JOIN hop_ips h ON h.rid = k.rid
+      GROUP BY k.rid, k.prb_id, k.msm_id, k.timestamp, k.bin
+    ),
+    ordered AS (
+      SELECT *, lag(path) OVER (PARTITION BY prb_id, msm_id ORDER BY timestamp, path) AS prev FROM rec_paths
+    )
+    SELECT prb_id, msm_id, bin, count(*) AS records, count(DISTINCT path) AS paths,
+           sum(CASE WHEN prev IS NOT NULL AND prev <> path THEN 1 ELSE 0 END) AS path_changes
+    FROM ordered GROUP BY ALL HAVING sum(CASE WHEN prev IS NOT NULL AND prev <> path THEN 1 ELSE 0 END) > 0"""
+
+QUERIES["probe_path_changes"] = PROBE_PATH_CHANGES
