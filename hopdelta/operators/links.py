@@ -172,6 +172,24 @@ def infer_links(traces: DataFrame, p: DetectionParams) -> DataFrame:
     )
 
 
+def canonical_links(links: DataFrame) -> DataFrame:
+    """Key directed links by their ordered address pair, so both directions meet.
+
+    ``near_ip, far_ip`` become ``ip1, ip2`` in place, ``ip1`` the smaller
+    address in code-point order; the sign of ``rtt_diff`` stays that of the
+    path direction.  A column expression, so it adds no stage.
+    """
+    cols = []
+    for c in links.columns:
+        if c == "near_ip":
+            cols.append(F.least("near_ip", "far_ip").alias("ip1"))
+        elif c == "far_ip":
+            cols.append(F.greatest("near_ip", "far_ip").alias("ip2"))
+        else:
+            cols.append(F.col(c))
+    return links.select(*cols)
+
+
 def link_samples(traces: DataFrame, p: DetectionParams, extra: list[str] | None = None) -> DataFrame:
     """One row per differential RTT sample of an undirected link.
 
@@ -180,10 +198,10 @@ def link_samples(traces: DataFrame, p: DetectionParams, extra: list[str] | None
     """
     extra = extra or []
     linked = with_links(prepared(traces, p, extra))
-    flat = unnest(linked, HEADER + extra, "links", "near_ip")
+    flat = canonical_links(unnest(linked, HEADER + extra, "links", "near_ip"))
     return flat.select(
-        F.least("near_ip", "far_ip").alias("ip1"),
-        F.greatest("near_ip", "far_ip").alias("ip2"),
+        "ip1",
+        "ip2",
         "bin",
         "timestamp",
         "prb_id",

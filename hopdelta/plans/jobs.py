@@ -35,6 +35,7 @@ from hopdelta.operators.detection import (
 from hopdelta.operators.graph import connected_components
 from hopdelta.operators.links import (
     adjacent_hops,
+    canonical_links,
     clean_replies,
     hop_median_rtt,
     infer_links,
@@ -163,6 +164,11 @@ def infer_links_job(spark, data_dir, p: DetectionParams = STUDY):
     return infer_links(traces(spark, data_dir), p)
 
 
+def canonical_links_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Inferred links with both directions under one ordered address pair."""
+    return canonical_links(infer_links(traces(spark, data_dir), p))
+
+
 def link_samples_job(spark, data_dir, p: DetectionParams = STUDY):
     return samples(spark, data_dir, p)
 
@@ -228,6 +234,13 @@ def analyze_link_delays_job(spark, data_dir, p: DetectionParams = STUDY):
     return read_link_reports(spark, out)
 
 
+def write_link_evolution_job(spark, data_dir, p: DetectionParams = STUDY):
+    """The per-link report written as JSON lines, one per link, and read back."""
+    out = scratch_path(spark, "link-evolution")
+    write_link_reports(link_evolution(states(spark, data_dir, p)), out)
+    return read_link_reports(spark, out)
+
+
 def link_evolution_flat_job(spark, data_dir, p: DetectionParams = STUDY):
     return link_evolution_flat(link_evolution(states(spark, data_dir, p)))
 

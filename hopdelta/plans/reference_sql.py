@@ -182,6 +182,8 @@ QUERIES: dict[str, str] = {
         FROM pairs p JOIN kept k USING (rid)""",
     "infer_links": f"WITH {ROWS} SELECT msm_id, prb_id, timestamp, bin, hop_pos::INT AS hop_pos, near_ip, far_ip, "
     "rtt_diff FROM links",
+    "canonical_links": f"WITH {ROWS} SELECT msm_id, prb_id, timestamp, bin, hop_pos::INT AS hop_pos, "
+    "least(near_ip, far_ip) AS ip1, greatest(near_ip, far_ip) AS ip2, rtt_diff FROM links",
     "link_samples": f"WITH {ROWS} SELECT * FROM samples",
     "link_bin_median": f"""WITH {ROWS} SELECT ip1, ip2, bin, count(*) AS n, {_median('rtt_diff')} AS median
         FROM samples GROUP BY ALL""",
