@@ -18,23 +18,63 @@ def alarms_per_bin(alarms: DataFrame) -> DataFrame:
     )
 
 
-def alarm_episodes(alarms: DataFrame) -> DataFrame:
-    """Runs of alarms on consecutive evaluated bins of a link, one row per run.
+def alarm_runs(alarms: DataFrame) -> DataFrame:
+    """Each alarm with the run of consecutive evaluated bins it belongs to.
 
     ``k`` counts evaluated bins, so ``k - row_number`` is constant along a run.
     The window spans one link's alarms, which the period bounds.
     """
     order = Window.partitionBy(*LINK).orderBy("k")
     shift = F.abs(F.col("median") - F.col("ref_median"))
-    runs = alarms.select(
+    return alarms.select(
         *LINK, "bin", "k", shift.alias("shift"), (F.col("k") - F.row_number().over(order)).alias("run")
     )
+
+
+def _episodes(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*LINK, "run").agg(
         F.min("bin").alias("first_bin"),
         F.max("bin").alias("last_bin"),
         F.count(F.lit(1)).alias("n_bins"),
         F.max("shift").alias("max_shift"),
-    ).drop("run")
+    )
+
+
+def alarm_episodes(alarms: DataFrame) -> DataFrame:
+    """Runs of alarms on consecutive evaluated bins of a link, one row per run."""
+    return _episodes(alarm_runs(alarms)).drop("run")
+
+
+def link_alarm_timeline(samples: DataFrame, alarms: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each link's alarm episodes with whom they affected.
+
+    ``samples`` carries ``dst_name``.  Per episode: its bins and largest
+    shift, then the samples on its alarmed bins, their distinct probes,
+    measurement targets and known probe networks (``asn_v4``; a missing
+    probe or ASN counts in none).  Samples are first reduced to one row per
+    link-bin, target and probe (combined map-side), so a hot link-bin
+    reaches the join as a few rows per probe and target rather than one per
+    sample.
+    """
+    runs = alarm_runs(alarms)
+    seen = samples.groupBy(*LINK_BIN, "dst_name", "prb_id").agg(F.count(F.lit(1)).alias("cnt"))
+    hit = seen.join(runs.select(*LINK_BIN, "run"), on=LINK_BIN)
+    tagged = hit.join(probes.select("prb_id", "asn_v4"), on="prb_id", how="left")
+    reach = tagged.groupBy(*LINK, "run").agg(
+        F.sum("cnt").cast("bigint").alias("n_samples"),
+        F.countDistinct("prb_id").alias("n_probes"),
+        F.countDistinct("dst_name").alias("n_targets"),
+        F.countDistinct("asn_v4").alias("n_asns"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return _episodes(runs).join(reach, on=LINK + ["run"], how="left").select(
+        *LINK,
+        "first_bin",
+        "last_bin",
+        "n_bins",
+        "max_shift",
+        *[F.coalesce(c, zero).alias(c) for c in ("n_samples", "n_probes", "n_targets", "n_asns")],
+    )
 
 
 def top_shifted_links(alarms: DataFrame, top: int = 20) -> DataFrame:

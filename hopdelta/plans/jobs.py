@@ -296,6 +296,13 @@ def alarm_impacted_targets_job(spark, data_dir, p: DetectionParams = STUDY):
     return AA.alarm_impacted_targets(s, alarms)
 
 
+def link_alarm_timeline_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Each link's alarm episodes with the probes, targets and networks they affected."""
+    s = samples(spark, data_dir, p, ["dst_name"])
+    alarms = delay_alarms(link_states(link_bin_stats(s, p), p))
+    return AA.link_alarm_timeline(s, alarms, table(spark, data_dir, "probes"))
+
+
 def alarm_probe_asns_job(spark, data_dir, p: DetectionParams = STUDY):
     s = samples(spark, data_dir, p)
     alarms = delay_alarms(link_states(link_bin_stats(s, p), p))

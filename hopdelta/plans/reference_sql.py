@@ -349,6 +349,21 @@ QUERIES.update(
                    CASE WHEN b.bin IS NULL THEN NULL ELSE a.bin IS NOT NULL END AS is_alarm
             FROM seen l LEFT JOIN base b USING (ip1, ip2)
             LEFT JOIN alarms a ON a.ip1 = b.ip1 AND a.ip2 = b.ip2 AND a.bin = b.bin""",
+        "link_alarm_timeline": f"""WITH RECURSIVE {STATS}, runs AS (
+              SELECT *, k - row_number() OVER (PARTITION BY ip1, ip2 ORDER BY k) AS run FROM alarms),
+            ep AS (SELECT ip1, ip2, run, min(bin) AS first_bin, max(bin) AS last_bin, count(*) AS n_bins,
+                   max(abs(median - ref_median)) AS max_shift FROM runs GROUP BY ALL),
+            hit AS (SELECT r.ip1, r.ip2, r.run, l.prb_id, k.dst_name
+              FROM links l JOIN kept k ON k.rid = l.rid
+              JOIN runs r ON r.ip1 = least(l.near_ip, l.far_ip) AND r.ip2 = greatest(l.near_ip, l.far_ip)
+                AND r.bin = l.bin),
+            reach AS (SELECT h.ip1, h.ip2, h.run, count(*) AS n_samples, count(DISTINCT h.prb_id) AS n_probes,
+                   count(DISTINCT h.dst_name) AS n_targets, count(DISTINCT p.asn_v4) AS n_asns
+              FROM hit h LEFT JOIN probes p ON p.prb_id = h.prb_id GROUP BY ALL)
+            SELECT ep.ip1, ep.ip2, first_bin, last_bin, n_bins, max_shift,
+                   coalesce(n_samples, 0) AS n_samples, coalesce(n_probes, 0) AS n_probes,
+                   coalesce(n_targets, 0) AS n_targets, coalesce(n_asns, 0) AS n_asns
+            FROM ep LEFT JOIN reach USING (ip1, ip2, run)""",
         "alarm_sensitivity_sweep": _sweep(),
         "window_sensitivity": _widths(),
         "dedupe_traceroutes": "SELECT *, count(*) AS copies FROM traceroutes GROUP BY ALL",
