@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hopdelta.operators.links import prepared
 from hopdelta.params import DetectionParams
+from hopdelta.session import checkpoint_root
 
 PAIR = ["prb_id", "msm_id"]
 DAY = 86400
@@ -53,6 +54,7 @@ def path_changes(paths: DataFrame) -> DataFrame:
     and cleaned once for the three counts; records, changes and distinct
     paths come out as separate rows that one aggregate sums, with no join.
     """
+    checkpoint_root(paths.sparkSession)
     per_path = (
         paths.groupBy(*PAIR, "bin", "timestamp", "path")
         .agg(F.count(F.lit(1)).alias("cnt"))

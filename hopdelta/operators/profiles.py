@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hopdelta.operators.quantiles import exact_order_stats
 from hopdelta.params import SECONDS_PER_DAY
+from hopdelta.session import checkpoint_root
 
 LINK = ["ip1", "ip2"]
 HOURS = list(range(24))
@@ -49,6 +50,7 @@ def link_profile_clusters(samples: DataFrame, k: int = 6, seed: int = 7, min_hou
     Returns ``ip1, ip2, cluster, hours_observed, distance, profile`` where
     ``distance`` is the Euclidean distance to the cluster centre.
     """
+    checkpoint_root(samples.sparkSession)
     profiles = daily_profiles(samples, min_hours).checkpoint()
     cols = [f"h{h}" for h in HOURS]
     flat = profiles.select("*", *[F.col("profile")[h].alias(f"h{h}") for h in HOURS])

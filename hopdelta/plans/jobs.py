@@ -53,7 +53,7 @@ from hopdelta.operators.stats import (
 )
 from hopdelta.params import DetectionParams
 from hopdelta.plans.pipeline import analyze_link_delays, link_delay_states
-from hopdelta.session import scratch_path
+from hopdelta.session import checkpoint_root, scratch_path
 from hopdelta.sources.landed import ingest_lines
 from hopdelta.sources.traceroutes import read_link_reports, read_traceroutes, write_link_reports
 
@@ -318,6 +318,7 @@ def alarm_sensitivity_sweep_job(
     and checkpointed; each factor reruns only the per-link fold, and every
     threshold is a filter on its output.
     """
+    checkpoint_root(spark)
     stats = link_bin_stats(samples(spark, data_dir, p), p).checkpoint()
     parts = []
     for alpha in alphas:
@@ -348,6 +349,7 @@ def window_sensitivity_job(spark, data_dir, start=STUDY.start, end=STUDY.end, wi
     """
     ps = [DetectionParams(start=start, end=end, window=w) for w in widths]
     widest = max(ps, key=lambda q: q.period_end)
+    checkpoint_root(spark)
     base = samples(spark, data_dir, widest).checkpoint()
     parts = []
     for q in ps:
