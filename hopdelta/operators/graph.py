@@ -3,9 +3,10 @@
 Each round joins edges with the current labels and keeps, per node, the
 smallest label among itself and its neighbours, then jumps once along the
 labels (a node also takes its label's label), which shortens long chains;
-rounds stop when no label changes.  Labels are node addresses, so a component's label is its smallest
-address.  Every few rounds the labels are checkpointed to the shared
-checkpoint folder to cut the lineage.
+rounds stop when no label changes.  Labels are node addresses, so a
+component's label is its smallest address.  Each round's labels are
+checkpointed to the shared checkpoint folder, so the lineage stays one round
+long however many rounds a wide component needs.
 """
 
 from __future__ import annotations
