@@ -3,7 +3,8 @@
 Each round joins edges with the current labels and keeps, per node, the
 smallest label among itself and its neighbours, then jumps once along the
 labels (a node also takes its label's label), which shortens long chains;
-rounds stop when no label changes.  Labels are node addresses, so a
+only labels in use that moved on take part in the jump, so no join grows with
+a component's size on both sides.  Rounds stop when no label changes.  Labels are node addresses, so a
 component's label is its smallest address.  Each round's labels are
 checkpointed to the shared checkpoint folder, so the lineage stays one round
 long however many rounds a wide component needs.
@@ -18,45 +19,46 @@ from hopdelta.session import checkpoint_root
 
 
 def connected_components(
-    edges: DataFrame, nodes: DataFrame, group: list[str] | None = None, max_rounds: int = 1000
+    edges: DataFrame, nodes: DataFrame, group: list[str] | None = None, node: str = "ip"
 ) -> DataFrame:
     """Component label and size of every node.
 
     ``edges`` has ``group..., src, dst`` (undirected), ``nodes`` has
-    ``group..., ip``.  Components never cross groups.  Returns
-    ``group..., ip, component, size``.
+    ``group...`` and the column that ``node`` names.  Components never cross
+    groups.  Returns ``group..., node, component, size``.
     """
     group = group or []
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(*group, F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(*group, F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).where(F.col("a") != F.col("b")).distinct()
-    both = both.checkpoint()
-    labels = nodes.select(*group, "ip").distinct().select(*group, "ip", F.col("ip").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(
-            labels.select(*group, F.col("ip").alias("b"), F.col("label").alias("offer")), on=group + ["b"]
-        ).groupBy(*group, F.col("a").alias("ip")).agg(F.min("offer").alias("offer"))
-        moved = labels.join(offers, on=group + ["ip"], how="left").select(
-            *group,
-            "ip",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.col("label").alias("before"),
+    checkpoint_root(nodes.sparkSession)
+    both = (
+        edges.select(*group, F.col("src").alias("a"), F.col("dst").alias("b"))
+        .union(edges.select(*group, "dst", "src"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+        .checkpoint()
+    )
+    labels = nodes.select(*group, node).distinct().withColumn("label", F.col(node)).checkpoint()
+    changed = True
+    while changed:
+        offers = (
+            both.join(labels.select(*group, F.col(node).alias("b"), F.col("label").alias("offer")), on=[*group, "b"])
+            .groupBy(*group, F.col("a").alias(node))
+            .agg(F.min("offer").alias("offer"))
+        )
+        moved = labels.join(offers, on=[*group, node], how="left").select(
+            *group, node, F.least("label", "offer").alias("label"), F.col("label").alias("before")
         )
-        hop = moved.select(*group, F.col("ip").alias("label"), F.col("label").alias("onward"))
-        nxt = moved.join(hop, on=group + ["label"], how="left").select(
-            *group, "ip", F.least("label", F.coalesce("onward", "label")).alias("label"), "before"
+        onward = (
+            moved.select(*group, "label")
+            .distinct()
+            .join(moved.select(*group, F.col(node).alias("label"), F.col("label").alias("onward")), [*group, "label"])
+            .where(F.col("onward") < F.col("label"))
         )
-        nxt = nxt.checkpoint()
-        changed = nxt.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = nxt.select(*group, "ip", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        moved = (
+            moved.join(onward, on=[*group, "label"], how="left")
+            .select(*group, node, F.least("label", "onward").alias("label"), "before")
+            .checkpoint()
+        )
+        changed = not moved.where(F.col("label") != F.col("before")).isEmpty()
+        labels = moved.select(*group, node, "label")
     sizes = labels.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, on=group + ["label"]).select(
-        *group, "ip", F.col("label").alias("component"), "size"
-    )
+    return labels.join(sizes, on=[*group, "label"]).select(*group, node, F.col("label").alias("component"), "size")
