@@ -38,10 +38,12 @@ class WindowSet:
             for i in range(len(ids) - n + 1 if n else 0):
                 self.windows[n][np.array(ids[i : i + n], np.int32).tobytes()].add(item)
         self.windows = {n: dict(w) for n, w in self.windows.items()}
-        self.hashes = {
-            n: np.unique(window_hashes(np.frombuffer(b"".join(w), np.int32).reshape(-1, n)))
-            for n, w in self.windows.items()
-        }
+        self.hashes, self.first = {}, {}
+        for n, w in self.windows.items():
+            rows = np.frombuffer(b"".join(w), np.int32).reshape(-1, n)
+            self.hashes[n] = np.unique(window_hashes(rows))
+            self.first[n] = np.zeros(len(self.words) + 1, bool)
+            self.first[n][rows[:, 0]] = True
 
     def scan(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie in an occurring window, and whose windows they are."""
@@ -49,11 +51,14 @@ class WindowSet:
         ids = np.fromiter(map(self.words.get, words, repeat(0)), np.int32, len(words))
         unknown = np.concatenate(([0], np.cumsum(ids == 0)))
         for n, windows in self.windows.items():
-            starts = np.flatnonzero(unknown[n:] == unknown[:-n]) if n <= len(words) else []
+            if n > len(words):
+                continue
+            starts = np.flatnonzero(self.first[n][ids[: len(ids) - n + 1]] & (unknown[n:] == unknown[:-n]))
             if not len(starts):
                 continue
-            rows = np.lib.stride_tricks.sliding_window_view(ids, n)[starts]
-            likely = np.isin(window_hashes(rows), self.hashes[n])
+            rows, known = np.lib.stride_tricks.sliding_window_view(ids, n)[starts], self.hashes[n]
+            hashes = window_hashes(rows)
+            likely = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
             for start, row in zip(starts[likely].tolist(), rows[likely], strict=True):
                 if owners := windows.get(row.tobytes()):
                     hit[start : start + n] = True
