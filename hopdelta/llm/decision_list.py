@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopdelta.llm.sampling import at_most
+
 #: Ratios of the text statistics that conditions may test, as SQL over their columns.
 FEATURES = {
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
@@ -130,7 +132,7 @@ def learn_decision_list(
     chosen = labelled.where(F.col(label).isNotNull()).select(
         F.col(label).alias("label"), *[F.expr(sql).cast("double").alias(name) for name, sql in features.items()]
     )
-    rows = chosen.orderBy(F.xxhash64(*chosen.columns), *chosen.columns).limit(max_rows).toPandas().fillna(0.0)
+    rows = at_most(chosen, max_rows).toPandas().fillna(0.0)
     bad = rows["label"].to_numpy() == 0
     unseen = np.arange(len(rows)) % 3 == 2
     learned = DecisionList(features=features)

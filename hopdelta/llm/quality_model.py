@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopdelta.llm.columns import value_column
+from hopdelta.llm.sampling import at_most
 from hopdelta.llm.text_statistics import STATISTICS, statistics
 
 #: Inputs 0 to WORDS - 1 are hashed words and metadata; the structure follows, then the constant.
@@ -123,7 +124,7 @@ def learn_quality(
     Without labels every text scores 0.5 or close to it.
     """
     some = labels.select(key, F.col(label).alias("label")).where(F.col("label").isNotNull() & F.col(key).isNotNull())
-    some = some.orderBy(F.xxhash64(key), key, "label").limit(max_rows)
+    some = at_most(some, max_rows)
 
     def start():
         def convert(row: dict) -> tuple:
