@@ -30,6 +30,16 @@ def batch_column(returns: str, start: Callable[[], Callable[[pa.Array], pa.Array
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
+def in_parts(convert: Callable[[pa.Array], pa.Array], returns: pa.DataType, rows: int = 512):
+    """Convert a batch some rows at a time, so that few of its values are Python objects at once."""
+
+    def whole(batch: pa.Array) -> pa.Array:
+        parts = [convert(batch.slice(i, rows)) for i in range(0, len(batch), rows)]
+        return pa.concat_arrays(parts) if parts else pa.array([], returns)
+
+    return whole
+
+
 def value_column(returns: str, start: Callable[[], Callable]):
     """A column function from single values, given as Python objects.
 
@@ -40,7 +50,7 @@ def value_column(returns: str, start: Callable[[], Callable]):
 
     def start_batch():
         convert = start()
-        return lambda batch: pa.array([convert(value) for value in batch.to_pylist()], type=arrow)
+        return in_parts(lambda part: pa.array([convert(value) for value in part.to_pylist()], type=arrow), arrow)
 
     return batch_column(returns, start_batch)
 
@@ -51,6 +61,8 @@ def bytes_column(returns: str, start: Callable[[], Callable[[bytes], object]]):
 
     def start_batch():
         convert = start()
-        return lambda texts: pa.array([convert(t or b"") for t in texts.cast(pa.binary()).to_pylist()], type=arrow)
+        return in_parts(
+            lambda part: pa.array([convert(t or b"") for t in part.cast(pa.binary()).to_pylist()], type=arrow), arrow
+        )
 
     return batch_column(returns, start_batch)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
 
-from hopdelta.llm.columns import batch_column, value_column
+from hopdelta.llm.columns import batch_column, in_parts, value_column
 from hopdelta.llm.personal_data_examples import EXAMPLES
 from hopdelta.llm.sequence_model import SequenceModel, fit_sequences
 from hopdelta.llm.spans import SpanSet
@@ -161,7 +161,7 @@ def spans_column(model: SequenceModel):
                 out.append(sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
             return pa.array(out, type=arrow)
 
-        return find
+        return in_parts(find, arrow)
 
     return batch_column(SPANS, start)
 

@@ -10,17 +10,18 @@ result, decoded again, and put back in place.  Other models encode whole texts.
 
 import re
 from array import array
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import _parse_datatype_string
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from hopdelta.llm.columns import batch_column
+from hopdelta.llm.columns import batch_column, in_parts
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
@@ -45,7 +46,7 @@ def merges(pieces: list) -> list[tuple[str, str]]:
 class Codec:
     """Encodes texts with a SentencePiece model given as the bytes of its file."""
 
-    def __init__(self, model: bytes, cached_words: int = 250_000):
+    def __init__(self, model: bytes, cached_words: int = 150_000):
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         self.library = SentencePieceProcessor(model_proto=model)
@@ -130,12 +131,6 @@ class Codec:
         return self.tokenizer.decode(ids, skip_special_tokens=True)
 
 
-@lru_cache(maxsize=1)
-def shared_codec(model: bytes) -> Codec:
-    """One codec for all tasks of a Python worker, so its cache stays warm."""
-    return Codec(model)
-
-
 def build_tokenizer(proto) -> Tokenizer:
     """The same model for the ``tokenizers`` library."""
     pieces, trainer, rules = proto.pieces, proto.trainer_spec, proto.normalizer_spec
@@ -164,26 +159,26 @@ def build_tokenizer(proto) -> Tokenizer:
     return tokenizer
 
 
-def codec_column(model: bytes, texts_at_once: int = 512):
+def codec_column(model: bytes):
     """Column function from a text to its ``CODED`` form; null counts as empty.
 
     ``same_as_library`` says that all token ids equal the SentencePiece
     library's, ``round_trip`` that they decode to exactly the text (a text that
     itself holds the word marker reads back with a space there).
     """
+    arrow = to_arrow_type(_parse_datatype_string(CODED))
 
     def start():
-        codec = shared_codec(model)
+        codec = Codec(model)
 
         def encode(batch: pa.Array) -> pa.Array:
-            texts = [t or "" for t in batch.to_pylist()]
-            coded = [x for i in range(0, len(texts), texts_at_once) for x in codec.encode(texts[i : i + texts_at_once])]
+            coded = codec.encode([t or "" for t in batch.to_pylist()])
             ends = np.cumsum([0, *(len(ids) // 4 for ids, _, _ in coded)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids for ids, _, _ in coded), np.int32))
             flags = [pa.array([x[i] for x in coded], pa.bool_()) for i in (1, 2)]
             return pa.StructArray.from_arrays([ids, *flags], ["token_ids", "same_as_library", "round_trip"])
 
-        return encode
+        return in_parts(encode, arrow)
 
     return batch_column(CODED, start)
 
@@ -207,7 +202,7 @@ def decode_tokens(rows: DataFrame, model_path: str, token_ids: str = "token_ids"
         model = file.read()
 
     def start():
-        codec = shared_codec(model)
+        codec = Codec(model)
         return lambda batch: pa.array([codec.decode(ids or []) for ids in batch.to_pylist()], pa.string())
 
     return rows.withColumn(text, batch_column("string", start)(F.col(token_ids)))
