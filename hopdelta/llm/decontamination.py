@@ -99,11 +99,12 @@ def find_benchmark(
     text: str = "text",
     length: int = 10,
     block_words: int = 200_000,
+    column: str = "findings",
 ) -> DataFrame:
-    """Add ``findings`` to every document: its word count, hit runs and items.
+    """Add ``column`` to every document: its word count, hit runs and items.
 
     ``benchmark`` has ``item_id`` and ``text``.  All other columns of the
-    documents stay; an existing ``findings`` column is replaced.  Null and empty
+    documents stay; an existing column of this name is replaced.  Null and empty
     texts have no words; items without words are never found, and equal items
     are each reported.  An empty benchmark finds nothing.
     """
@@ -112,11 +113,11 @@ def find_benchmark(
     )
     total = items.agg(F.sum(F.size(F.split("words", r"\s+")))).first()[0] or 0
     blocks = -(-total // block_words) or 1
-    out = documents.withColumn("findings", F.lit(None).cast(FINDINGS))
+    out = documents.withColumn(column, F.lit(None).cast(FINDINGS))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
         scan = scanner([tuple(row) for row in part.collect()], length)
-        out = out.withColumn("findings", scan(F.struct(F.col(text).alias("text"), "findings")))
+        out = out.withColumn(column, scan(F.struct(F.col(text).alias("text"), F.col(column).alias("findings"))))
     return out
 
 
@@ -148,10 +149,10 @@ def remove_contaminated(
     With ``spans``, every document stays and loses its hit words.  The columns
     are those of ``documents``.
     """
-    found = find_benchmark(documents, benchmark, text, length)
+    found = find_benchmark(documents, benchmark, text, length, column="benchmark findings")
+    runs = F.col("benchmark findings")["runs"]
     if not spans:
-        return found.where(F.size("findings.runs") == 0).select(documents.columns)
-
+        return found.where(F.size(runs) == 0).select(documents.columns)
     cut = value_column("string", lambda: lambda row: row["text"] and removed_spans(row["text"], row["runs"]))
-    pair = F.struct(F.col(text).alias("text"), F.col("findings.runs").alias("runs"))
+    pair = F.struct(F.col(text).alias("text"), runs.alias("runs"))
     return found.withColumn(text, cut(pair)).select(documents.columns)

@@ -166,13 +166,15 @@ def spans_column(model: SequenceModel):
     return batch_column(SPANS, start)
 
 
-def find_personal_data(documents: DataFrame, text: str = "text", model: SequenceModel | None = None) -> DataFrame:
-    """Add ``personal_data``, the spans of each whole text, in code points.
+def find_personal_data(
+    documents: DataFrame, text: str = "text", model: SequenceModel | None = None, column: str = "personal_data"
+) -> DataFrame:
+    """Add ``column``, the spans of each whole text, in code points.
 
     ``by_pattern`` tells the patterns' spans from the model's.  Null and empty
     texts have none.  Other columns stay; an existing one of this name is replaced.
     """
-    return documents.withColumn("personal_data", spans_column(model or fit_examples())(F.col(text)))
+    return documents.withColumn(column, spans_column(model or fit_examples())(F.col(text)))
 
 
 def mask(text: str, spans: list) -> str:
@@ -190,7 +192,7 @@ def mask_personal_data(documents: DataFrame, text: str = "text", model: Sequence
 
     All rows stay, and null texts stay null.
     """
-    found = find_personal_data(documents, text, model)
+    found = find_personal_data(documents, text, model, "spans to mask")
     masked = value_column("string", lambda: lambda row: row["text"] and mask(row["text"], row["spans"]))
-    pair = F.struct(F.col(text).alias("text"), F.col("personal_data").alias("spans"))
+    pair = F.struct(F.col(text).alias("text"), F.col("spans to mask").alias("spans"))
     return found.withColumn(text, masked(pair)).select(documents.columns)
