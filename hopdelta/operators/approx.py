@@ -13,6 +13,9 @@ LINK = ["ip1", "ip2"]
 #: error is five standard deviations away.
 DISTINCT_RSD = 0.01
 
+#: The probe sketches grow to 2^14 registers at most: a standard error of 0.8%.
+SKETCH_LOG_SIZE = 14
+
 #: Accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
@@ -26,10 +29,14 @@ def approx_distinct_links_per_bin(samples: DataFrame) -> DataFrame:
 
 
 def approx_distinct_probes_per_link(samples: DataFrame) -> DataFrame:
-    """Per link: exact sample count and an estimate of distinct probes."""
+    """Per link: exact sample count and an estimate of distinct probes.
+
+    The sketch lists the hashes of a small set one by one, so it stays small and
+    near exact for the few probes that most links have.
+    """
     return samples.groupBy(*LINK).agg(
         F.count(F.lit(1)).alias("n_samples"),
-        F.approx_count_distinct("prb_id", rsd=DISTINCT_RSD).alias("probes_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("prb_id", F.lit(SKETCH_LOG_SIZE))).alias("probes_approx"),
     )
 
 

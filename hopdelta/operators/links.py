@@ -13,7 +13,6 @@ from hopdelta.functions.columns import exact_diff, is_private, median_of_sorted,
 from hopdelta.operators.cleaning import clean_hops, drop_failed_traceroutes
 from hopdelta.operators.binning import assign_bins, filter_period
 from hopdelta.params import DetectionParams
-from hopdelta.session import spread
 
 LINK = ["ip1", "ip2"]
 HEADER = ["msm_id", "prb_id", "timestamp", "bin"]
@@ -120,7 +119,7 @@ def prepared(traces: DataFrame, p: DetectionParams, extra: list[str] | None = No
     """
     extra = extra or []
     binned = assign_bins(filter_period(traces, p), p)
-    return spread(drop_failed_traceroutes(binned)).select(
+    return drop_failed_traceroutes(binned).select(
         *HEADER, *extra, clean_hops(F.col("result")).alias("hops")
     )
 

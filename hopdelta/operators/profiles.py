@@ -15,12 +15,11 @@ LINK = ["ip1", "ip2"]
 HOURS = list(range(24))
 
 
-def daily_profiles(samples: DataFrame, min_hours: int = 12) -> DataFrame:
+def daily_profiles(samples: DataFrame) -> DataFrame:
     """Each link's exact median sample per UTC hour of day, scaled to zero mean and unit spread.
 
     Only the shape is kept: a link that is uniformly slower has the same
-    profile.  Links observed in fewer than ``min_hours`` hours of the day are
-    left out; missing hours of the others sit at the link's mean (0).
+    profile.  Missing hours sit at the link's mean (0).
     """
     hod = (F.pmod(F.col("timestamp"), F.lit(SECONDS_PER_DAY)) / F.lit(3600)).cast("int")
     hourly = exact_order_stats(samples.select(*LINK, hod.alias("hod"), "rtt_diff"), LINK + ["hod"], "rtt_diff", {})
@@ -32,7 +31,7 @@ def daily_profiles(samples: DataFrame, min_hours: int = 12) -> DataFrame:
         F.count(F.lit(1)).over(link).alias("hours"),
         F.avg("median").over(link).alias("mu"),
         F.stddev_pop("median").over(link).alias("sd"),
-    ).where(F.col("hours") >= F.lit(min_hours))
+    )
     z = F.when(F.col("sd") > 0, (F.col("median") - F.col("mu")) / F.col("sd")).otherwise(F.lit(0.0))
     wide = scaled.select(*LINK, "hod", "hours", z.alias("z")).groupBy(*LINK, "hours").pivot("hod", HOURS).agg(
         F.first("z")
@@ -48,14 +47,23 @@ def link_profile_clusters(samples: DataFrame, k: int = 6, seed: int = 7, min_hou
     """Cluster links by the shape of their daily profile with k-means.
 
     Returns ``ip1, ip2, cluster, hours_observed, distance, profile`` where
-    ``distance`` is the Euclidean distance to the cluster centre.
+    ``distance`` is the Euclidean distance to the cluster centre.  Links observed
+    in fewer than ``min_hours`` hours of the day have too little shape to compare:
+    they stay, with a null ``cluster`` and ``distance``.
     """
     checkpoint_root(samples.sparkSession)
-    profiles = daily_profiles(samples, min_hours).checkpoint()
+    profiles = daily_profiles(samples).checkpoint()
     cols = [f"h{h}" for h in HOURS]
     flat = profiles.select("*", *[F.col("profile")[h].alias(f"h{h}") for h in HOURS])
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(flat)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    shaped = F.col("hours_observed") >= F.lit(min_hours)
+    known = vectors.where(shaped)
+    if known.isEmpty():
+        none = F.lit(None)
+        return profiles.select(
+            *LINK, none.cast("int").alias("cluster"), "hours_observed", none.cast("double").alias("distance"), "profile"
+        )
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(known)
     centres = model.clusterCenters()
     assigned = model.transform(vectors)
     centre_of = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
@@ -66,5 +74,9 @@ def link_profile_clusters(samples: DataFrame, k: int = 6, seed: int = 7, min_hou
         )
     )
     return assigned.select(
-        *LINK, F.col("cluster").cast("int").alias("cluster"), "hours_observed", dist.alias("distance"), "profile"
+        *LINK,
+        F.when(shaped, F.col("cluster").cast("int")).alias("cluster"),
+        "hours_observed",
+        F.when(shaped, dist).alias("distance"),
+        "profile",
     )

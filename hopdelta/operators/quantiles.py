@@ -8,9 +8,9 @@ group's values in one task.  Ranks are found in two levels:
 2. Bucket totals per group are ordered by a window.  A group has a bounded
    number of buckets whatever its size, so this window stays small; it gives
    each bucket the rank of its first value.
-3. Values are ranked inside their own ``(group, bucket)`` only, by a window
-   over the values and their bucket's row.  Order statistics rank only the
-   few buckets that hold a wanted rank.
+3. Values are ranked inside their own ``(group, bucket)`` only.  Order
+   statistics first join the counts to the few buckets that hold a wanted rank,
+   so all other values stay where they are.
 
 A hot group is thus spread over as many tasks as it has buckets, and the
 largest sort is one bucket's distinct values.
@@ -91,33 +91,16 @@ def bucket_offsets(counted: DataFrame, keys: list[str], value: str) -> DataFrame
 def _ranked_in_buckets(counted: DataFrame, buckets: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Rows of ``counted`` in the buckets listed by ``buckets``, with their rank range.
 
-    ``buckets`` holds ``keys, _bucket, before, n``.  Each bucket row joins its
-    values through a union and one window over ``(group, bucket)``: a single
-    sort, no join, and groups with null keys are kept.  Output columns:
-    ``keys, value, cnt, first_rank, last_rank, n``.
+    ``buckets`` holds ``keys, _bucket, before, n``.  The join keeps the values of
+    these buckets only, so no others are moved on or sorted; groups with null
+    keys are kept.  Output columns: ``keys, value, cnt, first_rank, last_rank, n``.
     """
-    vtype = counted.schema[value].dataType
-    none = F.lit(None).cast("bigint")
-    rows = counted.select(*keys, BUCKET, value, "cnt", none.alias("before"), none.alias("n"), F.lit(False).alias("_mark"))
-    marks = buckets.select(
-        *keys, BUCKET, F.lit(None).cast(vtype).alias(value), F.lit(0).cast("bigint").alias("cnt"),
-        "before", "n", F.lit(True).alias("_mark"),
-    )
-    ordered = Window.partitionBy(*keys, BUCKET).orderBy(value, "_mark")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tagged = rows.unionByName(marks).select(
-        *keys,
-        value,
-        "cnt",
-        "_mark",
-        F.sum("cnt").over(running).alias("_upto"),
-        F.max("before").over(whole).alias("_before"),
-        F.max("n").over(whole).alias("n"),
-    )
-    kept = tagged.where(~F.col("_mark") & F.col("_before").isNotNull())
-    upto = F.col("_before") + F.col("_upto")
-    return kept.select(
+    place = [*keys, BUCKET]
+    listed = buckets.select(*[F.col(c).alias(f"_of_{c}") for c in place], "before", "n")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in place])
+    running = Window.partitionBy(*place).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = F.col("before") + F.sum("cnt").over(running)
+    return counted.join(listed, same).select(
         *keys,
         value,
         "cnt",

@@ -62,56 +62,82 @@ def resume_link_delays(
     return read_link_reports(spark, out)
 
 
-APPLIED_SCHEMA = T.StructType([T.StructField("hour", T.LongType())])
+HOURS_SCHEMA = T.StructType([T.StructField("hour", T.LongType()), T.StructField("n_rows", T.LongType())])
+HOURLY_SCHEMA = T.StructType([T.StructField("hour", T.LongType()), *COUNTS_SCHEMA.fields])
 TABLE_SCHEMA = T.StructType([STATS_SCHEMA[c] for c in ("ip1", "ip2", "bin", "n", "median", "ci_low", "ci_high")])
+DAYS_SCHEMA = T.StructType([T.StructField("day", T.LongType())])
 
 
-def _current_run(spark, root: str) -> int:
-    runs = read_log(spark, f"{root}/applied", APPLIED_SCHEMA)
-    row = runs.agg(F.max("batch").alias("b")).first()
-    b = row["b"] if row else None
-    while b is not None and b >= 0 and not is_done(spark, root, f"run-{b}"):
-        b -= 1
-    return -1 if b is None else b
+def _newest(log: DataFrame, key: str) -> DataFrame:
+    """For each key, the last run that wrote it."""
+    return log.groupBy(key).agg(F.max("batch").alias("batch"))
+
+
+def _committed(spark, root: str) -> int:
+    """The last committed run; -1 before the first."""
+    run = read_log(spark, f"{root}/hours", HOURS_SCHEMA).agg(F.max("batch")).first()[0]
+    while run is not None and run >= 0 and not is_done(spark, root, f"run-{run}"):
+        run -= 1
+    return -1 if run is None else run
+
+
+def _table_upto(spark, root: str, run: int) -> DataFrame:
+    """The table's rows with their ``day``, as of a run: each day as last written."""
+    day_of_row = T.StructType([*TABLE_SCHEMA.fields, *DAYS_SCHEMA.fields])
+    rows = read_log(spark, f"{root}/table", day_of_row)
+    days = read_log(spark, f"{root}/days", DAYS_SCHEMA).where(F.col("batch") <= run)
+    return rows.join(_newest(days, "day"), ["day", "batch"], "left_semi").drop("batch")
 
 
 def link_bin_table(spark, root: str) -> DataFrame:
     """The current version of the upserted link-bin statistics table."""
-    run = _current_run(spark, root)
-    if run < 0:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/table/batch={run}")
+    return _table_upto(spark, root, _committed(spark, root)).select(*TABLE_SCHEMA.fieldNames())
 
 
 def upsert_link_bin_stats(
     traces: DataFrame, p: DetectionParams, root: str, until: int | None = None, batch_s: int = 3600
 ) -> DataFrame:
-    """Apply every pending hourly batch of ``stored_timestamp`` (below ``until``) to the table.
-
-    New samples are kept as value counts per batch.  Every link-bin touched by
-    them is recomputed over all samples received so far and replaces its old
-    row; link-bins with fewer than ``min_samples`` samples are left out.  The
-    batches applied by a run are recorded, and the new table version becomes
-    current only once the run is marked committed, so a re-run applies nothing
-    twice.  The calendar rule is not applied.  Returns the current table.
+    """Apply every hourly batch of ``stored_timestamp`` (below ``until``) that is new or has grown.
+
+    The record of applied batches holds each hour's number of rows, so an hour
+    that was read in part, or whose rows went on arriving, is taken again: its
+    value counts replace the earlier ones.  Every link-bin of such an hour is
+    recomputed over all samples received so far and replaces its old row;
+    link-bins with fewer than ``min_samples`` samples are left out.  Only the
+    days of these link-bins are written.  A run becomes current once it is marked
+    committed, and a re-run without new rows writes nothing.  Records without a
+    ``stored_timestamp`` are a batch of their own.  The calendar rule is not
+    applied.  Returns the current table.
     """
     spark = traces.sparkSession
-    run = _current_run(spark, root) + 1
-    applied = read_log(spark, f"{root}/applied", APPLIED_SCHEMA).where(F.col("batch") < run)
-    hour = F.floor(F.col("stored_timestamp") / F.lit(batch_s)).cast("bigint")
-    incoming = traces.withColumn("hour", hour)
+    last = _committed(spark, root)
+    run = last + 1
+    hour = F.coalesce(F.floor(F.col("stored_timestamp") / F.lit(batch_s)).cast("bigint"), F.lit(-1).cast("bigint"))
+    incoming = traces
     if until is not None:
-        incoming = incoming.where(F.col("stored_timestamp") < F.lit(until))
-    pending = incoming.join(applied.select("hour"), on="hour", how="left_anti")
-    hours = pending.select("hour").distinct()
-    write_batch(hours, f"{root}/applied", run)
-    counts = value_counts(link_samples(pending, p), LINK_BIN, "rtt_diff")
-    write_batch(counts, f"{root}/counts", run)
-    log = read_log(spark, f"{root}/counts", COUNTS_SCHEMA).where(F.col("batch") <= run)
-    touched = log.where(F.col("batch") == run).select(*LINK_BIN).distinct()
-    redo = link_bin_stats(log.join(touched, on=LINK_BIN, how="left_semi"), p, weight="cnt")
-    redo = redo.where(F.col("n") >= F.lit(p.min_samples)).select(*TABLE_SCHEMA.fieldNames())
-    old = link_bin_table(spark, root).join(touched, on=LINK_BIN, how="left_anti")
-    write_batch(old.unionByName(redo), f"{root}/table", run)
+        incoming = incoming.where(F.coalesce(F.col("stored_timestamp") < F.lit(until), F.lit(True)))
+    arrived = incoming.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n_rows"))
+    earlier = read_log(spark, f"{root}/hours", HOURS_SCHEMA).where(F.col("batch") <= last)
+    applied = earlier.join(_newest(earlier, "hour"), ["hour", "batch"], "left_semi").select("hour", "n_rows")
+    write_batch(arrived.join(applied, ["hour", "n_rows"], "left_anti"), f"{root}/hours", run)
+    pending = spark.read.schema(HOURS_SCHEMA).parquet(f"{root}/hours/batch={run}").select("hour")
+    if pending.isEmpty():
+        return link_bin_table(spark, root)
+
+    fresh = link_samples(incoming, p, ["stored_timestamp"]).withColumn("hour", hour).join(pending, "hour", "left_semi")
+    write_batch(value_counts(fresh, ["hour", *LINK_BIN], "rtt_diff"), f"{root}/counts", run)
+    log = read_log(spark, f"{root}/counts", HOURLY_SCHEMA).where(F.col("batch") <= run)
+    touched = log.join(pending, "hour", "left_semi").select(*LINK_BIN).distinct().checkpoint()
+    hours = read_log(spark, f"{root}/hours", HOURS_SCHEMA).where(F.col("batch") <= run)
+    counted = log.join(_newest(hours, "hour"), ["hour", "batch"], "left_semi")
+    redo = link_bin_stats(counted.join(touched, LINK_BIN, "left_semi"), p, weight="cnt")
+
+    day = F.floor(F.col("bin") / F.lit(SECONDS_PER_DAY)).cast("bigint").alias("day")
+    days = touched.select(day).distinct()
+    kept = _table_upto(spark, root, last).join(days, "day", "left_semi").join(touched, LINK_BIN, "left_anti")
+    columns = TABLE_SCHEMA.fieldNames()
+    rows = redo.where(F.col("n") >= F.lit(p.min_samples)).select(*columns, day).unionByName(kept.select(*columns, "day"))
+    write_batch(rows, f"{root}/table", run, partition_by=["day"])
+    write_batch(days, f"{root}/days", run)
     mark_done(spark, root, f"run-{run}")
     return link_bin_table(spark, root)

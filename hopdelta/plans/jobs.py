@@ -76,8 +76,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traceroute records with the fixed analysis schema."""
-    return read_traceroutes(spark, f"{data_dir.rstrip('/')}/traceroutes.parquet")
+    """Traceroute records with the fixed analysis schema.
+
+    The session's ``spark.hopdelta.read.partitions``, if set, deals them out.
+    """
+    partitions = spark.conf.get("spark.hopdelta.read.partitions", None)
+    path = f"{data_dir.rstrip('/')}/traceroutes.parquet"
+    return read_traceroutes(spark, path, partitions=int(partitions) if partitions else None)
 
 
 def raw_traces(spark: SparkSession, data_dir: str) -> DataFrame:

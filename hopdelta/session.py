@@ -1,4 +1,4 @@
-"""Session-level helpers: scratch space and input spreading."""
+"""Session-level helpers: the shared folder for state and scratch space."""
 
 from __future__ import annotations
 
@@ -27,17 +27,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer partitions than the cluster has cores.
-
-    Large inputs already arrive in many splits and pass through unchanged; a
-    small file with one row group would otherwise leave all the per-row work
-    to a single task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -2,9 +2,11 @@
 
 A line is usable when, after trimming white space, it is exactly one complete
 JSON object whose ``msm_id``, ``prb_id`` and ``timestamp`` are integer numbers.
-The check wraps the line in ``[...]`` and parses it as an array: a truncated
-object, trailing text, a second value or a byte-order mark all fail to parse
-or give other than one object.  Mistyped optional fields become null: text
+The check parses the array ``[line, {"end": hash}]`` and wants exactly two
+elements, the second with the line's own hash, which no line can hold: a truncated
+object, trailing text (a closing bracket before it included), a second value or a
+byte-order mark all fail.
+``NaN`` and ``Infinity`` are not JSON numbers.  Mistyped optional fields become null: text
 fields are parsed as variants and kept only when they hold a JSON string
 (Spark's JSON reader would otherwise turn ``"from": 5`` into ``"5"``).
 """
@@ -18,9 +20,9 @@ from pyspark.sql import types as T
 from hopdelta.sources.schemas import TRACEROUTE
 
 _KEYS = T.StructType(
-    [T.StructField(c, T.LongType()) for c in ("msm_id", "prb_id", "timestamp")]
+    [T.StructField(c, T.LongType()) for c in ("msm_id", "prb_id", "timestamp", "end")]
 )
-_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 _TEXT_FIELDS = {"from", "dst_name", "x"}
 
@@ -87,14 +89,16 @@ def _trimmed(line: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse every line; adds ``reason`` (null when usable) and the parsed ``rec``."""
     t = _trimmed(F.col("line"))
-    wrapped = F.concat(F.lit("["), t, F.lit("]"))
+    end = F.xxhash64(t)
+    wrapped = F.concat(F.lit("["), t, F.lit(', {"end": '), end.cast("string"), F.lit("}]"))
     staged = lines.select(
         "*",
         (t == F.lit("")).alias("_blank"),
         F.from_json(wrapped, T.ArrayType(_KEYS), _OPTIONS).alias("_keys"),
         F.from_json(wrapped, T.ArrayType(_PARSE), _OPTIONS).alias("_recs"),
     )
-    one_object = (F.size("_keys") == 1) & F.get(F.col("_keys"), 0).isNotNull()
+    ended = F.get(F.col("_keys"), 1)["end"] == end
+    one_object = (F.size("_keys") == 2) & F.get(F.col("_keys"), 0).isNotNull() & ended
     key = F.get(F.col("_keys"), 0)
     keys_ok = key["msm_id"].isNotNull() & key["prb_id"].isNotNull() & key["timestamp"].isNotNull()
     reason = (

@@ -10,7 +10,7 @@ after that its counted rows are complete and it can be reported for good.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +28,7 @@ from hopdelta.sources.landed import (
     parsed_records,
     quarantined_lines,
 )
+from hopdelta.session import checkpoint_root
 from hopdelta.streaming.batch_log import read_log, write_batch
 
 LATENESS_S = 2 * SECONDS_PER_DAY
@@ -192,37 +193,45 @@ ALARM_SCHEMA = T.StructType(
 )
 
 
+def _between(p: DetectionParams, lateness_s: int, after: int | None, latest: int | None) -> Column:
+    """Bins that close from ``after`` on and before ``latest``; None sets no bound."""
+    close = F.col("bin") + F.lit(p.window + lateness_s)
+    closing = F.lit(True) if latest is None else close < F.lit(latest)
+    return closing if after is None else closing & (close >= F.lit(after))
+
+
+def _qualifying(counts: DataFrame, p: DetectionParams) -> DataFrame:
+    stats = link_bin_stats(counts, p, weight="cnt")
+    return stats.where(F.col("n") >= F.lit(p.min_samples)).select(*STATS_SCHEMA.fieldNames())
+
+
+def _alarms_of(fresh: DataFrame, closed: DataFrame, p: DetectionParams) -> DataFrame:
+    """Alarms of the bins in ``fresh``, with ``closed`` as their links' past."""
+    past = closed.join(fresh.select("ip1", "ip2").distinct(), on=["ip1", "ip2"], how="left_semi")
+    staged = past.unionByName(fresh).groupBy("ip1", "ip2").agg(
+        F.sort_array(
+            F.collect_list(F.struct("bin", "n", "median", "ci_low", "ci_high", "low_offset", "high_offset"))
+        ).alias("q")
+    )
+    return delay_alarms(score_links(staged, p)).join(fresh.select(*LINK_BIN), on=LINK_BIN, how="left_semi")
+
+
 def close_bins(
     spark: SparkSession, root: str, p: DetectionParams, batch_id: int,
-    before: int | None, latest: int | None, lateness_s: int = LATENESS_S,
+    before: int | None, latest: int, lateness_s: int = LATENESS_S,
 ) -> None:
     """Finalise the bins that closed in this batch and append their alarms.
 
-    With ``latest`` None every bin still open is closed (end of input).
     The baseline of each touched link is refolded from its closed qualifying
     bins, whose number the period bounds; only alarms of the newly closed
     bins are written.
     """
-    close = F.col("bin") + F.lit(p.window + lateness_s)
-    closing = F.lit(True) if latest is None else close < F.lit(latest)
-    if before is not None:
-        closing = closing & (close >= F.lit(before))
     counts = read_log(spark, f"{root}/counts", COUNTS_SCHEMA).where(F.col("batch") <= batch_id)
-    fresh = link_bin_stats(counts.drop("batch").where(closing), p, weight="cnt")
-    fresh = fresh.where(F.col("n") >= F.lit(p.min_samples))
-    write_batch(fresh, f"{root}/closed", batch_id)
-    closed = read_log(spark, f"{root}/closed", STATS_SCHEMA).where(F.col("batch") <= batch_id)
-    touched = fresh.select("ip1", "ip2").distinct()
-    mine = closed.join(touched, on=["ip1", "ip2"], how="left_semi")
-    staged = mine.groupBy("ip1", "ip2").agg(
-        F.sort_array(
-            F.collect_list(F.struct("bin", "n", "median", "ci_low", "ci_high", "low_offset", "high_offset"))
-        ).alias("q")
-    )
-    alarms = delay_alarms(score_links(staged, p)).join(
-        fresh.select(*LINK_BIN), on=LINK_BIN, how="left_semi"
-    )
-    write_batch(alarms, f"{root}/alarms", batch_id)
+    closing = counts.drop("batch").where(_between(p, lateness_s, before, latest))
+    write_batch(_qualifying(closing, p), f"{root}/closed", batch_id)
+    fresh = spark.read.schema(STATS_SCHEMA).parquet(f"{root}/closed/batch={batch_id}")
+    closed = read_log(spark, f"{root}/closed", STATS_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
+    write_batch(_alarms_of(fresh, closed, p), f"{root}/alarms", batch_id)
 
 
 def start_delay_alarms(
@@ -251,13 +260,19 @@ def start_delay_alarms(
     return _start(records, each, checkpoint, available_now)
 
 
-def finish_delay_alarms(spark: SparkSession, root: str, p: DetectionParams, lateness_s: int = LATENESS_S) -> None:
-    """At the end of a finite input, close every bin still open."""
-    log = read_log(spark, f"{root}/progress", PROGRESS_SCHEMA)
-    row = log.agg(F.max("batch").alias("b"), F.max("max_stored").alias("m")).first()
-    last = row["b"] if row and row["b"] is not None else -1
-    close_bins(spark, root, p, last + 1, row["m"] if row else None, None, lateness_s)
+def emitted_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """The alarms of closed bins.  They are final."""
+    return read_log(spark, f"{root}/alarms", ALARM_SCHEMA).drop("batch")
 
 
-def streamed_alarms(spark: SparkSession, root: str) -> DataFrame:
-    return read_log(spark, f"{root}/alarms", ALARM_SCHEMA).drop("batch")
+def open_alarms(spark: SparkSession, root: str, p: DetectionParams, lateness_s: int = LATENESS_S) -> DataFrame:
+    """The alarms that bins still open would raise if nothing more arrived.
+
+    They are computed when read and never written, so later records may change
+    them and the stream can go on.
+    """
+    checkpoint_root(spark)
+    seen = read_log(spark, f"{root}/progress", PROGRESS_SCHEMA).agg(F.max("max_stored")).first()[0]
+    counts = read_log(spark, f"{root}/counts", COUNTS_SCHEMA).drop("batch")
+    fresh = _qualifying(counts.where(_between(p, lateness_s, seen, None)), p).checkpoint()
+    return _alarms_of(fresh, read_log(spark, f"{root}/closed", STATS_SCHEMA).drop("batch"), p)

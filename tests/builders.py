@@ -16,20 +16,17 @@ def hop(number, replies):
 
 
 def path(*routers):
-    """Hops in order; each router is ``(ip, median)`` and gets replies m + 1, m - 0.5, m."""
-    hops = []
-    for i, (ip, m) in enumerate(routers, start=1):
-        hops.append(hop(i, [reply(m + 1, ip), reply(m - 0.5, ip), reply(m, ip)]))
-    return hops
+    """Hops in order; each router is ``(ip, median)`` and gets replies m + 2, m, m - 0.25."""
+    return [hop(i, [reply(m + 2, ip), reply(m, ip), reply(m - 0.25, ip)]) for i, (ip, m) in enumerate(routers, start=1)]
 
 
-def record(ts, hops, msm_id=5004, prb_id=4247, stored=None, dst_name="192.5.5.241"):
+def record(ts, hops, msm_id=11, prb_id=21, stored=None, dst_name="target.example"):
     return {
         "msm_id": msm_id,
         "prb_id": prb_id,
         "timestamp": ts,
         "stored_timestamp": stored if stored is not None else (ts if ts is not None else 0),
-        "from": "89.105.202.4",
+        "from": "203.0.113.200",
         "dst_name": dst_name,
         "result": hops,
     }

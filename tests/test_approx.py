@@ -5,6 +5,7 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
+from hopdelta.operators.approx import approx_distinct_probes_per_link
 from hopdelta.plans import jobs
 
 
@@ -77,3 +78,12 @@ def test_link_quantiles(spark, sf):
         assert r.n == len(values) and r.p50 <= r.p90 <= r.p99
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert rank_ok(values, v, q)
+
+
+def test_small_probe_sets_are_estimated_closely(spark):
+    # 20,000 made-up links with 15 probes each.
+    probes = spark.range(300_000).select(
+        (F.col("id") % 20_000).cast("string").alias("ip1"), F.lit("b").alias("ip2"), (F.col("id") * 7919).alias("prb_id")
+    )
+    off = approx_distinct_probes_per_link(probes).where("abs(probes_approx - 15) > 0.75")
+    assert off.isEmpty()

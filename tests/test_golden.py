@@ -1,4 +1,11 @@
-"""A known scenario: three quiet hours, a two-hour spike, a recovery and one reordered path."""
+"""A made-up day on one link: quiet hours, one hour of congestion, and a quiet end.
+
+Every hour four probes see the far router at ``base``, ``base + 1``, ``base + 2``
+and ``base + 3`` ms beyond the near one.  With four samples the median is
+``base + 1.5`` and the confidence interval spans them all, so each baseline value
+can be worked out by hand: the first three hours set it to their medians, and from
+the fifth hour on it moves by a hundredth towards the hour's own value.
+"""
 
 import pytest
 
@@ -8,93 +15,60 @@ from hopdelta.params import DetectionParams
 from hopdelta.plans.pipeline import link_delay_states
 from tests.builders import frame, path, record
 
-A, B, C = "89.105.200.57", "185.147.12.31", "185.147.12.19"
-P = DetectionParams(start=1514764800, end=1514851200, window=3600)
-B_MEDIANS = [
-    (1514769809, [4.172, 5.172, 4.7, 6.34]),
-    (1514773409, [4.42, 5.16, 4.4, 6.111]),
-    (1514777009, [4.103, 5.11, 4.13, 6.344]),
-    (1514780609, [683.172, 848.172, 1001.172, 803.172]),
-    (1514784209, [1063.172, 1048.172, 1101.172, 1083.172]),
-    (1514787809, [4.41, 5.55, 4.633, 6.172]),
-]
-
-# k, n, median, ci_low, ci_high, ref_median, ref_low, ref_high, alarm
-EXPECTED_BA = [
-    (1, 5, 2.991, -7.75, 3.463, 2.991, 2.394, 4.402, False),
-    (2, 4, 3.081, 2.691, 4.402, 2.991, 2.394, 4.402, False),
-    (3, 4, 2.911, 2.394, 4.635, 2.991, 2.394, 4.402, False),
-    (4, 4, 823.963, 681.463, 999.463, 2.991, 2.394, 4.402, False),
-    (5, 4, 1071.463, 1046.463, 1099.463, 13.67572, 12.83469, 15.35261, True),
-    (6, 4, 3.3825, 2.701, 4.463, 13.5727878, 12.7333531, 15.2437139, True),
-]
-EXPECTED_CB = [
-    (1, 4, -1.793, -3.197, -1.029, -1.647, -3.197, -1.029, False),
-    (2, 4, -1.647, -2.968, -1.257, -1.647, -3.197, -1.029, False),
-    (3, 4, -1.477, -3.201, -0.96, -1.647, -3.197, -1.029, False),
-    (4, 4, -822.529, -998.029, -680.029, -1.647, -3.197, -1.029, False),
-    (5, 4, -1070.029, -1098.029, -1045.029, -12.33082, -14.14532, -11.469, True),
-    (6, 4, -1.9485, -3.029, -1.267, -12.2269968, -14.0341568, -11.36698, True),
+FAR, NEAR, OTHER = "192.0.2.10", "198.51.100.7", "203.0.113.5"
+DAY = 1_790_035_200
+P = DetectionParams(start=DAY, end=DAY + 86400, window=3600)
+BASES = [10, 12, 11, 50, 50, 11]
+
+# k, median, ci_low, ci_high, ref_median, ref_low, ref_high
+EXPECTED = [
+    (1, 11.5, 10, 13, 12.5, 11, 14),
+    (2, 13.5, 12, 15, 12.5, 11, 14),
+    (3, 12.5, 11, 14, 12.5, 11, 14),
+    (4, 51.5, 50, 53, 12.5, 11, 14),
+    (5, 51.5, 50, 53, 12.89, 11.39, 14.39),
+    (6, 12.5, 11, 14, 12.8861, 11.3861, 14.3861),
 ]
 
 
 @pytest.fixture(scope="module")
 def traces(spark):
-    recs = []
-    for ts, medians in B_MEDIANS:
-        for m in medians:
-            recs.append(record(ts, path((A, 1.709), (B, m), (C, 3.143))))
-    recs.append(record(1514769809, path((B, 17.09), (A, 9.34), (C, 13.143))))
+    recs = [
+        record(DAY + 3600 * hour + 60 * probe, path((NEAR, 5.0), (FAR, 5.0 + base + probe)), prb_id=probe)
+        for hour, base in enumerate(BASES, start=2)
+        for probe in range(4)
+    ]
+    # One more probe goes a way of its own, once.
+    recs.append(record(DAY + 7300, path((NEAR, 4.0), (OTHER, 9.5)), prb_id=9))
     # Arrival order is not time order.
-    recs.reverse()
-    return frame(spark, recs)
+    return frame(spark, recs[::-1])
 
 
 def test_samples(traces):
     s = link_samples(traces, P).collect()
-    assert len(s) == 50
-    ca = [r for r in s if (r.ip1, r.ip2) == (C, A)]
-    assert [r.rtt_diff for r in ca] == [3.803]
-
-
-def check(rows, expected):
-    assert len(rows) == len(expected)
-    for r, e in zip(rows, expected):
-        k, n, med, lo, hi, rm, rl, rh, alarm = e
-        assert r.k == k
-        assert r.median == pytest.approx(med, abs=1e-9)
-        assert r.ci_low == pytest.approx(lo, abs=1e-9)
-        assert r.ci_high == pytest.approx(hi, abs=1e-9)
-        assert r.ref_median == pytest.approx(rm, abs=1e-6)
-        assert r.ref_low == pytest.approx(rl, abs=1e-6)
-        assert r.ref_high == pytest.approx(rh, abs=1e-6)
+    assert len(s) == 25
+    assert [r.rtt_diff for r in s if r.ip2 == OTHER] == [5.5]
 
 
 def test_baseline(traces):
-    base = link_baseline(link_delay_states(traces, P))
-    rows = {(r.ip1, r.ip2): [] for r in base.collect()}
-    for r in base.orderBy("bin").collect():
-        rows[(r.ip1, r.ip2)].append(r)
-    check(rows[(B, A)], EXPECTED_BA)
-    check(rows[(C, B)], EXPECTED_CB)
-    assert (C, A) not in rows
+    rows = link_baseline(link_delay_states(traces, P)).orderBy("bin").collect()
+    assert {(r.ip1, r.ip2) for r in rows} == {(FAR, NEAR)}
+    got = [(r.k, r.median, r.ci_low, r.ci_high, r.ref_median, r.ref_low, r.ref_high) for r in rows]
+    assert len(got) == len(EXPECTED)
+    for row, want in zip(got, EXPECTED):
+        assert row == pytest.approx(want, abs=1e-9)
 
 
 def test_alarms(traces):
-    alarms = delay_alarms(link_delay_states(traces, P)).orderBy("ip1", "ip2", "bin").collect()
-    got = [(r.ip1, r.ip2, r.k, r.direction) for r in alarms]
-    assert got == [(C, B, 5, "down"), (C, B, 6, "up"), (B, A, 5, "up"), (B, A, 6, "down")]
+    alarms = delay_alarms(link_delay_states(traces, P)).collect()
+    assert [(r.ip1, r.ip2, r.bin, r.k, r.direction) for r in alarms] == [(FAR, NEAR, DAY + 6 * 3600, 5, "up")]
 
 
 def test_report(traces):
     rep = {tuple(r.link): r for r in link_evolution(link_delay_states(traces, P)).collect()}
-    assert set(rep) == {(B, A), (C, B), (C, A)}
-    empty = rep[(C, A)]
-    assert empty.dates == [] and empty.alarmsDates == [] and empty.current.valueMedian == []
-    assert empty.reference.valueMean == []
-    ba = rep[(B, A)]
-    assert ba.dates == [ts - ts % 3600 for ts, _ in B_MEDIANS]
-    assert ba.current.valueLow[0] == pytest.approx(2.991 + 7.75, abs=1e-9)
-    assert ba.current.valueHi[0] == pytest.approx(3.463 - 2.991, abs=1e-9)
-    assert ba.alarmsValues == pytest.approx([1071.463, 3.3825])
-    assert ba.current.valueMean == []
+    assert set(rep) == {(FAR, NEAR), (NEAR, OTHER)}
+    thin, full = rep[(NEAR, OTHER)], rep[(FAR, NEAR)]
+    assert thin.dates == [] and thin.alarmsDates == [] and thin.current.valueMedian == []
+    assert full.dates == [DAY + 3600 * hour for hour in range(2, 8)]
+    assert full.current.valueLow == pytest.approx([1.5] * 6) and full.current.valueHi == pytest.approx([1.5] * 6)
+    assert (full.alarmsDates, full.alarmsValues) == ([DAY + 6 * 3600], [51.5])

@@ -5,7 +5,11 @@ import json
 import pytest
 
 from hopdelta.plans import jobs
-from hopdelta.sources.landed import classify_lines, parsed_records
+from hopdelta.sources.landed import classify_lines, ingest_lines, parsed_records
+
+
+def no_number(name):
+    raise ValueError(f"{name} is not JSON")
 
 
 def reason_of(line):
@@ -13,7 +17,7 @@ def reason_of(line):
     if not text:
         return "blank"
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=no_number)
     except ValueError:
         return "not_object"
     if not isinstance(obj, dict):
@@ -76,3 +80,26 @@ def test_mistyped_text_fields_become_null(spark):
     assert a.result[1] is None and a.result[2].result is None and a.result[2].hop == 3
     assert (b["from"], b.dst_name) == ("198.51.100.9", None)
     assert [(x.rtt, x["from"]) for x in b.result[0].result] == [(2.5, None)]
+
+
+def test_only_one_complete_object_is_accepted(spark):
+    # Made-up lines around one good record.
+    good = '{"msm_id": 1, "prb_id": 2, "timestamp": 3, "result": [{"hop": 1, "result": [{"rtt": %s}]}]}'
+    lines = [good % 1.5, good % '"NaN"', good % "NaN", good % "Infinity", good % 1 + "] trailing text", good % 1 + "],[1"]
+    lines += [good % 1 + " {}", good % 1 + ', {"end": 7}]', "[" + good % 1 + "]", good % 1 + ","]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    classified = classify_lines(df)
+    got = [r.reason for r in classified.orderBy("line_id").collect()]
+    assert got == [reason_of(line) for line in lines] == [None, None] + ["not_object"] * 8
+    rtts = {r.line_id: r.result[0].result[0].rtt for r in parsed_records(classified).collect()}
+    assert rtts == {0: 1.5, 1: None}
+
+
+def test_ingesting_twice_adds_nothing(spark, tmp_path):
+    # Made-up lines: a record, a blank one and foreign text.
+    lines = ['{"msm_id": 1, "prb_id": 2, "timestamp": 3}', " ", "502 Bad Gateway"]
+    df = spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines)], "line_id long, file_name string, line_no long, line string")
+    for _ in range(2):
+        records, quarantine = ingest_lines(df, str(tmp_path / "records"), str(tmp_path / "quarantine"))
+        assert [r.line_id for r in records.collect()] == [0]
+        assert sorted((r.line_id, r.reason) for r in quarantine.collect()) == [(1, "blank"), (2, "not_object")]

@@ -41,3 +41,12 @@ def test_two_shapes_separate(spark):
         by_shape.setdefault(r.ip1, set()).add(r.cluster)
     assert all(len(c) == 1 for c in by_shape.values())
     assert len(set.union(*by_shape.values())) == 2
+
+
+def test_links_seen_in_few_hours_stay_without_a_cluster(spark):
+    rows = shaped_samples(spark, 3, 3, 1.0)
+    thin = [("192.0.2.1", "192.0.2.2", 1788220800, 4.0)]
+    got = {r.ip1: r for r in link_profile_clusters(frame(spark, rows + thin), k=2).collect()}
+    assert got["192.0.2.1"].cluster is None and got["192.0.2.1"].hours_observed == 1
+    assert got["198.51.100.3"].cluster is not None
+    assert link_profile_clusters(frame(spark, thin)).first().cluster is None
