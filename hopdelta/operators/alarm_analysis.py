@@ -45,10 +45,13 @@ def alarm_episodes(alarms: DataFrame) -> DataFrame:
     return _episodes(alarm_runs(alarms)).drop("run")
 
 
-def link_alarm_timeline(samples: DataFrame, alarms: DataFrame, probes: DataFrame) -> DataFrame:
+def link_alarm_timeline(
+    samples: DataFrame, alarms: DataFrame, probes: DataFrame, weight: str | None = None
+) -> DataFrame:
     """Each link's alarm episodes with whom they affected.
 
-    ``samples`` carries ``dst_name``.  Per episode: its bins and largest
+    ``samples`` carries ``dst_name``; with ``weight``, a row stands for that many
+    samples.  Per episode: its bins and largest
     shift, then the samples on its alarmed bins, their distinct probes,
     measurement targets and known probe networks (``asn_v4``; a missing
     probe or ASN counts in none).  Samples are first reduced to one row per
@@ -57,7 +60,7 @@ def link_alarm_timeline(samples: DataFrame, alarms: DataFrame, probes: DataFrame
     sample.
     """
     runs = alarm_runs(alarms)
-    seen = samples.groupBy(*LINK_BIN, "dst_name", "prb_id").agg(F.count(F.lit(1)).alias("cnt"))
+    seen = samples.groupBy(*LINK_BIN, "dst_name", "prb_id").agg(F.sum(weight or F.lit(1)).alias("cnt"))
     hit = seen.join(runs.select(*LINK_BIN, "run"), on=LINK_BIN)
     tagged = hit.join(probes.select("prb_id", "asn_v4"), on="prb_id", how="left")
     reach = tagged.groupBy(*LINK, "run").agg(

@@ -48,7 +48,7 @@ def link_states(stats: DataFrame, p: DetectionParams) -> DataFrame:
     return score_links(staged, p)
 
 
-def _smoothing_batches(warm: int, alpha: float):
+def smoothing_batches(warm: int, alpha: float):
     """Arrow batch function computing the baselines of many links at once.
 
     Each row is one link with ``xm, xl, xh``: the median and bounds of its
@@ -126,7 +126,7 @@ def score_links(staged: DataFrame, p: DetectionParams) -> DataFrame:
         [f for f in staged.schema.fields if f.name not in ("xm", "xl", "xh")]
         + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("rm", "rl", "rh")]
     )
-    folded = staged.mapInArrow(_smoothing_batches(warm, float(p.alpha)), out_schema)
+    folded = staged.mapInArrow(smoothing_batches(warm, float(p.alpha)), out_schema)
 
     def scored(r: Column, i: Column) -> Column:
         tested = i >= F.lit(warm + 1)

@@ -210,6 +210,18 @@ def link_samples(traces: DataFrame, p: DetectionParams, extra: list[str] | None
     )
 
 
+def every_reply(traces: DataFrame) -> DataFrame:
+    """All records as read, one row per reply; a record or hop without replies keeps one row."""
+    header = ["msm_id", "prb_id", "timestamp", "stored_timestamp", "from", "dst_name"]
+    hops = traces.select(*header, F.posexplode_outer("result").alias("hop_pos", "h"))
+    replies = hops.select(
+        *header, "hop_pos", F.col("h.hop").alias("hop"), F.posexplode_outer("h.result").alias("reply_pos", "r")
+    )
+    return replies.select(
+        *header, "hop_pos", "hop", "reply_pos", F.col("r.from").alias("ip"), F.col("r.rtt").alias("rtt"), F.col("r.x").alias("x")
+    )
+
+
 def all_replies(traces: DataFrame, p: DetectionParams) -> DataFrame:
     """Every reply of in-period, non-failed records with its positions, before any reply filter."""
     binned = drop_failed_traceroutes(assign_bins(filter_period(traces, p), p))

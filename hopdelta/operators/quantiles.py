@@ -10,7 +10,7 @@ group's values in one task.  Ranks are found in two levels:
    each bucket the rank of its first value.
 3. Values are ranked inside their own ``(group, bucket)`` only.  Order
    statistics first join the counts to the few buckets that hold a wanted rank,
-   so all other values stay where they are.
+   and rank no other values.
 
 A hot group is thus spread over as many tasks as it has buckets, and the
 largest sort is one bucket's distinct values.
@@ -92,7 +92,8 @@ def _ranked_in_buckets(counted: DataFrame, buckets: DataFrame, keys: list[str],
     """Rows of ``counted`` in the buckets listed by ``buckets``, with their rank range.
 
     ``buckets`` holds ``keys, _bucket, before, n``.  The join keeps the values of
-    these buckets only, so no others are moved on or sorted; groups with null
+    these buckets only, so no others are ranked; while the list of buckets is small
+    Spark sends it to the values, which then stay where they are.  Groups with null
     keys are kept.  Output columns: ``keys, value, cnt, first_rank, last_rank, n``.
     """
     place = [*keys, BUCKET]

@@ -25,6 +25,7 @@ from hopdelta.operators.binning import (
     time_bins,
 )
 from hopdelta.operators.cleaning import drop_failed_traceroutes
+from hopdelta.operators.comparison import compare_periods
 from hopdelta.operators.detection import (
     delay_alarms,
     link_baseline,
@@ -32,7 +33,9 @@ from hopdelta.operators.detection import (
     link_states,
     scored_rows,
 )
+from hopdelta.operators.forwarding import forwarding_anomalies
 from hopdelta.operators.graph import connected_components
+from hopdelta.operators.last_mile import last_mile_delay
 from hopdelta.operators.links import (
     adjacent_hops,
     canonical_links,
@@ -43,6 +46,7 @@ from hopdelta.operators.links import (
 )
 from hopdelta.operators.paths import probe_path_changes
 from hopdelta.operators.quantiles import exact_order_stats
+from hopdelta.operators.reroutes import alarm_reroutes, rerouted_probes
 from hopdelta.operators.stats import (
     link_bin_samples,
     link_bin_stats,
@@ -52,7 +56,7 @@ from hopdelta.operators.stats import (
     sorted_distribution,
 )
 from hopdelta.params import DetectionParams
-from hopdelta.plans.pipeline import analyze_link_delays, link_delay_states
+from hopdelta.plans.pipeline import analyze_and_count, analyze_link_delays, link_delay_states
 from hopdelta.session import checkpoint_root, scratch_path
 from hopdelta.sources.landed import ingest_lines
 from hopdelta.sources.traceroutes import read_link_reports, read_traceroutes, write_link_reports
@@ -98,6 +102,22 @@ def states(spark: SparkSession, data_dir: str, p: DetectionParams = STUDY) -> Da
     return link_delay_states(traces(spark, data_dir), p)
 
 
+def counted_samples_and_alarms(spark, data_dir, p: DetectionParams, columns: list[str]):
+    """Samples counted by value and the given columns, and the alarms found from them.
+
+    Both are checkpointed, so records are read and cleaned once for all that follows.
+    """
+    checkpoint_root(spark)
+    extra = [c for c in columns if c not in ("prb_id", "msm_id")]
+    counted = (
+        samples(spark, data_dir, p, extra)
+        .groupBy("ip1", "ip2", "bin", "rtt_diff", *columns)
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .checkpoint()
+    )
+    return counted, delay_alarms(link_states(link_bin_stats(counted, p, weight="cnt"), p)).checkpoint()
+
+
 # Records, bins and cleaning
 
 
@@ -303,9 +323,35 @@ def alarm_impacted_targets_job(spark, data_dir, p: DetectionParams = STUDY):
 
 def link_alarm_timeline_job(spark, data_dir, p: DetectionParams = STUDY):
     """Each link's alarm episodes with the probes, targets and networks they affected."""
-    s = samples(spark, data_dir, p, ["dst_name"])
-    alarms = delay_alarms(link_states(link_bin_stats(s, p), p))
-    return AA.link_alarm_timeline(s, alarms, table(spark, data_dir, "probes"))
+    counted, alarms = counted_samples_and_alarms(spark, data_dir, p, ["dst_name", "prb_id"])
+    return AA.link_alarm_timeline(counted, alarms, table(spark, data_dir, "probes"), weight="cnt")
+
+
+def alarm_reroutes_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Each alarm with its probes and those whose route changed, to tell reroutes from congestion."""
+    counted, alarms = counted_samples_and_alarms(spark, data_dir, p, ["prb_id", "msm_id"])
+    return alarm_reroutes(alarms, counted, rerouted_probes(traces(spark, data_dir), p))
+
+
+def forwarding_anomalies_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Routers that suddenly send a target's packets to other next hops, or lose them."""
+    return forwarding_anomalies(traces(spark, data_dir), p)
+
+
+def last_mile_delay_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Queueing delay between homes and their access networks, per network and bin."""
+    return last_mile_delay(traces(spark, data_dir), table(spark, data_dir, "probes"), p)
+
+
+def link_week_comparison_job(spark, data_dir, p: DetectionParams = STUDY, split: int = STUDY.start + 7 * 86400):
+    """Links that became lastingly slower or faster from the first week to the second."""
+    return compare_periods(samples(spark, data_dir, p), split, p)
+
+
+def link_delay_run_counts_job(spark, data_dir, p: DetectionParams = STUDY):
+    """The whole job with its own accounts: records read, used and dropped, and what was found."""
+    _, counts = analyze_and_count(traces(spark, data_dir), scratch_path(spark, "link-reports-counted"), p)
+    return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts))
 
 
 def alarm_probe_asns_job(spark, data_dir, p: DetectionParams = STUDY):
@@ -327,21 +373,24 @@ def alarm_sensitivity_sweep_job(
     stats = link_bin_stats(samples(spark, data_dir, p), p).checkpoint()
     parts = []
     for alpha in alphas:
-        rows = scored_rows(link_states(stats, p.with_(alpha=alpha, min_shift_ms=0.0)))
-        tested = rows.where(
-            F.col("is_tested")
-            & ((F.col("ci_low") > F.col("ref_high")) | (F.col("ci_high") < F.col("ref_low")))
-        ).select("ip1", "ip2", F.abs(F.col("median") - F.col("ref_median")).alias("shift"))
-        for shift in shifts:
-            hit = tested.where(F.col("shift") > F.lit(float(shift)))
-            parts.append(
-                hit.agg(
-                    F.count(F.lit(1)).alias("n_alarms"),
-                    F.countDistinct("ip1", "ip2").alias("n_links"),
-                ).select(
-                    F.lit(float(alpha)).alias("alpha"), F.lit(float(shift)).alias("min_shift"), "n_alarms", "n_links"
-                )
+        apart = (F.col("ci_low") > F.col("ref_high")) | (F.col("ci_high") < F.col("ref_low"))
+        tested = scored_rows(link_states(stats, p.with_(alpha=alpha))).where(F.col("is_tested") & apart)
+        moved = F.abs(F.col("median") - F.col("ref_median"))
+        per_link = tested.groupBy("ip1", "ip2").agg(*[F.count_if(moved > float(x)).alias(f"over {x}") for x in shifts])
+        total = per_link.agg(
+            *[F.coalesce(F.sum(f"`over {x}`"), F.lit(0)).alias(f"alarms over {x}") for x in shifts],
+            *[F.count_if(F.col(f"`over {x}`") > 0).alias(f"links over {x}") for x in shifts],
+        )
+        found = [
+            F.struct(
+                F.lit(float(alpha)).alias("alpha"),
+                F.lit(float(x)).alias("min_shift"),
+                F.col(f"`alarms over {x}`").alias("n_alarms"),
+                F.col(f"`links over {x}`").alias("n_links"),
             )
+            for x in shifts
+        ]
+        parts.append(total.select(F.inline(F.array(*found))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -2,6 +2,10 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from hopdelta.operators.quantiles import _ranked_in_buckets, bucket_offsets, bucketed_counts
 from hopdelta.plans import jobs
 from hopdelta.plans.pipeline import analyze_link_delays
 
@@ -13,8 +17,6 @@ def plan_text(df):
 
 def shuffle_key(arguments: str) -> str:
     """An exchange's partitioning without expression ids or partition counts."""
-    if arguments.startswith("RoundRobinPartitioning"):
-        return "RoundRobinPartitioning"
     return re.sub(r"#\d+L?", "", arguments.split("), ")[0].rsplit(", ", 1)[0]) + ")"
 
 
@@ -26,18 +28,29 @@ def test_whole_job_plan(spark, data_root):
     assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) == 1
     assert "GreaterThanOrEqual(timestamp,1788220800)" in plan
     assert "LessThan(timestamp,1789430400)" in plan
-    # Shuffle keys: a round-robin spread of a small scan; value counts on
-    # (link, bin, bucket, value); bucket totals and in-bucket ranks on
-    # (link, bin, bucket); bucket offsets and picked ranks on (link, bin);
-    # the baseline on the link.  Repeated subtrees share their exchanges.
+    # Shuffle keys: value counts on (link, bin, bucket, value); bucket totals and
+    # in-bucket ranks on (link, bin, bucket), where the join's null-safe keys count
+    # as such; bucket offsets and picked ranks on (link, bin); the baseline on the
+    # link.  Repeated subtrees share their exchanges.
     args = re.findall(r"^\(\d+\) Exchange\n.*?^Arguments: (.*?), \[plan_id", plan, re.M | re.S)
-    assert {shuffle_key(a) for a in args} == {
-        "RoundRobinPartitioning",
+    keys = {shuffle_key(a) for a in args}
+    assert {k for k in keys if "coalesce" not in k} == {
         "hashpartitioning(ip1, ip2, bin, _groupingexpression, rtt_diff)",
         "hashpartitioning(ip1, ip2, bin, _bucket)",
         "hashpartitioning(ip1, ip2, bin)",
         "hashpartitioning(ip1, ip2)",
     }
+    assert all("_bucket" in k for k in keys if "coalesce" in k)
+
+
+def test_only_wanted_buckets_are_ranked(spark):
+    # Made-up values: 4,000 in one group, of which the median needs one or two buckets.
+    values = spark.range(4000).select(F.lit("a").alias("g"), (F.col("id") / 7 + 1).alias("v")).repartition(4)
+    counted = bucketed_counts(values, ["g"], "v")
+    middle = bucket_offsets(counted, ["g"], "v").where("before <= 2000 AND before + bcnt > 2000")
+    ranked = _ranked_in_buckets(counted, middle.select("g", "_bucket", "before", "n"), ["g"], "v")
+    assert ranked.count() == middle.first().bcnt < 100
+    assert ranked.where("first_rank = 2000").first().v == pytest.approx(2000 / 7 + 1)
 
 
 def test_scan_reads_only_needed_fields(spark, data_root):
