@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
 
-from hopdelta.llm.columns import batch_column, in_parts, value_column
+from hopdelta.llm.columns import batch_column, in_parts
 from hopdelta.llm.personal_data_examples import EXAMPLES
 from hopdelta.llm.sequence_model import SequenceModel, fit_sequences
 from hopdelta.llm.spans import SpanSet
@@ -147,23 +147,15 @@ def model_spans(texts: list[str], model: SequenceModel) -> list[list[tuple[str,
     return out
 
 
-def spans_column(model: SequenceModel):
-    """Column function from a text to its ``SPANS``, by start and kind."""
-    arrow = to_arrow_type(_parse_datatype_string(SPANS))
-
-    def start():
-        def find(batch: pa.Array) -> pa.Array:
-            texts, out = [t or "" for t in batch.to_pylist()], []
-            for text, added in zip(texts, model_spans(texts, model), strict=True):
-                exact = pattern_spans(text)
-                taken = SpanSet([(a, b) for _, a, b in exact])
-                spans = [(*s, True) for s in exact] + [(*s, False) for s in added if not taken.touches(*s[1:])]
-                out.append(sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
-            return pa.array(out, type=arrow)
-
-        return in_parts(find, arrow)
-
-    return batch_column(SPANS, start)
+def all_spans(texts: list[str], model: SequenceModel) -> list[list[tuple[str, int, int, bool]]]:
+    """(kind, start, end, by pattern) of each text's spans, by start and kind."""
+    out = []
+    for text, added in zip(texts, model_spans(texts, model), strict=True):
+        exact = pattern_spans(text)
+        taken = SpanSet([(a, b) for _, a, b in exact])
+        spans = [(*s, True) for s in exact] + [(*s, False) for s in added if not taken.touches(*s[1:])]
+        out.append(sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
+    return out
 
 
 def find_personal_data(
@@ -174,25 +166,35 @@ def find_personal_data(
     ``by_pattern`` tells the patterns' spans from the model's.  Null and empty
     texts have none.  Other columns stay; an existing one of this name is replaced.
     """
-    return documents.withColumn(column, spans_column(model or fit_examples())(F.col(text)))
+    fitted = model or fit_examples()
+    arrow = to_arrow_type(_parse_datatype_string(SPANS))
+
+    def find(batch: pa.Array) -> pa.Array:
+        return pa.array(all_spans([t or "" for t in batch.to_pylist()], fitted), type=arrow)
+
+    return documents.withColumn(column, batch_column(SPANS, lambda: in_parts(find, arrow))(F.col(text)))
 
 
-def mask(text: str, spans: list) -> str:
+def mask(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
     """The text with each span, or run of overlapping spans, replaced by its first kind."""
     out, at = [], 0
-    for span in spans:
-        if span["start"] >= at:
-            out += [text[at : span["start"]], f"<{span['kind'].upper()}>"]
-        at = max(at, span["end"])
+    for kind, start, end, _ in spans:
+        if start >= at:
+            out += [text[at:start], f"<{kind.upper()}>"]
+        at = max(at, end)
     return "".join([*out, text[at:]])
 
 
 def mask_personal_data(documents: DataFrame, text: str = "text", model: SequenceModel | None = None) -> DataFrame:
     """The documents with personal data in ``text`` replaced by ``<KIND>``.
 
-    All rows stay, and null texts stay null.
+    All rows and columns stay, and null texts stay null.
     """
-    found = find_personal_data(documents, text, model, "spans to mask")
-    masked = value_column("string", lambda: lambda row: row["text"] and mask(row["text"], row["spans"]))
-    pair = F.struct(F.col(text).alias("text"), F.col("spans to mask").alias("spans"))
-    return found.withColumn(text, masked(pair)).select(documents.columns)
+    fitted = model or fit_examples()
+
+    def masked(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        found = all_spans([t or "" for t in texts], fitted)
+        return pa.array([t and mask(t, spans) for t, spans in zip(texts, found, strict=True)], pa.string())
+
+    return documents.withColumn(text, batch_column("string", lambda: in_parts(masked, pa.string()))(F.col(text)))

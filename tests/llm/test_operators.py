@@ -73,6 +73,13 @@ def test_only_benchmark_spans_are_cut(spark):
     assert [row.text for row in cut] == ["Keep this, ! And this.", None]
 
 
+def test_personal_data_is_masked_in_place(spark):
+    texts = ["write a.b@mail.example or +1 (555) 010-9999!", "nothing here", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    masked = [row.text for row in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked == ["write <EMAIL> or <PHONE>!", "nothing here", None]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     r = random.Random(2)
     base = [f"w{r.randint(0, 400)}" for _ in range(120)]
