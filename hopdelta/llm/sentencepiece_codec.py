@@ -53,9 +53,11 @@ class Codec:
         self.tokenizer = build_tokenizer(proto)
         rules = proto.normalizer_spec
         plain = not rules.precompiled_charsmap and not rules.remove_extra_whitespaces and rules.escape_whitespaces
-        #: Words are independent if the marker stands only at the start of pieces.
+        #: Words are independent if the marker stands only at the start of pieces and
+        #: pieces are merged; sums of unigram scores round differently in other surroundings.
         self.by_word = (
             plain
+            and proto.trainer_spec.model_type == BPE
             and rules.add_dummy_prefix
             and not proto.trainer_spec.treat_whitespace_as_suffix
             and all(MARK not in p.piece.lstrip(MARK) for p in proto.pieces)
@@ -81,10 +83,12 @@ class Codec:
     def learn(self, units: set[str]) -> None:
         """Encode, verify and decode units that aren't in the cache.
 
-        Words without spaces go in lines of many words, which costs less than
+        Whole texts are kept for one call only.  Words without spaces go in lines of many words, which costs less than
         one by one, and are cut apart again where a token starts a word.
         """
-        if len(self.cache) > self.cached_words:
+        if not self.by_word:
+            self.cache, self.different, self.changed = {}, set(), set()
+        elif len(self.cache) > self.cached_words:
             self.cache, self.older = {}, self.cache
         missing = units - self.cache.keys()
         known = missing & self.older.keys()
@@ -148,13 +152,16 @@ def build_tokenizer(proto) -> Tokenizer:
         raise ValueError(f"model type {trainer.model_type} is neither unigram nor BPE")
     steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
     if rules.remove_extra_whitespaces:
-        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+        steps += [normalizers.Replace(Regex(r"\A +"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if rules.add_dummy_prefix:
         steps.append(normalizers.Prepend(MARK))
-    tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
+    steps.append(normalizers.Replace(" ", MARK))
+    if rules.remove_extra_whitespaces:
+        steps.append(normalizers.Replace(Regex(MARK + r"+\z"), ""))
+    tokenizer.normalizer = normalizers.Sequence(steps)
+    first_spaces = 1_000_000 if rules.remove_extra_whitespaces else int(rules.add_dummy_prefix)
     tokenizer.decoder = decoders.Sequence(
-        [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
-        + ([decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else [])
+        [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), decoders.Strip(" ", first_spaces, 0)]
     )
     return tokenizer
 

@@ -178,6 +178,41 @@ def test_odd_pages_give_what_text_they_hold(page):
     assert page_text.extract_text({"html": page, "path": None}).split() in ([], ["<"], ["<p"], ["plain", "words"], ["deep"]) or "a=" in page
 
 
+def unigram_model(strip_spaces):
+    """A small unigram model with byte fallback; its pieces and scores are made up."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    from hopdelta.llm import sentencepiece_codec as codec
+
+    r, proto = random.Random(8), sentencepiece_model_pb2.ModelProto()
+    words = {"a", "b", "é", "."} | {"".join(r.choice("abé.") for _ in range(r.randint(2, 5))) for _ in range(60)}
+    pieces = [("<unk>", 0, codec.UNKNOWN), ("<s>", 0, codec.CONTROL), ("</s>", 0, codec.CONTROL)]
+    pieces += [(f"<0x{b:02X}>", 0, codec.BYTE) for b in range(256)]
+    pieces += [(w, -r.uniform(1, 12), codec.NORMAL) for w in sorted(words | {codec.MARK + w for w in words | {""}})]
+    for piece, score, kind in pieces:
+        proto.pieces.add(piece=piece, score=score, type=kind)
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = codec.UNIGRAM, True
+    rules = proto.normalizer_spec
+    rules.name, rules.add_dummy_prefix, rules.escape_whitespaces = "identity", True, True
+    rules.remove_extra_whitespaces = strip_spaces
+    return proto.SerializeToString()
+
+
+@pytest.mark.parametrize("strip_spaces", [False, True])
+def test_unigram_token_ids_equal_the_library(strip_spaces):
+    from hopdelta.llm.sentencepiece_codec import Codec
+
+    codec = Codec(unigram_model(strip_spaces))
+    texts = random_texts(" ab.é梦\n▁", 3000, 16)
+    theirs = codec.library.encode(texts)
+    back = codec.library.decode(theirs)
+    coded = codec.encode(texts)
+    same = [np.frombuffer(ids, np.int32).tolist() == other for (ids, _, _), other in zip(coded, theirs, strict=True)]
+    # Cuts of equal score, such as ". .." and ".. .", may be chosen differently; they are reported.
+    assert [x[1] for x in coded] == same and sum(same) > 0.995 * len(texts)
+    assert [codec.decode(ids) for ids in theirs] == back
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a model file")
 def test_token_ids_equal_the_library():
     from hopdelta.llm.sentencepiece_codec import Codec
