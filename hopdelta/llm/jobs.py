@@ -144,7 +144,8 @@ def quality_rules(spark: SparkSession, data_dir: str, min_words: int = 50) -> Da
     counted = documents.select("doc_id", statistics_column()("text").alias("s")).select("doc_id", "s.*").checkpoint()
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
-    labelled = counted.where(~F.col("base_failed")).join(table(spark, data_dir, "labels"), "doc_id")
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
+    labelled = counted.where(~F.col("base_failed")).join(labels, "doc_id")
     rule = decision_list.learn_decision_list(labelled).rule()
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return counted.withColumn("rule", rule).select(

@@ -210,6 +210,5 @@ def keep_first_of_each(
     firsts = groups.select("first.key", "first.hash").distinct()
     named = documents.withColumn("text hash", F.xxhash64(text))
     same = named[key].eqNullSafe(firsts["key"]) & (named["text hash"] == firsts["hash"])
-    repeat = F.row_number().over(Window.partitionBy(key, "text hash").orderBy("text hash"))
-    kept = named.join(firsts, same, "left_semi").withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    kept = named.join(firsts, same, "left_semi").dropDuplicates([key, "text hash"])
     return kept.select(documents.columns)
