@@ -35,6 +35,7 @@ from hopdelta.operators.detection import (
 )
 from hopdelta.operators.forwarding import forwarding_anomalies
 from hopdelta.operators.graph import connected_components
+from hopdelta.operators.incidents import network_incidents
 from hopdelta.operators.last_mile import last_mile_delay
 from hopdelta.operators.links import (
     adjacent_hops,
@@ -47,6 +48,7 @@ from hopdelta.operators.links import (
 from hopdelta.operators.paths import probe_path_changes
 from hopdelta.operators.quantiles import exact_order_stats
 from hopdelta.operators.reroutes import alarm_reroutes, rerouted_probes
+from hopdelta.operators.service_levels import target_service_levels
 from hopdelta.operators.stats import (
     link_bin_samples,
     link_bin_stats,
@@ -338,6 +340,18 @@ def forwarding_anomalies_job(spark, data_dir, p: DetectionParams = STUDY):
     return forwarding_anomalies(traces(spark, data_dir), p)
 
 
+def network_incidents_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Incidents that spread over neighbouring links and time, with extent and most involved router."""
+    counted, alarms = counted_samples_and_alarms(spark, data_dir, p, ["prb_id"])
+    return network_incidents(alarms, counted, p.window)
+
+
+def target_service_levels_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Daily reachability and round-trip time of every target, by country of the probes."""
+    records = table(spark, data_dir, "traceroutes")
+    return target_service_levels(records, table(spark, data_dir, "probes"), p)
+
+
 def last_mile_delay_job(spark, data_dir, p: DetectionParams = STUDY):
     """Queueing delay between homes and their access networks, per network and bin."""
     return last_mile_delay(traces(spark, data_dir), table(spark, data_dir, "probes"), p)

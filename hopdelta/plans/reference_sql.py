@@ -22,7 +22,7 @@ def _exact(a: str, b: str) -> str:
 
 def _median(col: str) -> str:
     """Middle value, or the mean of the two middle values, as an aggregate."""
-    v = f"list_sort(list({col}))"
+    v = f"list_sort(list({col}) FILTER (WHERE {col} IS NOT NULL))"
     return (
         f"CASE WHEN count({col}) % 2 = 1 THEN {v}[count({col}) // 2 + 1] "
         f"ELSE ({v}[count({col}) // 2] + {v}[count({col}) // 2 + 1]) / 2.0 END"
@@ -418,3 +418,48 @@ PROBE_PATH_CHANGES = f"""WITH {ROWS},
     FROM ordered GROUP BY ALL HAVING sum(CASE WHEN prev IS NOT NULL AND prev <> path THEN 1 ELSE 0 END) > 0"""
 
 QUERIES["probe_path_changes"] = PROBE_PATH_CHANGES
+
+#: Sets of alarms connected by shared addresses in equal or consecutive bins,
+#: found by walking from alarm to alarm.
+NETWORK_INCIDENTS = f"""WITH RECURSIVE {STATS},
+    a AS MATERIALIZED (SELECT row_number() OVER (ORDER BY bin, ip1, ip2) AS id, * FROM alarms),
+    touch AS (
+      SELECT x.id AS src, y.id AS dst FROM a x JOIN a y
+      ON (x.ip1 IN (y.ip1, y.ip2) OR x.ip2 IN (y.ip1, y.ip2)) AND abs(x.bin - y.bin) IN (0, {W})
+    ),
+    reach AS (SELECT id, id AS label FROM a UNION SELECT t.dst, r.label FROM reach r JOIN touch t ON t.src = r.id),
+    parts AS (SELECT id, min(label) AS incident FROM reach GROUP BY id),
+    members AS (SELECT * FROM a JOIN parts USING (id)),
+    ends AS (
+      SELECT incident, ip, count(*) AS n
+      FROM (SELECT incident, unnest(list_distinct([ip1, ip2])) AS ip FROM members) GROUP BY ALL
+    ),
+    routers AS (
+      SELECT incident, count(*) AS n_routers, first(ip ORDER BY n DESC, ip) AS top_router FROM ends GROUP BY incident
+    ),
+    seen AS (
+      SELECT incident, count(DISTINCT prb_id) AS n_probes
+      FROM members JOIN samples USING (ip1, ip2, bin) GROUP BY incident
+    )
+    SELECT min(bin) AS first_bin, arg_min(ip1, id) AS ip1, arg_min(ip2, id) AS ip2, max(bin) AS last_bin,
+           count(*) AS n_alarms, count(DISTINCT (ip1, ip2)) AS n_links, any_value(n_routers) AS n_routers,
+           any_value(top_router) AS top_router, any_value(n_probes) AS n_probes, max(abs(median - ref_median)) AS max_shift
+    FROM members JOIN routers USING (incident) JOIN seen USING (incident) GROUP BY incident"""
+
+#: Runs per target, country and day; a run's time is the median of the target's own replies.
+TARGET_SERVICE_LEVELS = f"""WITH {BINNED},
+    runs AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM binned WHERE bin IS NOT NULL),
+    hops AS (SELECT rid, dst_addr, unnest(result).result AS replies FROM runs),
+    replies AS (SELECT rid, dst_addr, unnest(replies) AS reply FROM hops),
+    own AS (
+      SELECT rid, reply.rtt AS rtt FROM replies
+      WHERE reply."from" = dst_addr AND NOT isnan(reply.rtt) AND reply.rtt > 0 AND reply.rtt < 1e10
+    ),
+    reached AS (SELECT rid, {_median("rtt")} AS rtt FROM own GROUP BY rid),
+    homes AS (SELECT prb_id, min(upper(country_code)) AS country FROM probes GROUP BY prb_id)
+    SELECT dst_name, country, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day,
+           count(*) AS n_runs, count(rtt) AS n_reached, {_median("rtt")} AS median_rtt
+    FROM runs LEFT JOIN reached USING (rid) LEFT JOIN homes USING (prb_id) GROUP BY dst_name, country, day"""
+
+QUERIES["network_incidents"] = NETWORK_INCIDENTS
+QUERIES["target_service_levels"] = TARGET_SERVICE_LEVELS
