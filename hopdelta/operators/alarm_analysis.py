@@ -106,40 +106,40 @@ def link_alarm_rate(scored: DataFrame) -> DataFrame:
     return rate.withColumn("alarm_rate", F.col("n_alarms") / F.col("n_tested"))
 
 
-def router_alarm_degree(alarms: DataFrame, current: DataFrame) -> DataFrame:
+def router_alarm_degree(scored: DataFrame) -> DataFrame:
     """Per router and bin: its alarmed links and all its evaluated links.
 
-    Only routers touched by an alarm in that bin are listed.
+    ``scored`` has one row per evaluated link-bin with ``is_alarm``.  Only routers
+    touched by an alarm in that bin are listed.
     """
-
-    def by_router(df: DataFrame) -> DataFrame:
-        ends = F.explode(F.array_distinct(F.array("ip1", "ip2"))).alias("ip")
-        return df.select(*LINK_BIN, ends)
-
-    alarmed = by_router(alarms.select(*LINK_BIN).distinct()).groupBy("ip", "bin").agg(
-        F.count(F.lit(1)).alias("n_links")
-    )
-    seen = by_router(current.select(*LINK_BIN)).join(
-        alarmed.select("ip", "bin"), on=["ip", "bin"], how="left_semi"
-    )
-    seen = seen.groupBy("ip", "bin").agg(F.count(F.lit(1)).alias("n_links_seen"))
-    return alarmed.join(seen, on=["ip", "bin"], how="left").select(
-        "ip", "bin", "n_links", F.coalesce("n_links_seen", F.lit(0)).cast("bigint").alias("n_links_seen")
+    ends = scored.select("bin", "is_alarm", F.explode(F.array_distinct(F.array(*LINK))).alias("ip"))
+    return (
+        ends.groupBy("ip", "bin")
+        .agg(F.count_if("is_alarm").alias("n_links"), F.count(F.lit(1)).alias("n_links_seen"))
+        .where("n_links > 0")
     )
 
 
-def alarm_impacted_targets(samples: DataFrame, alarms: DataFrame) -> DataFrame:
-    """For each alarm, the measurement targets whose paths crossed the link in that bin."""
+def alarm_impacted_targets(samples: DataFrame, alarms: DataFrame, weight: str | None = None) -> DataFrame:
+    """For each alarm, the measurement targets whose paths crossed the link in that bin.
+
+    With ``weight``, a row of ``samples`` stands for that many.
+    """
     hit = samples.join(alarms.select(*LINK_BIN), on=LINK_BIN, how="left_semi")
     return hit.groupBy(*LINK_BIN, "dst_name").agg(
-        F.count(F.lit(1)).alias("n_samples"), F.countDistinct("prb_id").alias("n_probes")
+        F.sum(weight or F.lit(1)).cast("bigint").alias("n_samples"), F.countDistinct("prb_id").alias("n_probes")
     )
 
 
-def alarm_probe_asns(samples: DataFrame, alarms: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each alarm, the networks of the probes whose samples saw it."""
+def alarm_probe_asns(
+    samples: DataFrame, alarms: DataFrame, probes: DataFrame, weight: str | None = None
+) -> DataFrame:
+    """For each alarm, the networks of the probes whose samples saw it.
+
+    With ``weight``, a row of ``samples`` stands for that many.
+    """
     hit = samples.join(alarms.select(*LINK_BIN), on=LINK_BIN, how="left_semi")
-    per_probe = hit.groupBy(*LINK_BIN, "prb_id").agg(F.count(F.lit(1)).alias("cnt"))
+    per_probe = hit.groupBy(*LINK_BIN, "prb_id").agg(F.sum(weight or F.lit(1)).alias("cnt"))
     asn = probes.select("prb_id", "asn_v4")
     tagged = per_probe.join(asn, on="prb_id", how="left")
     return tagged.groupBy(*LINK_BIN, "asn_v4").agg(

@@ -225,11 +225,8 @@ def baseline_warmup(states: DataFrame, p: DetectionParams) -> DataFrame:
 
 def baseline_seed(states: DataFrame, p: DetectionParams) -> DataFrame:
     """Bins ``k <= warmup + 1`` of links with more than ``warmup`` bins, carrying the seed baseline."""
-    rows = scored_rows(states)
-    deep = rows.groupBy("ip1", "ip2").agg(F.max("k").alias("m")).where(F.col("m") > F.lit(p.warmup))
-    return rows.where(F.col("k") <= F.lit(p.warmup + 1)).join(deep.select("ip1", "ip2"), ["ip1", "ip2"], "left_semi").select(
-        *PHASE_COLUMNS
-    )
+    deep = states.where(F.size("scored") > F.lit(p.warmup))
+    return scored_rows(deep).where(F.col("k") <= F.lit(p.warmup + 1)).select(*PHASE_COLUMNS)
 
 
 def baseline_ewma(states: DataFrame, p: DetectionParams) -> DataFrame:

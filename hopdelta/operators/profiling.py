@@ -250,11 +250,14 @@ def router_rtt_per_bin(hop_medians: DataFrame) -> DataFrame:
     return stats.select("ip", "bin", "n", "median_rtt", "min_rtt")
 
 
-def link_bin_probe_diversity(samples: DataFrame, qualifying: DataFrame) -> DataFrame:
-    """Probes and measurements behind each qualifying link-bin, and the top probe's share."""
+def link_bin_probe_diversity(samples: DataFrame, qualifying: DataFrame, weight: str | None = None) -> DataFrame:
+    """Probes and measurements behind each qualifying link-bin, and the top probe's share.
+
+    With ``weight``, a row of ``samples`` stands for that many.
+    """
     link_bin = LINK + ["bin"]
     kept = samples.join(qualifying.select(*link_bin), on=link_bin, how="left_semi")
-    per_probe = kept.groupBy(*link_bin, "prb_id").agg(F.count(F.lit(1)).alias("cnt"))
+    per_probe = kept.groupBy(*link_bin, "prb_id").agg(F.sum(weight or F.lit(1)).alias("cnt"))
     probes = per_probe.groupBy(*link_bin).agg(
         F.sum("cnt").cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("n_probes"),

@@ -90,9 +90,12 @@ def on_calendar(stats: DataFrame, p: DetectionParams) -> DataFrame:
     return stats.withColumn("on_calendar", F.col("bin") + F.lit(p.window) <= horizon)
 
 
-def qualifying_bins(samples: DataFrame, p: DetectionParams) -> DataFrame:
-    """Link-bins with at least ``min_samples`` samples that lie on the link's calendar."""
-    counts = samples.groupBy(*LINK_BIN).agg(F.count(F.lit(1)).alias("n"))
+def qualifying_bins(samples: DataFrame, p: DetectionParams, weight: str | None = None) -> DataFrame:
+    """Link-bins with at least ``min_samples`` samples that lie on the link's calendar.
+
+    With ``weight``, a row of ``samples`` stands for that many.
+    """
+    counts = samples.groupBy(*LINK_BIN).agg(F.sum(weight or F.lit(1)).cast("bigint").alias("n"))
     marked = on_calendar(counts, p)
     return marked.where(F.col("on_calendar") & (F.col("n") >= F.lit(p.min_samples))).select(
         *LINK_BIN, "n"

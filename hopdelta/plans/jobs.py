@@ -239,8 +239,11 @@ def link_current_state_job(spark, data_dir, p: DetectionParams = STUDY):
 
 
 def link_bin_probe_diversity_job(spark, data_dir, p: DetectionParams = STUDY):
-    s = samples(spark, data_dir, p)
-    return PR.link_bin_probe_diversity(s, qualifying_bins(s, p))
+    """Probes and measurements behind each qualifying link-bin; samples are counted once for both steps."""
+    checkpoint_root(spark)
+    count = F.count(F.lit(1)).alias("cnt")
+    counted = samples(spark, data_dir, p).groupBy("ip1", "ip2", "bin", "prb_id", "msm_id").agg(count).checkpoint()
+    return PR.link_bin_probe_diversity(counted, qualifying_bins(counted, p, weight="cnt"), weight="cnt")
 
 
 # Detection
@@ -312,15 +315,12 @@ def top_shifted_links_job(spark, data_dir, p: DetectionParams = STUDY):
 
 
 def router_alarm_degree_job(spark, data_dir, p: DetectionParams = STUDY):
-    st = states(spark, data_dir, p)
-    current = scored_rows(st).select("ip1", "ip2", "bin")
-    return AA.router_alarm_degree(delay_alarms(st), current)
+    return AA.router_alarm_degree(scored_rows(states(spark, data_dir, p)))
 
 
 def alarm_impacted_targets_job(spark, data_dir, p: DetectionParams = STUDY):
-    s = samples(spark, data_dir, p, ["dst_name"])
-    alarms = delay_alarms(link_states(link_bin_stats(s, p), p))
-    return AA.alarm_impacted_targets(s, alarms)
+    counted, alarms = counted_samples_and_alarms(spark, data_dir, p, ["dst_name", "prb_id"])
+    return AA.alarm_impacted_targets(counted, alarms, weight="cnt")
 
 
 def link_alarm_timeline_job(spark, data_dir, p: DetectionParams = STUDY):
@@ -369,9 +369,8 @@ def link_delay_run_counts_job(spark, data_dir, p: DetectionParams = STUDY):
 
 
 def alarm_probe_asns_job(spark, data_dir, p: DetectionParams = STUDY):
-    s = samples(spark, data_dir, p)
-    alarms = delay_alarms(link_states(link_bin_stats(s, p), p))
-    return AA.alarm_probe_asns(s, alarms, table(spark, data_dir, "probes"))
+    counted, alarms = counted_samples_and_alarms(spark, data_dir, p, ["prb_id"])
+    return AA.alarm_probe_asns(counted, alarms, table(spark, data_dir, "probes"), weight="cnt")
 
 
 def alarm_sensitivity_sweep_job(

@@ -463,3 +463,10 @@ TARGET_SERVICE_LEVELS = f"""WITH {BINNED},
 
 QUERIES["network_incidents"] = NETWORK_INCIDENTS
 QUERIES["target_service_levels"] = TARGET_SERVICE_LEVELS
+
+#: Targets of the measurements whose samples crossed an alarmed link in its bin.
+QUERIES["alarm_impacted_targets"] = f"""WITH RECURSIVE {STATS}
+    SELECT a.ip1, a.ip2, a.bin, k.dst_name, count(*) AS n_samples, count(DISTINCT l.prb_id) AS n_probes
+    FROM links l JOIN kept k USING (rid)
+    JOIN alarms a ON a.bin = l.bin AND a.ip1 = least(l.near_ip, l.far_ip) AND a.ip2 = greatest(l.near_ip, l.far_ip)
+    GROUP BY ALL"""

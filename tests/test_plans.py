@@ -58,3 +58,8 @@ def test_scan_reads_only_needed_fields(spark, data_root):
     plan = plan_text(analyze_link_delays(t, jobs.STUDY))
     read = [line for line in plan.split("\n") if line.startswith("ReadSchema:")]
     assert read and all("ttl" not in line and "size" not in line for line in read)
+
+
+@pytest.mark.parametrize("job", [jobs.router_alarm_degree_job, jobs.baseline_seed_job, jobs.link_evolution_job])
+def test_baselines_are_folded_once(spark, data_root, job):
+    assert len(re.findall(r"^\(\d+\) MapInArrow", plan_text(job(spark, f"{data_root}/sf0.01")), re.M)) == 1
