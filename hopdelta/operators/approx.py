@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopdelta.operators.profiling import utc_day
+from hopdelta.session import checkpoint_root
 
 LINK = ["ip1", "ip2"]
 
@@ -67,8 +68,10 @@ def heavy_links(samples: DataFrame, share: float = 0.01) -> DataFrame:
     """Links carrying at least ``share`` of all samples, with their counts.
 
     Counting per link combines map-side, so the shuffle carries one row per
-    link and task; the counts are then exact, which meets any error bound.
+    link and task; the counts are then exact, which meets any error bound.  They
+    are checkpointed, as both the total and the result need them.
     """
-    counts = samples.groupBy(*LINK).agg(F.count(F.lit(1)).alias("est_count"))
+    checkpoint_root(samples.sparkSession)
+    counts = samples.groupBy(*LINK).agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
     total = counts.agg(F.sum("est_count").alias("total")).first()["total"] or 0
     return counts.where(F.col("est_count") >= F.lit(share * total))
