@@ -1,15 +1,15 @@
 """Main text of web pages, by a consensus of each host's pages.
 
-Pages of one host share a layout.  Each page's containers are scored by the
-prose they hold, and the page votes for the generalised path of its best one
-(tags with their classes, digits levelled).  Spark counts the votes per host, and
-every page is extracted again at its host's winning path.  A page on which that
-path holds nothing, or that has no host, uses its own best container.
+Pages of one host share a layout.  Each page votes for the generalised path (tags
+with their classes, digits levelled) of the smallest container that holds its
+whole article.  Spark counts the votes per host, and every page is extracted again
+at its host's winning path.  A page whose own container is around that path, on
+which that path holds nothing, or that has no host, uses its own container.
 """
 
 import html
+import os
 import re
-from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ BLOCKS = CONTAINERS | set(
     "address blockquote caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head hr html "
     "button legend li menu ol option p pre search select summary table tbody tfoot th thead tr ul".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that are not article text, whatever their class.
 BESIDE = set("nav footer aside form menu head dialog search select button fieldset".split())
 #: Class, id and role words of menus, notices, adverts, comments and the like.
@@ -43,28 +44,21 @@ BESIDE_WORDS = set(
 
 
 class Element:
-    __slots__ = ("tag", "path", "beside", "parent")
+    __slots__ = ("tag", "path", "beside", "parent", "article")
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if len(attributes) > 1 else {}
         words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
-        inside = parent is not None and parent.in_article()
         self.tag, self.parent = tag, parent
-        self.beside = tag in BESIDE or (tag == "header" and not inside) or bool(words & BESIDE_WORDS)
+        #: The innermost article or main element around this one, or itself.
+        self.article = self if tag in ("article", "main") else parent and parent.article
+        self.beside = tag in BESIDE or (tag == "header" and not self.article) or bool(words & BESIDE_WORDS)
         self.beside &= tag not in ("body", "html", "main", "article")
         self.path = parent.path if parent else ""
         if tag in CONTAINERS:
             step = ".".join([tag, *re.sub(r"\d+", "0", names.get("class", "")).lower().split()])
             self.path = f"{self.path}>{step}" if self.path else step
 
-    def in_article(self) -> bool:
-        at = self
-        while at is not None:
-            if at.tag in ("article", "main"):
-                return True
-            at = at.parent
-        return False
-
 
 class Blocks:
     """Walks a page's tags and collects its text blocks.
@@ -135,44 +129,59 @@ def blocks(page: str) -> list[tuple[str, Element, int]]:
     return Blocks(page).found
 
 
+def is_label(text: str, element: Element) -> bool:
+    """Whether a block is one short word outside a heading, such as the name of a button."""
+    return len(text) < 12 and text.isalnum() and element.tag not in HEADINGS
+
+
+def article_elements(found: list[tuple[str, Element, int]]) -> list[Element]:
+    """Where the article's blocks are: prose and headings, or all blocks if there are none.
+
+    Blocks that are mostly links and single words don't count, except a linked
+    heading right before the text.  If article or main elements hold most of the
+    text, what is outside them doesn't count either.
+    """
+    sure = [i for i, (text, e, linked) in enumerate(found) if 2 * linked < len(text) and not is_label(text, e)]
+    if sure and found[sure[0]][1].tag not in HEADINGS:
+        sure = [i for i in range(sure[0]) if found[i][1].tag in HEADINGS][-1:] + sure
+    chosen = [found[i] for i in sure] or found
+    marked = [(text, e) for text, e, _ in chosen if e.article]
+    if 2 * sum(len(text) for text, _ in marked) > sum(len(text) for text, _, _ in chosen):
+        return [e for _, e in marked]
+    return [e for _, e, _ in chosen]
+
+
 def best_path(found: list[tuple[str, Element, int]]) -> str | None:
-    """The path of the innermost container with most of the page's prose.
+    """The path of the smallest container that holds the whole article, heading included.
 
-    Prose is text outside links.  An article or main element around that
-    container is taken instead, as it has the heading too.
+    An article or main element around that container is taken instead.  The path
+    is empty if only the page itself holds everything, and None without blocks.
     """
-    inside: Counter[str] = Counter()
-    article: dict[str, str] = {}
-    total = 0
-    for text, element, linked in found:
-        prose = max(0, len(text) - 2 * linked)
-        total += prose
-        at: Element | None = element
-        seen = set()
-        while at is not None:
-            if at.tag in CONTAINERS and at.path not in seen:
-                seen.add(at.path)
-                inside[at.path] += prose
-                if at.tag in ("article", "main"):
-                    for path in seen:
-                        article.setdefault(path, at.path)
-            at = at.parent
-    most = [path for path, prose in inside.items() if prose * 10 >= total * 7 and prose]
-    if not most:
+    elements = article_elements(found)
+    if not elements:
         return None
-    best = max(most, key=lambda path: (path.count(">"), path))
-    return article.get(best, best)
+    steps = [path.split(">") for path in {e.path for e in elements}]
+    shared = os.path.commonprefix(steps)
+    path, article = ">".join(shared), elements[0].article
+    return article.path if article and is_inside(path, article.path) else path
+
+
+def is_inside(path: str, outer: str) -> bool:
+    return not outer or path == outer or path.startswith(f"{outer}>")
 
 
 def text_at(found: list[tuple[str, Element, int]], path: str | None) -> str:
-    """The blocks inside containers with this path, one a line."""
-    start = f"{path}>"
-    return "\n".join(text for text, e, _ in found if e.path == path or e.path.startswith(start)) if path else ""
+    """The blocks inside containers with this path, one a line; an empty path holds all."""
+    return "" if path is None else "\n".join(text for text, e, _ in found if is_inside(e.path, path))
 
 
 def extract_text(row: dict) -> str:
+    """The text at the host's path, or at the page's own if that holds more or the other nothing."""
     found = blocks(row["html"] or "")
-    return text_at(found, row["path"]) or text_at(found, best_path(found))
+    own, shared = best_path(found), row["path"]
+    if own is None or shared is None or is_inside(shared, own):
+        return text_at(found, own)
+    return text_at(found, shared) or text_at(found, own)
 
 
 def host(url: str):

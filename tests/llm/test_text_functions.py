@@ -173,6 +173,23 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert page_text.extract_text({"html": PAGE, "path": "body>nothing"}) == want
 
 
+@pytest.mark.parametrize("shared", [None, "body>div.post>div.body"])
+def test_page_text_has_the_whole_article(shared):
+    body, more = "Many words of the story. " * 9, "A last part of some length. " * 3
+    page = "<body><div class=top><a href=/>All our pages</a></div><div class=post><h1>{}</h1><div class=body><p>{}</div>{}</div>"
+    want = f"Title\n{body.strip()}\n{more.strip()}"
+    for title in ("Title", "<a href=/1>Title</a>"):
+        html = page.format(title, body, f"<div class=part><p>{more}</div>")
+        assert page_text.extract_text({"html": html, "path": shared}) == want
+
+
+def test_pages_of_links_and_pages_without_containers_keep_their_text():
+    links = "<body><div class=post><p><a href=/1>One linked story</a></p><p><a href=/2>Another one</a> too</p></div>"
+    assert page_text.extract_text({"html": links, "path": None}) == "One linked story\nAnother one too"
+    bare = "<h1>Title</h1><p>Some words here.</p><div class=x><p>And some more there.</p></div>"
+    assert page_text.extract_text({"html": bare, "path": None}) == "Title\nSome words here.\nAnd some more there."
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "plain words", "<div " + 'a="' * 2000, "<div>" * 3000 + "deep"])
 def test_odd_pages_give_what_text_they_hold(page):
     assert page_text.extract_text({"html": page, "path": None}).split() in ([], ["<"], ["<p"], ["plain", "words"], ["deep"]) or "a=" in page
