@@ -10,6 +10,7 @@ which that path holds nothing, or that has no host, uses its own container.
 import html
 import os
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,12 @@ BESIDE_WORDS = set(
 )
 
 
+#: Of these, the ones for what readers write, which may well be longer than the article.
+DISCUSSION = {"comment", "comments", "disqus", "replies", "respond"}
+
+
 class Element:
-    __slots__ = ("tag", "path", "beside", "parent", "article")
+    __slots__ = ("tag", "path", "beside", "parent", "article", "words", "only", "doubtful", "prose", "holds_article")
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if len(attributes) > 1 else {}
@@ -52,8 +57,14 @@ class Element:
         self.tag, self.parent = tag, parent
         #: The innermost article or main element around this one, or itself.
         self.article = self if tag in ("article", "main") else parent and parent.article
-        self.beside = tag in BESIDE or (tag == "header" and not self.article) or bool(words & BESIDE_WORDS)
-        self.beside &= tag not in ("body", "html", "main", "article")
+        self.beside = (tag in BESIDE and tag != "form") or (tag == "header" and not self.article)
+        #: What its names say it is, if that isn't the article; a form may be around a whole page.
+        self.words = words & BESIDE_WORDS | ({"form"} if tag == "form" else set())
+        self.only = words - {""} <= BESIDE_WORDS
+        #: The innermost element around this one, or itself, that such words put in doubt.
+        in_doubt = self.words and tag not in ("body", "html", "main", "article")
+        self.doubtful = self if in_doubt else parent and parent.doubtful
+        self.prose, self.holds_article = 0, False
         self.path = parent.path if parent else ""
         if tag in CONTAINERS:
             step = ".".join([tag, *re.sub(r"\d+", "0", names.get("class", "")).lower().split()])
@@ -63,9 +74,9 @@ class Element:
 class Blocks:
     """Walks a page's tags and collects its text blocks.
 
-    ``found`` has (text, element, characters inside links) of each block that
-    isn't beside the article.  White space within a block is one space; line
-    breaks inside it count as such.
+    ``found`` has (text, element, characters inside links) of each block outside
+    elements that are beside the article by their tag.  White space within a block
+    is one space; line breaks inside it count as such.
     """
 
     def __init__(self, page: str):
@@ -125,8 +136,42 @@ class Blocks:
             self.element = self.element.parent
 
 
+def around(element: Element | None) -> Iterator[Element]:
+    """The elements around this one, or itself, that their words put in doubt."""
+    at = element and element.doubtful
+    while at:
+        yield at
+        at = at.parent and at.parent.doubtful
+
+
 def blocks(page: str) -> list[tuple[str, Element, int]]:
-    return Blocks(page).found
+    """The page's text blocks that aren't beside the article.
+
+    An element whose words put it in doubt counts as beside the article, unless it
+    holds an article or main element or most of the page's prose.  That must be all
+    of it if the words are those of a discussion, or if it has no other words and
+    there is an article element elsewhere, which may be shorter than an advert.
+    A header with the article's heading stays too.
+    """
+    found = Blocks(page).found
+    total, elsewhere = 0, False
+    for text, element, linked in found:
+        prose = max(0, len(text) - 2 * linked)
+        total += prose
+        for at in around(element):
+            at.prose += prose
+            if at.words == {"header"} and element.tag in HEADINGS and (element.article or not linked):
+                at.holds_article = True
+        if element.article and not element.article.words:
+            elsewhere |= not element.article.doubtful
+            for at in around(element.article):
+                at.holds_article = True
+
+    def stays(at: Element) -> bool:
+        whole = at.words & DISCUSSION or (at.only and elsewhere)
+        return at.holds_article or (at.prose == total > 0 if whole else 2 * at.prose > total)
+
+    return [block for block in found if all(map(stays, around(block[1])))]
 
 
 def is_label(text: str, element: Element) -> bool:

@@ -183,6 +183,25 @@ def test_page_text_has_the_whole_article(shared):
         assert page_text.extract_text({"html": html, "path": shared}) == want
 
 
+@pytest.mark.parametrize("wrapper", ["content no-sidebar", "layout has-header", "post comments-open", "widget"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_words_of_a_wrapper_do_not_drop_the_article(wrapper, tag):
+    story, advert = "Many words of the story. " * 9, "<div class=ad><p>Buy this now, please.</div>"
+    page = f'<body><form><div class="{wrapper}"><{tag}><div class=post-header><h1>Title</h1></div><p>{story}</p></{tag}>{advert}</div></form>'
+    assert page_text.extract_text({"html": page, "path": None}) == f"Title\n{story.strip()}"
+
+
+def test_an_advert_longer_than_the_article_is_left_out():
+    page = f"<body><div class=ad>{'Buy this now, please. ' * 9}</div><article><p>A short story.</article>"
+    assert page_text.extract_text({"html": page, "path": None}) == "A short story."
+
+
+def test_a_long_discussion_is_not_the_article():
+    reply = "<article class=comment><p>" + "I do not think so. " * 40 + "</article>"
+    page = f"<body><div class=post><p>A short story of some words.</div><div class=comments>{reply}</div>"
+    assert page_text.extract_text({"html": page, "path": None}) == "A short story of some words."
+
+
 def test_pages_of_links_and_pages_without_containers_keep_their_text():
     links = "<body><div class=post><p><a href=/1>One linked story</a></p><p><a href=/2>Another one</a> too</p></div>"
     assert page_text.extract_text({"html": links, "path": None}) == "One linked story\nAnother one too"
