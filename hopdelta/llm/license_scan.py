@@ -61,7 +61,7 @@ class NoticeFinder:
     def __init__(self, notices: dict[str, str], max_edits: int):
         self.notices = [Notice(label, words, min(len(words) // 10, max_edits)) for words, label in notices.items()]
         self.patterns = [
-            regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(n.words, literal_spaces=True)}){{e<={n.edits}}}(?![^ ])")
+            regex.compile(rf"(?b)(?:{regex.escape(n.words, literal_spaces=True)}){{e<={n.edits}}}(?![^ ])")
             for n in self.notices
         ]
 
@@ -90,11 +90,12 @@ class NoticeFinder:
             for low, high in self.near(line, notice):
                 first = line.count(b" ", 0, low)
                 stretch = line[low:high].decode()
-                for m in pattern.finditer(stretch):
-                    edits = sum(m.fuzzy_counts)
-                    start = first + stretch.count(" ", 0, m.start() + len(m[0]) - len(m[0].lstrip()))
-                    words = len(m[0].split())
-                    found.append((notice.label, start, start + words, edits, 1 - edits / len(notice.words)))
+                # A search for the best match would skip weaker ones before it, so each word start is tried.
+                for word, at in enumerate([0, *(m.end() for m in regex.finditer(" ", stretch))], first):
+                    if m := pattern.match(stretch, at):
+                        edits = sum(m.fuzzy_counts)
+                        end = word + len(m[0].split())
+                        found.append((notice.label, word, end, edits, 1 - edits / len(notice.words)))
         found.sort(key=lambda x: (-x[4], x[1] - x[2], x[1], x[0]))
         best, taken = [], SpanSet()
         for x in found:

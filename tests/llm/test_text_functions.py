@@ -143,6 +143,14 @@ def test_notices_with_edits_are_found():
     assert find("released the dogs under the table") == [] == find("")
 
 
+def test_close_notices_are_all_found():
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, 3)
+    pair = "relesed under the mit license x y released under the mit license"
+    assert [x[1:4] for x in finder.find(pair.encode())] == [(0, 5, 1), (7, 12, 0)]
+    assert [x[1:4] for x in finder.find(f"{pair} {pair}".encode())] == [(0, 5, 1), (7, 12, 0), (12, 17, 1), (19, 24, 0)]
+    assert [x[1:4] for x in finder.find(b"areleasbed unde the mit license a " + pair.encode())][0] == (0, 5, 3)
+
+
 def test_phrases_are_found_at_word_borders():
     places = license_scan.phrase_places(b" mit license mit license permit license ", {b" mit license ": "mit"})
     assert places == [(0, "mit"), (2, "mit")]
