@@ -3,10 +3,11 @@
 Four patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  A linear-chain conditional random field, fitted to a small labelled
 table, adds what only its surroundings give away: secrets, numbers of accounts
-and documents, and phone numbers in national form.  Its features are word shapes
-and the words before.  A span of the model always has a token with a digit or an
-at sign, so only such tokens and their neighbours are decoded, all those of a
-batch of texts at once.  A model span that touches a pattern's span is left out.
+and documents, and phone numbers in national form.  Its features are word shapes,
+the words before, and the name that a value is assigned to.  What it finds has a
+digit or an at sign, or is a secret near a word such as "password", so only such
+tokens and their neighbours are decoded, all those of a batch of texts at once.
+A model span that touches a pattern's span is left out.
 """
 
 import re
@@ -35,8 +36,15 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 MARKED = re.compile(r"[0-9@]")
+#: Words that announce a secret, also as part of a name such as ``db_password``.
+CUES = ("password", "passwd", "passwort", "passphrase", "pwd", "secret", "token", "key", "bearer", "credential", "clave")
+CUE = re.compile(f"(?:{'|'.join(CUES)})(?!word|board|i[sz])", re.IGNORECASE)
+MARKED_OR_CUE = re.compile(f"{MARKED.pattern}|{CUE.pattern}", re.IGNORECASE)
+#: A name and its value in one token, such as ``key="value"``.
+ASSIGNED = re.compile(r"""([^\s"'=:]+)["']?[=:]+["']?[^\s"'=:/]""")
 TOKEN = re.compile(r"\S+")
 EDGES = "\"'`,;:.!?*%$&|<>=#[]{}"
+QUOTED = re.compile(r"""(?:^|[=:])["'][^"']+["']\W*$""")
 
 
 def luhn(digits: str) -> bool:
@@ -74,6 +82,17 @@ def shape(token: str) -> str:
     return out if len(out) < 12 else f"mixed {len(set(out) & set('xXd'))}"
 
 
+def assigned_to(tokens: list[str], i: int) -> str:
+    """Whether a token is the value of a name, and whether that name announces a secret."""
+    if m := ASSIGNED.search(tokens[i]):
+        name = m[1]
+    elif i and tokens[i - 1][-1] in "=:":
+        name = tokens[i - 1] if tokens[i - 1].strip("=:") else tokens[i - 2] if i > 1 else ""
+    else:
+        return "nothing"
+    return "secret" if CUE.search(name) else "other"
+
+
 def token_features(tokens: list[str], i: int) -> list[str]:
     """Shape, length and surroundings of a token; always as many."""
     core = tokens[i].strip(EDGES)
@@ -90,6 +109,8 @@ def token_features(tokens: list[str], i: int) -> list[str]:
         f"two before {near[-2]}" if near[-2].isalpha() or not near[-2] else "two before other",
         f"before {near[-1]} mixed {mixed} long {len(core) > 7}",
         f"after shape {shape(near[1])}",
+        f"assigned to {assigned_to(tokens, i)} with letters {any(map(str.isalpha, core))}",
+        f"assigned to {assigned_to(tokens, i)} quoted {QUOTED.search(tokens[i]) is not None}",
     ]
 
 
@@ -112,13 +133,14 @@ def fit_examples(examples: tuple[str, ...] = tuple(EXAMPLES)) -> SequenceModel:
 
 
 def stretches(text: str, reach: int = 2) -> list[list[tuple[int, int]]]:
-    """Runs of tokens, as spans, within ``reach`` tokens of one with a digit or at sign."""
-    out, at = [], 0
-    while m := MARKED.search(text, at):
+    """Runs of tokens, as spans, within ``reach`` tokens of one with a digit, at sign or cue."""
+    out, at, lower = [], 0, text.lower()
+    marks = MARKED_OR_CUE if any(cue in lower for cue in CUES) else MARKED
+    while m := marks.search(text, at):
         start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.start())
         end = end if end >= 0 else len(text)
         tokens = [t.span() for t in TOKEN.finditer(text, start, end)]
-        marked = np.array([MARKED.search(text, a, b) is not None for a, b in tokens])
+        marked = np.array([marks.search(text, a, b) is not None for a, b in tokens])
         near = np.convolve(marked, np.ones(2 * reach + 1))[reach:-reach] > 0
         edges = np.flatnonzero(np.diff(np.concatenate(([0], near.astype(int), [0]))))
         out += [tokens[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
@@ -142,7 +164,7 @@ def model_spans(texts: list[str], model: SequenceModel) -> list[list[tuple[str,
                 found = texts[i][start:end]
                 start += len(found) - len(found.lstrip(EDGES))
                 end -= len(found) - len(found.rstrip(EDGES))
-                if start < end and MARKED.search(texts[i], start, end):
+                if start < end and (kind == "secret" or MARKED.search(texts[i], start, end)):
                     out[i].append((kind, start, end))
     return out
 

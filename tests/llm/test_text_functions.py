@@ -84,6 +84,17 @@ def test_model_finds_secrets_by_their_surroundings():
     assert personal_data.model_spans(texts, model) == [[("secret", 13, 53)], [], [], []]
 
 
+def test_secrets_of_letters_only_are_masked():
+    # The secrets are made up for this test.
+    model = personal_data.fit_examples()
+    texts = [
+        "password = correcthorsebattery", "now password: bluewhalesong", 'the "api_key": "abcdefghijkl" here',
+        "The secret ingredient is love.", "Enter your password to continue.", "Key findings: the market grew.",
+    ]
+    found = [personal_data.mask(t, s) for t, s in zip(texts, personal_data.all_spans(texts, model), strict=True)]
+    assert found == ["password = <SECRET>", "now password: <SECRET>", 'the "api_key": "<SECRET>" here', *texts[3:]]
+
+
 def test_statistics_match_a_plain_count():
     for text in random_texts(["a", "b", "C", " ", "\n", "é", "#", "!"], longest=30):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
