@@ -98,25 +98,25 @@ class Codec:
         plain = [u for u in new if u and " " not in u] if self.by_word else []
         lines = [plain[i : i + 64] for i in range(0, len(plain), 64)]
         texts = [" ".join(line) for line in lines]
-        for line, text, own, other in zip(lines, texts, *self.both(texts), strict=True):
+        for line, text, own, other, back in zip(lines, texts, *self.both(texts), strict=True):
             ids = np.array(own, np.int32)
             starts = np.flatnonzero(self.starts_word[ids])
-            if own == other and len(starts) == len(line) and self.library.decode(other) == text:
+            if own == other and len(starts) == len(line) and back == text:
                 raw, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
                 self.cache.update((u, raw[i:j]) for u, i, j in zip(line, cuts, cuts[1:], strict=False))
             else:
                 alone += line
-        for unit, own, other in zip(alone, *self.both(alone), strict=True):
+        for unit, own, other, back in zip(alone, *self.both(alone), strict=True):
             self.cache[unit] = array("i", own).tobytes()
             if own != other:
                 self.different.add(unit)
-            if self.library.decode(other) != unit:
+            if back != unit:
                 self.changed.add(unit)
 
-    def both(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The token ids of texts, by this tokenizer and by the library."""
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [e.ids for e in encoded], self.library.encode(texts, num_threads=1)
+    def both(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[str]]:
+        """The token ids of texts, by this tokenizer and by the library, and what the first decode to."""
+        own = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return own, self.library.encode(texts, num_threads=1), self.tokenizer.decode_batch(own, skip_special_tokens=True)
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool, bool]]:
         """(token ids as 32-bit integers, same as the library's, decodes to the text) of each text."""

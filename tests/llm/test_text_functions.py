@@ -268,6 +268,17 @@ def test_unigram_token_ids_equal_the_library(strip_spaces):
     assert [codec.decode(ids) for ids in theirs] == back
 
 
+def test_round_trip_decodes_the_returned_ids():
+    from tokenizers import decoders
+
+    from hopdelta.llm.sentencepiece_codec import Codec
+
+    codec = Codec(unigram_model(False))
+    assert codec.encode(["ab a"])[0][1:] == (True, True)
+    codec.tokenizer.decoder = decoders.Fuse()  # leaves the word markers in
+    assert codec.encode(["ab a"])[0][1:] == (True, False)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a model file")
 def test_token_ids_equal_the_library():
     from hopdelta.llm.sentencepiece_codec import Codec
