@@ -111,6 +111,22 @@ def prune(rule: list[Condition], rows: pd.DataFrame, bad: np.ndarray) -> list[Co
     return rule[: max(range(1, len(rule) + 1), key=lambda n: (round(worth(n), 3), -n))]
 
 
+def rows_to_learn(
+    labelled: DataFrame, label: str, features: dict[str, str], max_rows: int, key: str = "doc_id"
+) -> DataFrame:
+    """``label`` and features of at most ``max_rows`` labelled rows.
+
+    ``key``, if there is such a column, takes part in the draw, so that copies of a
+    text are drawn one by one and not all together.
+    """
+    chosen = labelled.where(F.col(label).isNotNull()).select(
+        *[F.col(key).alias("row key")] * (key in labelled.columns),
+        F.col(label).alias("label"),
+        *[F.expr(sql).cast("double").alias(name) for name, sql in features.items()],
+    )
+    return at_most(chosen, max_rows).drop("row key")
+
+
 def learn_decision_list(
     labelled: DataFrame,
     label: str = "quality",
@@ -129,10 +145,7 @@ def learn_decision_list(
     less precise than ``precision``.  Without labels of both kinds it is empty.
     """
     features = dict(features or FEATURES)
-    chosen = labelled.where(F.col(label).isNotNull()).select(
-        F.col(label).alias("label"), *[F.expr(sql).cast("double").alias(name) for name, sql in features.items()]
-    )
-    rows = at_most(chosen, max_rows).toPandas().fillna(0.0)
+    rows = rows_to_learn(labelled, label, features, max_rows).toPandas().fillna(0.0)
     bad = rows["label"].to_numpy() == 0
     unseen = np.arange(len(rows)) % 3 == 2
     learned = DecisionList(features=features)

@@ -166,6 +166,15 @@ def test_held_out_quality(spark, data_root):
     assert right > 0.97
 
 
+def test_copies_are_drawn_one_by_one(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.lit(1).alias("quality"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("n")
+    )
+    drawn = decision_list.rows_to_learn(rows, "quality", {"n": "n"}, 1000)
+    assert drawn.columns == ["label", "n"] and drawn.count() == 1000
+    assert 400 < drawn.where("n = 0").count() < 600
+
+
 def test_rules_keep_good_and_reject_bad_documents(spark, data_root):
     labels = jobs.table(spark, f"{data_root}/sf0.1", "labels")
     ruled = jobs.quality_rules(spark, f"{data_root}/sf0.1").where("not base_failed").join(labels, "doc_id")
