@@ -146,13 +146,15 @@ def remove_contaminated(
 ) -> DataFrame:
     """Drop the documents that hold a benchmark passage, or only the passages.
 
-    With ``spans``, every document stays and loses its hit words.  The columns
-    are those of ``documents``.
+    A document goes if at least ``length`` words in a row are hit.  Shorter hits,
+    of items such as "yes", are cut out of it.  With ``spans``, every document
+    stays and loses its hit words.  The columns are those of ``documents``.
     """
     found = find_benchmark(documents, benchmark, text, length, column="benchmark findings")
     runs = F.col("benchmark findings")["runs"]
     if not spans:
-        return found.where(F.size(runs) == 0).select(documents.columns)
-    cut = value_column("string", lambda: lambda row: row["text"] and removed_spans(row["text"], row["runs"]))
-    pair = F.struct(F.col(text).alias("text"), runs.alias("runs"))
-    return found.withColumn(text, cut(pair)).select(documents.columns)
+        found = found.where(~F.exists(runs, lambda run: run["end"] - run["start"] >= length))
+    cut = value_column("string", lambda: lambda row: row and removed_spans(row["text"], row["runs"]))
+    hit = F.size(runs) > 0
+    pair = F.when(hit, F.struct(F.col(text).alias("text"), runs.alias("runs")))
+    return found.withColumn(text, F.when(hit, cut(pair)).otherwise(F.col(text))).select(documents.columns)

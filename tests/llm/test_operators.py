@@ -73,6 +73,14 @@ def test_only_benchmark_spans_are_cut(spark):
     assert [row.text for row in cut] == ["Keep this, ! And this.", None]
 
 
+def test_short_benchmark_items_do_not_drop_documents(spark):
+    texts = ["They said yes, and left.", "one two three four", "nothing of it", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Yes"), (2, "one two three")], "item_id long, text string")
+    left = decontamination.remove_contaminated(docs, bench, length=3).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.text) for row in left] == [(0, "They said , and left."), (2, "nothing of it"), (3, None)]
+
+
 def test_personal_data_is_masked_in_place(spark):
     texts = ["write a.b@mail.example or +1 (555) 010-9999!", "nothing here", None]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
