@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
@@ -66,3 +67,11 @@ def bytes_column(returns: str, start: Callable[[], Callable[[bytes], object]]):
         )
 
     return batch_column(returns, start_batch)
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``rows`` has a column of that name in any case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += " "
+    return name

@@ -22,6 +22,8 @@ from hopdelta.llm import (
     sentencepiece_codec,
     sharding,
     simhash,
+    source_divergence,
+    url_filter,
 )
 from hopdelta.llm.text_statistics import statistics_column
 from hopdelta.session import checkpoint_root
@@ -29,6 +31,21 @@ from hopdelta.session import checkpoint_root
 #: A document counts as good from this score on.
 GOOD = 0.3
 
+#: Hosts and folders with a verdict of their own.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+#: Sites that are blocked where no rule speaks: adverts, betting, adult content and spam, under any of three domains.
+UNWANTED_SITES = {
+    f"{site}.example.{domain}": "block"
+    for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for domain in ("com", "net", "org")
+}
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -166,3 +183,21 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.greatest(F.coalesce(best, F.lit(0.0)), (F.col("f.n_base") > 0).cast("double")).alias("score"),
         F.col("f.notices").alias("notices"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by rules for hosts and folders, else by the list of unwanted sites."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, url_filter.listed_entries(spark, [URL_RULES, UNWANTED_SITES]))
+    return judged.select(
+        "page_id",
+        "judged.host",
+        "judged.path",
+        F.when(F.col("judged.tier") == 0, F.col("judged.entry")).alias("rule"),
+        F.coalesce("judged.verdict", F.lit("allow")).alias("verdict"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source is from its language's other sources, and by which words."""
+    return source_divergence.audit_sources(table(spark, data_dir, "documents"))
