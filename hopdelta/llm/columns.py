@@ -20,13 +20,16 @@ def batch_column(returns: str, start: Callable[[], Callable[[pa.Array], pa.Array
 
     ``start`` runs once in each Python worker and returns the function for a
     batch.  The result counts as non-deterministic, so that Spark never
-    evaluates it twice to push a filter down.
+    evaluates it twice to push a filter down.  Workers serve one stage after another,
+    so memory that a batch no longer needs goes back to the system.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = start()
         for batch in batches:
             yield convert(batch)
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns).asNondeterministic()
 

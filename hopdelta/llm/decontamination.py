@@ -7,8 +7,9 @@ are looked up in it, and every hit is verified word by word.  Words are runs of
 ASCII letters and digits and of all non-ASCII characters, with A-Z lower-cased.
 
 A block holds a bounded number of words.  A larger benchmark is scanned in
-several blocks, each adding to the findings of those before, so memory stays
-bounded and nothing is left out.
+several passes, one for each block.  Each adds to the findings of those before,
+which are checkpointed, so only one block's hash set is in memory at a time and
+nothing is left out.
 """
 
 import re
@@ -19,7 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopdelta.llm.columns import WORD_BYTES, value_column
+from hopdelta.llm.columns import WORD_BYTES, free_name, value_column
+from hopdelta.session import checkpoint_root
 
 #: n_words; runs of hit words as [start, end) word positions; ids of the items found.
 FINDINGS = "struct<n_words:bigint, runs:array<struct<start:int, end:int>>, items:array<string>>"
@@ -118,6 +120,9 @@ def find_benchmark(
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
         scan = scanner([tuple(row) for row in part.collect()], length)
         out = out.withColumn(column, scan(F.struct(F.col(text).alias("text"), F.col(column).alias("findings"))))
+        if block < blocks - 1:
+            checkpoint_root(documents.sparkSession)
+            out = out.checkpoint()
     return out
 
 
@@ -150,8 +155,9 @@ def remove_contaminated(
     of items such as "yes", are cut out of it.  With ``spans``, every document
     stays and loses its hit words.  The columns are those of ``documents``.
     """
-    found = find_benchmark(documents, benchmark, text, length, column="benchmark findings")
-    runs = F.col("benchmark findings")["runs"]
+    name = free_name(documents, "benchmark findings")
+    found = find_benchmark(documents, benchmark, text, length, column=name)
+    runs = F.col(name)["runs"]
     if not spans:
         found = found.where(~F.exists(runs, lambda run: run["end"] - run["start"] >= length))
     cut = value_column("string", lambda: lambda row: row and removed_spans(row["text"], row["runs"]))

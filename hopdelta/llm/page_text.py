@@ -3,19 +3,21 @@
 Pages of one host share a layout.  Each page votes for the generalised path (tags
 with their classes, digits levelled) of the smallest container that holds its
 whole article.  Spark counts the votes per host, and every page is extracted again
-at its host's winning path.  A page whose own container is around that path, on
-which that path holds nothing, or that has no host, uses its own container.
+at its host's winning path, so boxes that only some pages have around or beside
+their article don't get in.  A page uses its own container if the winning path
+holds nothing, or not its heading and most of its prose, or if it has no host.
 """
 
 import html
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopdelta.llm.columns import value_column
+from hopdelta.llm.columns import free_name, value_column
 from hopdelta.session import checkpoint_root
 
 TOKEN = re.compile(
@@ -42,25 +44,45 @@ BESIDE_WORDS = set(
     "overlay pager pagination popup promo promoted promotion recommended related replies respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets contentinfo complementary".split()
 )
+#: Words that say where such a part is or what it is made of, and nothing about what it holds.
+PLAIN_WORDS = set(
+    "area bar block bottom box buttons card cards container desktop fixed form global inner item items left links list "
+    "main mobile outer page panel post posts right row section site slot sticky thread top unit wrap wrapper".split()
+)
 
 
 #: Of these, the ones for what readers write, which may well be longer than the article.
 DISCUSSION = {"comment", "comments", "disqus", "replies", "respond"}
 
 
+def beside_words(names: str) -> tuple[set[str], bool]:
+    """The words of menus, adverts and the like among names, and whether there are no other names.
+
+    A name of several words counts if all of them are of this kind or plain:
+    ``site-header`` does, but ``share-price`` and ``no-sidebar`` don't.
+    """
+    found, only = set(), True
+    for name in names.lower().split():
+        parts = {part for part in re.split(r"[^a-z]+", name) if part}
+        if parts & BESIDE_WORDS and parts <= BESIDE_WORDS | PLAIN_WORDS:
+            found |= parts & BESIDE_WORDS
+        else:
+            only = False
+    return found, only
+
+
 class Element:
     __slots__ = ("tag", "path", "beside", "parent", "article", "words", "only", "doubtful", "prose", "holds_article")
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if len(attributes) > 1 else {}
-        words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
+        words, self.only = beside_words(" ".join(names.values())) if names else (set(), True)
         self.tag, self.parent = tag, parent
         #: The innermost article or main element around this one, or itself.
         self.article = self if tag in ("article", "main") else parent and parent.article
         self.beside = (tag in BESIDE and tag != "form") or (tag == "header" and not self.article)
         #: What its names say it is, if that isn't the article; a form may be around a whole page.
-        self.words = words & BESIDE_WORDS | ({"form"} if tag == "form" else set())
-        self.only = words - {""} <= BESIDE_WORDS
+        self.words = words | ({"form"} if tag == "form" else set())
         #: The innermost element around this one, or itself, that such words put in doubt.
         in_doubt = self.words and tag not in ("body", "html", "main", "article")
         self.doubtful = self if in_doubt else parent and parent.doubtful
@@ -148,13 +170,14 @@ def blocks(page: str) -> list[tuple[str, Element, int]]:
     """The page's text blocks that aren't beside the article.
 
     An element whose words put it in doubt counts as beside the article, unless it
-    holds an article or main element or most of the page's prose.  That must be all
+    holds the page's main article element, the one with the most prose, or most of
+    the page's prose.  That must be all
     of it if the words are those of a discussion, or if it has no other words and
     there is an article element elsewhere, which may be shorter than an advert.
     A header with the article's heading stays too.
     """
     found = Blocks(page).found
-    total, elsewhere = 0, False
+    total, elsewhere, articles = 0, False, Counter()
     for text, element, linked in found:
         prose = max(0, len(text) - 2 * linked)
         total += prose
@@ -164,8 +187,10 @@ def blocks(page: str) -> list[tuple[str, Element, int]]:
                 at.holds_article = True
         if element.article and not element.article.words:
             elsewhere |= not element.article.doubtful
-            for at in around(element.article):
-                at.holds_article = True
+            articles[element.article] += prose
+    if articles:
+        for at in around(articles.most_common(1)[0][0]):
+            at.holds_article = True
 
     def stays(at: Element) -> bool:
         whole = at.words & DISCUSSION or (at.only and elsewhere)
@@ -221,11 +246,20 @@ def text_at(found: list[tuple[str, Element, int]], path: str | None) -> str:
 
 
 def extract_text(row: dict) -> str:
-    """The text at the host's path, or at the page's own if that holds more or the other nothing."""
+    """The text at the host's path, or at the page's own if its article isn't all at the former.
+
+    That is so if the heading or most of the prose is elsewhere.  A page without a
+    heading follows its host wherever the host's path holds anything.
+    """
     found = blocks(row["html"] or "")
     own, shared = best_path(found), row["path"]
-    if own is None or shared is None or is_inside(shared, own):
+    if own is None or shared is None or shared == own:
         return text_at(found, own)
+    heading = next((e for e in article_elements(found) if e.tag in HEADINGS), None)
+    if heading:
+        prose = [(max(0, len(text) - 2 * linked), is_inside(e.path, shared)) for text, e, linked in found]
+        whole = 2 * sum(size for size, inside in prose if inside) > sum(size for size, _ in prose)
+        return text_at(found, shared if whole and is_inside(heading.path, shared) else own)
     return text_at(found, shared) or text_at(found, own)
 
 
@@ -261,11 +295,12 @@ def extract_pages(
     host beyond that.
     """
     checkpoint_root(pages.sparkSession)
-    paths = host_paths(pages, url, page).select(F.col("host").alias("page host"), F.col("path").alias("page path"))
+    of_host, winner = free_name(pages, "page host"), free_name(pages, "page path")
+    paths = host_paths(pages, url, page).select(F.col("host").alias(of_host), F.col("path").alias(winner))
     paths = paths.checkpoint()
     if paths.count() <= max_broadcast_hosts:
         paths = F.broadcast(paths)
     extract = value_column("string", lambda: extract_text)
-    located = pages.join(paths, host(url) == F.col("page host"), "left")
-    text = extract(F.struct(F.col(page).alias("html"), F.col("page path").alias("path")))
-    return located.withColumn("text", text).drop("page host", "page path")
+    located = pages.join(paths, host(url) == F.col(of_host), "left")
+    text = extract(F.struct(F.col(page).alias("html"), F.col(winner).alias("path")))
+    return located.withColumn("text", text).drop(of_host, winner)

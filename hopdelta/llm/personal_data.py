@@ -4,14 +4,16 @@ Four patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  A linear-chain conditional random field, fitted to a small labelled
 table, adds what only its surroundings give away: secrets, numbers of accounts
 and documents, and phone numbers in national form.  Its features are word shapes,
-the words before, and the name that a value is assigned to.  What it finds has a
-digit or an at sign, or is a secret near a word such as "password", so only such
-tokens and their neighbours are decoded, all those of a batch of texts at once.
-A model span that touches a pattern's span is left out.
+the words around, and the name that a value is assigned to.  It decodes every token
+of every line; what a token adds to the scores of its line is computed once for each
+different token.  A model span that touches a pattern's span is left out.
 """
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import chain, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 MARKED = re.compile(r"[0-9@]")
-#: Words that announce a secret, also as part of a name such as ``db_password``.
-CUES = ("password", "passwd", "passwort", "passphrase", "pwd", "secret", "token", "key", "bearer", "credential", "clave")
-CUE = re.compile(f"(?:{'|'.join(CUES)})(?!word|board|i[sz])", re.IGNORECASE)
-MARKED_OR_CUE = re.compile(f"{MARKED.pattern}|{CUE.pattern}", re.IGNORECASE)
+#: Parts of names whose values are secrets: the first within other letters too, the second alone.
+SECRET_PARTS = re.compile("password|passwd|passwort|passphrase|secret|token|bearer|credential|apikey|contrase")
+SECRET_WORDS = {"pass", "pwd", "pin", "auth", "clave", "kennwort"}
+#: What the names before a value say about it, from nothing to a secret.
+NAMES = ("nothing", "other", "key", "secret")
 #: A name and its value in one token, such as ``key="value"``.
 ASSIGNED = re.compile(r"""([^\s"'=:]+)["']?[=:]+["']?[^\s"'=:/]""")
 TOKEN = re.compile(r"\S+")
@@ -78,40 +81,67 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def shape(token: str) -> str:
     """Letters as x or X, digits as d, runs shortened: ``AB-1234`` is ``X-d``."""
+    if token.isalpha() and (token.islower() or token.isupper() or token[1:].islower()):
+        return "X" * token[0].isupper() + "x" * token[-1].islower()
     out = re.sub(r"[0-9]+", "d", re.sub(r"[a-z]+", "x", re.sub(r"[A-Z]+", "X", token)))
     return out if len(out) < 12 else f"mixed {len(set(out) & set('xXd'))}"
 
 
-def assigned_to(tokens: list[str], i: int) -> str:
-    """Whether a token is the value of a name, and whether that name announces a secret."""
-    if m := ASSIGNED.search(tokens[i]):
-        name = m[1]
-    elif i and tokens[i - 1][-1] in "=:":
-        name = tokens[i - 1] if tokens[i - 1].strip("=:") else tokens[i - 2] if i > 1 else ""
-    else:
-        return "nothing"
-    return "secret" if CUE.search(name) else "other"
+def kind_of_name(name: str) -> int:
+    """Number in ``NAMES`` of what a name of any form announces; its parts may be joined by signs."""
+    lower = name.lower()
+    parts = [lower] if lower.isalpha() else re.split("[^a-z]+", lower)
+    if SECRET_WORDS.intersection(parts) or SECRET_PARTS.search("".join(parts)):
+        return 3
+    return 2 if "key" in parts or "keys" in parts else 1
+
+
+def assigned_to(token: str, before: str, two_before: str) -> int:
+    """Number in ``NAMES`` of what a token is the value of; a name may have two words."""
+    if m := ASSIGNED.search(token):
+        return kind_of_name(m[1])
+    return max(kind_of_name(before), kind_of_name(two_before)) if before[-1:] in ("=", ":") else 0
+
+
+class Token:
+    """What the features need to know of a token; the empty one stands beyond a line's ends."""
+
+    __slots__ = ("text", "core", "value", "word", "before", "two_before")
+
+    def __init__(self, text: str):
+        self.text, self.core = text, text.strip(EDGES)
+        self.word = self.core.lower() if self.core.isalpha() else ""
+        #: How the token looks as a value: letters and digits mixed, long, any letters, quoted.
+        mixed = any(map(str.isdigit, self.core)) and any(map(str.isalpha, self.core))
+        self.value = (mixed, len(self.core) > 7, any(map(str.isalpha, self.core)), QUOTED.search(text) is not None)
+        self.before = self.word or (self.core and shape(self.core))
+        self.two_before = self.word or (self.core and "other")
+
+    def own_features(self) -> list[str]:
+        size, digits = min(len(self.core) // 4, 8), min(sum(map(str.isdigit, self.core)), 12)
+        return ["always", f"shape {shape(self.core)}", f"size {size} mixed {self.value[0]}", f"digits {digits}", f"word {self.word}"]
+
+    def before_features(self, value: tuple[bool, ...]) -> list[str]:
+        """Of the token after this one, which looks like ``value``."""
+        return [f"before {self.before}", f"before {self.before} mixed {value[0]} long {value[1]}"]
+
+    def two_before_features(self) -> list[str]:
+        return [f"two before {self.two_before}"]
+
+    def after_features(self) -> list[str]:
+        return [f"after shape {shape(self.core)}"]
+
+
+def value_features(name: int, value: tuple[bool, ...]) -> list[str]:
+    return [f"assigned to {NAMES[name]} with letters {value[2]} long {value[1]}", f"assigned to {NAMES[name]} quoted {value[3]}"]
 
 
 def token_features(tokens: list[str], i: int) -> list[str]:
     """Shape, length and surroundings of a token; always as many."""
-    core = tokens[i].strip(EDGES)
-    mixed = any(c.isdigit() for c in core) and any(c.isalpha() for c in core)
-    near = {j: tokens[i + j].strip(EDGES).lower() if 0 <= i + j < len(tokens) else "" for j in (-2, -1, 1)}
-    word = core.lower() if core.isalpha() else ""
-    return [
-        "always",
-        f"shape {shape(core)}",
-        f"size {min(len(core) // 4, 8)} mixed {mixed}",
-        f"digits {min(sum(map(str.isdigit, core)), 12)}",
-        f"word {word}",
-        f"before {near[-1]}" if near[-1].isalpha() or not near[-1] else f"before {shape(near[-1])}",
-        f"two before {near[-2]}" if near[-2].isalpha() or not near[-2] else "two before other",
-        f"before {near[-1]} mixed {mixed} long {len(core) > 7}",
-        f"after shape {shape(near[1])}",
-        f"assigned to {assigned_to(tokens, i)} with letters {any(map(str.isalpha, core))}",
-        f"assigned to {assigned_to(tokens, i)} quoted {QUOTED.search(tokens[i]) is not None}",
-    ]
+    two, one, own, after = (Token(tokens[j] if 0 <= j < len(tokens) else "") for j in (i - 2, i - 1, i, i + 1))
+    name = assigned_to(own.text, one.text, two.text)
+    around = one.before_features(own.value) + two.two_before_features() + after.after_features()
+    return own.own_features() + around + value_features(name, own.value)
 
 
 def parse_example(line: str) -> tuple[list[str], list[str]]:
@@ -132,44 +162,104 @@ def fit_examples(examples: tuple[str, ...] = tuple(EXAMPLES)) -> SequenceModel:
     return fit_sequences([([token_features(t, i) for i in range(len(t))], labels) for t, labels in parsed])
 
 
-def stretches(text: str, reach: int = 2) -> list[list[tuple[int, int]]]:
-    """Runs of tokens, as spans, within ``reach`` tokens of one with a digit, at sign or cue."""
-    out, at, lower = [], 0, text.lower()
-    marks = MARKED_OR_CUE if any(cue in lower for cue in CUES) else MARKED
-    while m := marks.search(text, at):
-        start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.start())
-        end = end if end >= 0 else len(text)
-        tokens = [t.span() for t in TOKEN.finditer(text, start, end)]
-        marked = np.array([marks.search(text, a, b) is not None for a, b in tokens])
-        near = np.convolve(marked, np.ones(2 * reach + 1))[reach:-reach] > 0
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], near.astype(int), [0]))))
-        out += [tokens[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
-        at = end
-    return out
+VALUES = list(product((False, True), repeat=4))
+
 
+class TokenScores:
+    """Scores of all tokens of many lines, as sums of what each token and its neighbours add.
 
-def model_spans(texts: list[str], model: SequenceModel) -> list[list[tuple[str, int, int]]]:
-    """What the sequence model finds in each text."""
-    runs = [(i, run) for i, text in enumerate(texts) for run in stretches(text)]
-    scores = []
-    for i, run in runs:
-        words = [texts[i][a:b] for a, b in run]
-        scores.append(model.scores([token_features(words, j) for j in range(len(words))]))
+    They equal the sums over ``token_features``.  Tokens that no known feature tells apart
+    share a row of parts.  Up to ``kept`` tokens and rows are remembered.
+    """
+
+    def __init__(self, model: SequenceModel, kept: int = 150_000):
+        self.model, self.kept = model, kept
+        self.values = {value: i for i, value in enumerate(VALUES)}
+        self.named = np.array([[self.sum_of(value_features(n, v)) for v in VALUES] for n in range(len(NAMES))])
+        self.words = {f.split(" ")[-1] for f in model.features if re.match(r"(word|(two )?before) \S+$", f)}
+        self.forget()
+
+    def sum_of(self, features: list[str]) -> np.ndarray:
+        return self.model.emission[[self.model.features.get(f, 0) for f in features]].sum(0)
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.rows: dict[object, int] = {}
+        k = len(self.model.labels)
+        self.own, self.two, self.after = (np.empty((0, k)) for _ in range(3))
+        self.before, self.facts = np.empty((0, 4, k)), np.empty((0, 4), np.int8)
+
+    def likeness(self, text: str) -> object:
+        """The same for tokens that have the same known features."""
+        core = text.strip(",.;!?")
+        if not core.isalpha():
+            return text
+        word = core.lower()
+        return shape(core), min(len(core), 32) // 4, word if word in self.words else kind_of_name(word)
+
+    def learn(self, texts: list[str]) -> None:
+        like = [self.likeness(text) for text in texts]
+        new = {key: Token(text) for key, text in zip(like, texts, strict=True) if key not in self.rows}
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+        self.numbers.update((text, self.rows[key]) for text, key in zip(texts, like, strict=True))
+        if not new:
+            return
+        sums, tokens = self.sum_of, new.values()
+        looks = [(mixed, long, False, False) for mixed in (False, True) for long in (False, True)]
+        self.own = np.concatenate([self.own, [sums(t.own_features()) for t in tokens]])
+        self.two = np.concatenate([self.two, [sums(t.two_before_features()) for t in tokens]])
+        self.after = np.concatenate([self.after, [sums(t.after_features()) for t in tokens]])
+        self.before = np.concatenate([self.before, [[sums(t.before_features(v)) for v in looks] for t in tokens]])
+        # Its look as a value, the name it holds itself, its kind as a name, and whether a value follows.
+        facts = [
+            (self.values[t.value], assigned_to(t.text, "", ""), kind_of_name(t.text), t.text[-1:] in ("=", ":")) for t in tokens
+        ]
+        self.facts = np.concatenate([self.facts, np.array(facts, np.int8)])
+
+    def of(self, lines: list[list[str]]) -> np.ndarray:
+        """A row of scores for each token of the lines, and two more before each line and after the last."""
+        padded = list(chain.from_iterable(chain(("", ""), line) for line in lines)) + ["", ""]
+        different = set(padded)
+        if not different <= self.numbers.keys():
+            if len(self.rows) > self.kept:
+                self.forget()
+            elif len(self.numbers) > self.kept:
+                self.numbers = {}
+            self.learn([t for t in different if t not in self.numbers])
+        at = np.fromiter(map(self.numbers.__getitem__, padded), np.int32, len(padded))
+        one, two, after = (np.roll(at, shift) for shift in (1, 2, -1))
+        value, held, _, _ = self.facts[at].T
+        name = np.where(self.facts[one, 3], np.maximum(self.facts[one, 2], self.facts[two, 2]), 0)
+        name = np.where(held, held, name)
+        return self.own[at] + self.before[one, value >> 2] + self.two[two] + self.after[after] + self.named[name, value]
+
+
+def model_spans(texts: list[str], scores: TokenScores) -> list[list[tuple[str, int, int]]]:
+    """What the sequence model finds in each text; every line is decoded on its own."""
     out: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    for (i, run), labels in zip(runs, model.decode(scores), strict=True):
-        cuts = np.flatnonzero(np.diff(labels)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(run)], strict=True):
-            kind, start, end = model.labels[labels[a]], run[a][0], run[b - 1][1]
-            if kind:
-                found = texts[i][start:end]
-                start += len(found) - len(found.lstrip(EDGES))
-                end -= len(found) - len(found.rstrip(EDGES))
-                if start < end and (kind == "secret" or MARKED.search(texts[i], start, end)):
-                    out[i].append((kind, start, end))
+    lines = [(i, line) for i, text in enumerate(texts) for line in text.split("\n")]
+    words = [line.split() for _, line in lines]
+    starts = np.cumsum([2, *(len(line) + 2 for line in words)])
+    real = np.ones(starts[-1], bool)
+    real[starts - 1] = real[starts - 2] = False
+    labels = scores.model.decode_long(scores.of(words), real)
+    for number in np.unique(np.searchsorted(starts, np.flatnonzero(labels), "right") - 1).tolist():
+        i, line = lines[number]
+        before = sum(len(other) + 1 for j, other in lines[bisect_left(lines, i, key=itemgetter(0)) : number])
+        tags, spans = labels[starts[number] :][: len(words[number])], [t.span() for t in TOKEN.finditer(line)]
+        cuts = np.flatnonzero(np.diff(tags)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(tags)], strict=True):
+            found = line[spans[a][0] : spans[b - 1][1]]
+            start = spans[a][0] + len(found) - len(found.lstrip(EDGES))
+            end, kind = spans[b - 1][1] - len(found) + len(found.rstrip(EDGES)), scores.model.labels[tags[a]]
+            if kind and start < end and (kind == "secret" or MARKED.search(line, start, end)):
+                if kind == "secret" and (m := ASSIGNED.search(line, start, end)):
+                    start = m.end() - 1
+                out[i].append((kind, before + start, before + end))
     return out
 
 
-def all_spans(texts: list[str], model: SequenceModel) -> list[list[tuple[str, int, int, bool]]]:
+def all_spans(texts: list[str], model: TokenScores) -> list[list[tuple[str, int, int, bool]]]:
     """(kind, start, end, by pattern) of each text's spans, by start and kind."""
     out = []
     for text, added in zip(texts, model_spans(texts, model), strict=True):
@@ -191,10 +281,11 @@ def find_personal_data(
     fitted = model or fit_examples()
     arrow = to_arrow_type(_parse_datatype_string(SPANS))
 
-    def find(batch: pa.Array) -> pa.Array:
-        return pa.array(all_spans([t or "" for t in batch.to_pylist()], fitted), type=arrow)
+    def start():
+        scores = TokenScores(fitted)
+        return in_parts(lambda part: pa.array(all_spans([t or "" for t in part.to_pylist()], scores), type=arrow), arrow)
 
-    return documents.withColumn(column, batch_column(SPANS, lambda: in_parts(find, arrow))(F.col(text)))
+    return documents.withColumn(column, batch_column(SPANS, start)(F.col(text)))
 
 
 def mask(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
@@ -214,9 +305,14 @@ def mask_personal_data(documents: DataFrame, text: str = "text", model: Sequence
     """
     fitted = model or fit_examples()
 
-    def masked(batch: pa.Array) -> pa.Array:
-        texts = batch.to_pylist()
-        found = all_spans([t or "" for t in texts], fitted)
-        return pa.array([t and mask(t, spans) for t, spans in zip(texts, found, strict=True)], pa.string())
+    def start():
+        scores = TokenScores(fitted)
+
+        def masked(part: pa.Array) -> pa.Array:
+            texts = part.to_pylist()
+            found = all_spans([t or "" for t in texts], scores)
+            return pa.array([t and mask(t, spans) for t, spans in zip(texts, found, strict=True)], pa.string())
+
+        return in_parts(masked, pa.string())
 
-    return documents.withColumn(text, batch_column("string", lambda: in_parts(masked, pa.string()))(F.col(text)))
+    return documents.withColumn(text, batch_column("string", start)(F.col(text)))

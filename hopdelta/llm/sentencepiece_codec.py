@@ -21,7 +21,7 @@ from pyspark.sql.types import _parse_datatype_string
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from hopdelta.llm.columns import batch_column, in_parts
+from hopdelta.llm.columns import batch_column, free_name, in_parts
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
@@ -46,7 +46,7 @@ def merges(pieces: list) -> list[tuple[str, str]]:
 class Codec:
     """Encodes texts with a SentencePiece model given as the bytes of its file."""
 
-    def __init__(self, model: bytes, cached_words: int = 150_000):
+    def __init__(self, model: bytes, cached_words: int = 60_000):
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         self.library = SentencePieceProcessor(model_proto=model)
@@ -198,9 +198,9 @@ def encode_texts(documents: DataFrame, model_path: str, text: str = "text") -> D
     """
     with open(model_path, "rb") as file:
         coded = codec_column(file.read())
-    names = ["token_ids", "same_as_library", "round_trip"]
-    out = documents.withColumn("coded text", coded(F.col(text)))
-    return out.withColumns({name: F.col("coded text")[name] for name in names}).drop("coded text")
+    names, whole = ["token_ids", "same_as_library", "round_trip"], free_name(documents, "coded text")
+    out = documents.withColumn(whole, coded(F.col(text)))
+    return out.withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
 
 
 def decode_tokens(rows: DataFrame, model_path: str, token_ids: str = "token_ids", text: str = "text") -> DataFrame:

@@ -19,6 +19,28 @@ class SequenceModel:
         numbers = [[self.features.get(f, 0) for f in token] for token in tokens]
         return self.emission[np.array(numbers)].sum(1)
 
+    def decode_long(self, scores: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """The best label of every row of ``scores``; rows that aren't ``real`` part sequences and get label 0.
+
+        A row whose label 0 is so much better than any other that no neighbours could
+        outweigh it has that label on the best path.  It cuts its sequence in two exactly,
+        so only the short runs between such rows need the search for the best path.
+        """
+        move = self.transition
+        #: The most that label l can gain over label 0 through its neighbours, or through one at a sequence's end.
+        gain = np.maximum((move - move[:, :1]).max(0), 0) + np.maximum((move - move[:1]).max(1), 0)
+        sure = ~real | (scores[:, :1] - scores > gain)[:, 1:].all(1)
+        edges = np.flatnonzero(np.diff(np.concatenate(([1], sure, [1]))))
+        labels, runs = np.zeros(len(scores), np.int16), []
+        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+            run = scores[a:b].copy()
+            run[0] += move[0] if a and real[a - 1] else 0
+            run[-1] += move[:, 0] if b < len(real) and real[b] else 0
+            runs.append(run)
+        for a, found in zip(edges[::2].tolist(), self.decode(runs), strict=True):
+            labels[a : a + len(found)] = found
+        return labels
+
     def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
         """The best labels of each sequence of token scores, all sequences at once."""
         order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopdelta.llm.columns import bytes_column
+from hopdelta.llm.columns import bytes_column, free_name
 from hopdelta.operators.graph import connected_components
 from hopdelta.session import checkpoint_root
 
@@ -208,7 +208,8 @@ def keep_first_of_each(
     """
     _, groups = near_duplicate_groups(documents, key, text, shingle, distance)
     firsts = groups.select("first.key", "first.hash").distinct()
-    named = documents.withColumn("text hash", F.xxhash64(text))
-    same = named[key].eqNullSafe(firsts["key"]) & (named["text hash"] == firsts["hash"])
-    kept = named.join(firsts, same, "left_semi").dropDuplicates([key, "text hash"])
+    hashed = free_name(documents, "text hash")
+    named = documents.withColumn(hashed, F.xxhash64(text))
+    same = named[key].eqNullSafe(firsts["key"]) & (named[hashed] == firsts["hash"])
+    kept = named.join(firsts, same, "left_semi").dropDuplicates([key, hashed])
     return kept.select(documents.columns)

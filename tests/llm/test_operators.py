@@ -62,7 +62,10 @@ def test_benchmark_blocks_find_the_same(spark):
     docs = spark.createDataFrame([(i, text(30)) for i in range(50)], "doc_id long, text string")
     bench = spark.createDataFrame([(i, text(6)) for i in range(20)], "item_id long, text string")
     whole = decontamination.find_benchmark(docs, bench, length=4).collect()
-    assert decontamination.find_benchmark(docs, bench, length=4, block_words=30).collect() == whole
+    parts = decontamination.find_benchmark(docs, bench, length=4, block_words=12)
+    assert parts.collect() == whole
+    # Earlier blocks are checkpointed, so only the last one's words are in this plan.
+    assert parts._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert any(row.findings["items"] for row in whole)
 
 

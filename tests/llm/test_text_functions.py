@@ -78,7 +78,7 @@ def test_sequence_model_decodes_the_best_path():
 
 
 def test_model_finds_secrets_by_their_surroundings():
-    model = personal_data.fit_examples()
+    model = personal_data.TokenScores(personal_data.fit_examples())
     key = "5d" * 20
     texts = [f'now token = "{key}" here', "in 2021 we sold 14 boxes", "", "no digits"]
     assert personal_data.model_spans(texts, model) == [[("secret", 13, 53)], [], [], []]
@@ -86,13 +86,51 @@ def test_model_finds_secrets_by_their_surroundings():
 
 def test_secrets_of_letters_only_are_masked():
     # The secrets are made up for this test.
-    model = personal_data.fit_examples()
+    model = personal_data.TokenScores(personal_data.fit_examples())
     texts = [
+        "PASS=hunterhunter", "auth = qwertzuiopasdf", "Her pin code: tulipgarden",
         "password = correcthorsebattery", "now password: bluewhalesong", 'the "api_key": "abcdefghijkl" here',
-        "The secret ingredient is love.", "Enter your password to continue.", "Key findings: the market grew.",
+        "The word puzzle key: happiness.", "The secret ingredient is love.", "Enter your password to continue.", "Key findings: the market grew.",
     ]
     found = [personal_data.mask(t, s) for t, s in zip(texts, personal_data.all_spans(texts, model), strict=True)]
-    assert found == ["password = <SECRET>", "now password: <SECRET>", 'the "api_key": "<SECRET>" here', *texts[3:]]
+    masked = ["PASS=<SECRET>", "auth = <SECRET>", "Her pin code: <SECRET>", "password = <SECRET>", "now password: <SECRET>"]
+    assert found == [*masked, 'the "api_key": "<SECRET>" here', *texts[6:]]
+
+
+def test_scores_of_lines_are_the_sums_of_their_features():
+    fitted = personal_data.fit_examples()
+    scores = personal_data.TokenScores(fitted, kept=40)
+    lines = [t.split() for t in random_texts(["key", "the", " ", " ", "=", '"', ":", "a1", "Xé", "7", "password"], 400, 25)]
+    for some in (lines[i : i + 20] for i in range(0, len(lines), 20)):
+        got = scores.of(some)
+        for line in some:
+            want = [personal_data.token_features(line, i) for i in range(len(line))]
+            assert not line or np.allclose(got[2 : 2 + len(line)], fitted.scores(want))
+            got = got[2 + len(line) :]
+
+
+def test_long_sequences_are_cut_without_changing_the_best_path():
+    rng = np.random.default_rng(2)
+    model = SequenceModel({}, ["", "a", "b"], np.zeros((1, 3)), rng.normal(size=(3, 3)))
+    scores = rng.normal(size=(3000, 3)) * 3 + [4, 0, 0]
+    real = rng.random(3000) > 0.05
+    want = np.zeros(3000, int)
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], real, [0]))))
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        want[a:b] = model.decode([scores[a:b]])[0]
+    assert 0 < np.count_nonzero(want) and (model.decode_long(scores, real) == want).all()
+
+
+def test_cards_and_phones_match_their_patterns():
+    for text in random_texts(["4", "0", "27", "9", "1", " ", "-", "+", "(", ")", ".", "a"], 6000, 30, 4):
+        want = []
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(c) for c in reversed(m[0]) if c.isdigit()]
+            doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)]
+            want += [("card", *m.span())] * (12 <= len(digits) <= 19 and sum(doubled) % 10 == 0)
+        for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+            want += [("phone", *m.span())] * (9 <= len(re.findall("[0-9]", m[0])) <= 15)
+        assert [s for s in personal_data.pattern_spans(text) if s[0] in ("card", "phone")] == want
 
 
 def test_statistics_match_a_plain_count():
@@ -292,3 +330,25 @@ def test_token_ids_equal_the_library():
     assert [np.frombuffer(ids, np.int32).tolist() for ids, _, _ in coded] == theirs
     assert [x[2] for x in coded] == [a == b for a, b in zip(texts, back, strict=True)]
     assert [codec.decode(ids) for ids in theirs] == back
+
+
+STORY = "Many words of the story. " * 9
+
+
+def test_cards_of_other_articles_are_left_out():
+    card = "<article><h3>Another story</h3><p>What it is about, in a sentence.</article>"
+    page = f"<body><div class=page><article><h1>Title</h1><p>{STORY}</article><div class=related>{card * 3}</div></div>"
+    assert page_text.extract_text({"html": page, "path": None}) == f"Title\n{STORY.strip()}"
+
+
+def test_a_name_with_another_word_is_kept():
+    page = f"<body><article><h1>Title</h1><p>{STORY}<div class=share-price><p>The price rose to nine.</div></article>"
+    assert page_text.extract_text({"html": page, "path": None}) == f"Title\n{STORY.strip()}\nThe price rose to nine."
+
+
+def test_the_path_of_the_host_leaves_a_stray_box_out():
+    box = "<div class=x><p>A box that has nothing to do with it.</div>"
+    page = f"<body><div class=page><div class=story><h1>Title</h1><p>{STORY}</div>{box}</div>"
+    alone = page_text.extract_text({"html": page, "path": None})
+    assert "A box" in alone
+    assert page_text.extract_text({"html": page, "path": "body>div.page>div.story"}) == f"Title\n{STORY.strip()}"
