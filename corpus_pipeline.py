@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopdelta.llm import decontamination, jobs, personal_data, quality_model, sentencepiece_codec, simhash
+from hopdelta.llm.columns import free_name
 from hopdelta.session import scratch_path
 
 
@@ -19,7 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model scores below the threshold."""
     model = quality_model.learn_quality(docs, jobs.table(spark, sf_dir, "labels"), metadata=jobs.size_class())
     score = quality_model.score_column(model, metadata=jobs.size_class())
-    return docs.withColumn("quality score", score).where(F.col("quality score") >= jobs.GOOD).select(docs.columns)
+    name = free_name(docs, "quality score")
+    return docs.withColumn(name, score).where(F.col(name) >= jobs.GOOD).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
