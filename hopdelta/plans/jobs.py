@@ -25,7 +25,9 @@ from hopdelta.operators.binning import (
     time_bins,
 )
 from hopdelta.operators.cleaning import drop_failed_traceroutes
+from hopdelta.operators.change_points import delay_change_points
 from hopdelta.operators.comparison import compare_periods
+from hopdelta.operators.controls import anchor_control_delay
 from hopdelta.operators.detection import (
     delay_alarms,
     link_baseline,
@@ -33,6 +35,7 @@ from hopdelta.operators.detection import (
     link_states,
     scored_rows,
 )
+from hopdelta.operators.faults import fault_localisation
 from hopdelta.operators.forwarding import forwarding_anomalies
 from hopdelta.operators.graph import connected_components
 from hopdelta.operators.incidents import network_incidents
@@ -352,6 +355,21 @@ def target_service_levels_job(spark, data_dir, p: DetectionParams = STUDY):
     return target_service_levels(records, table(spark, data_dir, "probes"), p)
 
 
+def fault_localisation_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Per bin, the few routers that together explain all slowed and failed runs."""
+    return fault_localisation(table(spark, data_dir, "traceroutes"), p)
+
+
+def delay_change_points_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Every lasting shift of a link's median delay, with its date, size and direction."""
+    return delay_change_points(link_current_state(samples(spark, data_dir, p), p))
+
+
+def anchor_control_delay_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Runs beside the anchors' nearest runs to the same target, to tell access from target trouble."""
+    return anchor_control_delay(table(spark, data_dir, "traceroutes"), table(spark, data_dir, "probes"), p)
+
+
 def last_mile_delay_job(spark, data_dir, p: DetectionParams = STUDY):
     """Queueing delay between homes and their access networks, per network and bin."""
     return last_mile_delay(traces(spark, data_dir), table(spark, data_dir, "probes"), p)
