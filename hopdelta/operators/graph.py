@@ -12,7 +12,7 @@ long however many rounds a wide component needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopdelta.session import checkpoint_root
@@ -62,3 +62,35 @@ def connected_components(
         labels = moved.select(*group, node, "label")
     sizes = labels.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, on=[*group, "label"]).select(*group, node, F.col("label").alias("component"), "size")
+
+
+def core_levels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``ip``, ``degree`` and ``core`` of every node of an undirected graph.
+
+    ``core`` is the largest k for which a node belongs to a set of nodes with at least k
+    neighbours each within the set.  Nodes start at their degree and fall, round by
+    round, to the largest k that k of their neighbours still have; where no node falls any
+    more, that is the core.  Neighbours are counted by level before they meet, so a
+    hub is no heavier than the number of levels.  Every round is checkpointed.
+    """
+    checkpoint_root(nodes.sparkSession)
+    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    both = pairs.union(pairs.select("dst", "src")).distinct().checkpoint()
+    degrees = both.groupBy(F.col("src").alias("ip")).agg(F.count(F.lit(1)).alias("degree"))
+    levels = degrees.select("ip", F.col("degree").alias("core")).checkpoint()
+    higher = Window.partitionBy("ip").orderBy(F.desc("level"))
+    while True:
+        counts = (
+            both.join(levels.select(F.col("ip").alias("dst"), F.col("core").alias("level")), "dst")
+            .groupBy(F.col("src").alias("ip"), "level")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        reached = counts.select("ip", F.least("level", F.sum("n").over(higher)).alias("core")).groupBy("ip").agg(F.max("core").alias("now"))
+        moved = levels.join(reached, "ip").select("ip", F.least("core", "now").alias("core"), F.col("core").alias("before")).checkpoint()
+        levels = moved.select("ip", "core")
+        if moved.where(F.col("core") < F.col("before")).isEmpty():
+            break
+    known = degrees.join(levels, "ip")
+    return nodes.select("ip").distinct().join(known, "ip", "left").select(
+        "ip", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"), F.coalesce("core", F.lit(0)).cast("int").alias("core")
+    )

@@ -35,9 +35,10 @@ from hopdelta.operators.detection import (
     link_states,
     scored_rows,
 )
+from hopdelta.operators.cycles import link_daily_cycle
 from hopdelta.operators.faults import fault_localisation
 from hopdelta.operators.forwarding import forwarding_anomalies
-from hopdelta.operators.graph import connected_components
+from hopdelta.operators.graph import connected_components, core_levels
 from hopdelta.operators.incidents import network_incidents
 from hopdelta.operators.last_mile import last_mile_delay
 from hopdelta.operators.links import (
@@ -48,10 +49,12 @@ from hopdelta.operators.links import (
     infer_links,
     link_samples,
 )
+from hopdelta.operators.networks import router_networks
+from hopdelta.operators.outages import target_outages
 from hopdelta.operators.paths import probe_path_changes
 from hopdelta.operators.quantiles import exact_order_stats
 from hopdelta.operators.reroutes import alarm_reroutes, rerouted_probes
-from hopdelta.operators.service_levels import target_service_levels
+from hopdelta.operators.service_levels import reachability_subtotals, target_service_levels
 from hopdelta.operators.stats import (
     link_bin_samples,
     link_bin_stats,
@@ -370,6 +373,21 @@ def anchor_control_delay_job(spark, data_dir, p: DetectionParams = STUDY):
     return anchor_control_delay(table(spark, data_dir, "traceroutes"), table(spark, data_dir, "probes"), p)
 
 
+def target_outages_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Periods in which several probes at once failed to reach a target."""
+    return target_outages(table(spark, data_dir, "traceroutes"), p)
+
+
+def reachability_subtotals_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Reachability and distinct probes by network, country and protocol, with all subtotals."""
+    return reachability_subtotals(table(spark, data_dir, "traceroutes"), table(spark, data_dir, "probes"), p)
+
+
+def link_daily_cycle_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Strength, peak hour and significance of each link's daily cycle."""
+    return link_daily_cycle(link_current_state(samples(spark, data_dir, p), p))
+
+
 def last_mile_delay_job(spark, data_dir, p: DetectionParams = STUDY):
     """Queueing delay between homes and their access networks, per network and bin."""
     return last_mile_delay(traces(spark, data_dir), table(spark, data_dir, "probes"), p)
@@ -566,11 +584,26 @@ def orphan_measurement_references_job(spark, data_dir):
 # Topology
 
 
-def router_components_job(spark, data_dir, p: DetectionParams = STUDY):
+def router_graph(spark, data_dir, p: DetectionParams) -> tuple[DataFrame, DataFrame]:
+    """The observed links as ``src, dst`` and their addresses as ``ip``."""
     links = samples(spark, data_dir, p).select("ip1", "ip2").distinct()
-    nodes = links.select(F.explode(F.array("ip1", "ip2")).alias("ip"))
-    edges = links.select(F.col("ip1").alias("src"), F.col("ip2").alias("dst"))
-    return connected_components(edges, nodes)
+    return links.select(F.col("ip1").alias("src"), F.col("ip2").alias("dst")), links.select(F.explode(F.array("ip1", "ip2")).alias("ip"))
+
+
+def router_components_job(spark, data_dir, p: DetectionParams = STUDY):
+    return connected_components(*router_graph(spark, data_dir, p))
+
+
+def router_core_levels_job(spark, data_dir, p: DetectionParams = STUDY):
+    """How deep each router sits in the meshed core of the observed topology."""
+    checkpoint_root(spark)
+    edges = router_graph(spark, data_dir, p)[0].checkpoint()
+    return core_levels(edges, edges.select(F.explode(F.array("src", "dst")).alias("ip")))
+
+
+def router_networks_job(spark, data_dir, p: DetectionParams = STUDY):
+    """The network of each router address, by the longest prefix shared with a probe."""
+    return router_networks(router_graph(spark, data_dir, p)[1], table(spark, data_dir, "probes"))
 
 
 def alarm_components_job(spark, data_dir, p: DetectionParams = STUDY):

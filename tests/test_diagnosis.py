@@ -146,3 +146,45 @@ def test_controls_match_a_search_of_all_anchor_runs(spark, sf, records):
     got = [tuple(row) for row in jobs.anchor_control_delay_job(spark, sf).collect()]
     assert {"access", "target"} <= {row[-1] for row in want}
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_outages_match_a_look_at_every_second(spark, sf, records):
+    tries = defaultdict(lambda: defaultdict(dict))
+    for x in records:
+        if x["dst_addr"] is not None:
+            seen = tries[x["dst_addr"]][x["prb_id"]]
+            seen[x["timestamp"]] = seen.get(x["timestamp"], False) or target_rtt(x) is not None
+    want = []
+    for target, probes in tries.items():
+        spans = []
+        for probe, seen in probes.items():
+            times = sorted(seen)
+            for at, following in itertools.zip_longest(times, times[1:], fillvalue=math.inf):
+                if not seen[at]:
+                    spans.append((at, min(following, at + 14400), probe))
+        edges = sorted({t for span in spans for t in span[:2]})
+        start, most = None, 0
+        for at in edges:
+            failing = sum(a <= at < b for a, b, _ in spans)
+            if failing >= 3:
+                start, most = (at if start is None else start), max(most, failing)
+            elif start is not None:
+                failed = {probe for a, b, probe in spans if a < at and b > start}
+                reached = {probe for probe, seen in probes.items() if any(ok and start <= t < at for t, ok in seen.items())}
+                want.append((target, start, at, len(failed), most, len(reached)))
+                start, most = None, 0
+    got = sorted(map(tuple, jobs.target_outages_job(spark, sf).collect()))
+    assert want and got == sorted(want)
+
+
+def test_subtotals_match_plain_groups(spark, sf, records):
+    known = {r.prb_id: (r.asn_v4, r.country_code and r.country_code.upper()) for r in jobs.table(spark, sf, "probes").collect()}
+    groups = defaultdict(list)
+    for x in records:
+        values = (*known.get(x["prb_id"], (None, None)), x["proto"])
+        for split in itertools.product((False, True), repeat=3):
+            key = (*split, *(v if s else None for v, s in zip(values, split, strict=True)))
+            groups[key].append((target_rtt(x) is not None, x["prb_id"]))
+    want = [(*key, len(runs), sum(ok for ok, _ in runs), len({probe for _, probe in runs})) for key, runs in groups.items()]
+    got = [tuple(r) for r in jobs.reachability_subtotals_job(spark, sf).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
