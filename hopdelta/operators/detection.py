@@ -103,7 +103,7 @@ def score_links(staged: DataFrame, p: DetectionParams) -> DataFrame:
     """Baseline and alarm flag for each qualifying bin of each link.
 
     ``staged`` has ``ip1, ip2, q`` with ``q`` the link's qualifying bins in time
-    order.  With at most ``warmup`` bins the baseline is the values themselves.
+    order; other columns are kept.  With at most ``warmup`` bins the baseline is the values themselves.
     With more, bins ``k <= warmup + 1`` take the median of the first ``warmup``
     values, and later bins are smoothed: ``ref(k) = (1 - a) ref(k-1) + a x(k)``
     in double, computed in order.  Alarms are tested from ``k = warmup + 2``
@@ -115,8 +115,9 @@ def score_links(staged: DataFrame, p: DetectionParams) -> DataFrame:
     """
     warm = p.warmup
     q = F.col("q")
+    kept = [c for c in staged.columns if c != "q"]
     staged = staged.select(
-        *LINK,
+        *kept,
         q,
         F.transform(q, lambda r: r["median"]).alias("xm"),
         F.transform(q, lambda r: r["ci_low"]).alias("xl"),
@@ -145,7 +146,7 @@ def score_links(staged: DataFrame, p: DetectionParams) -> DataFrame:
             tested.alias("is_tested"),
         )
 
-    with_ref = folded.select(*LINK, F.transform(q, scored).alias("s0"))
+    with_ref = folded.select(*kept, F.transform(q, scored).alias("s0"))
     shift = F.lit(float(p.min_shift_ms))
 
     def flag(e: Column) -> Column:
@@ -153,7 +154,7 @@ def score_links(staged: DataFrame, p: DetectionParams) -> DataFrame:
         shifted = F.abs(e["median"] - e["ref_median"]) > shift
         return e.withField("is_alarm", e["is_tested"] & disjoint & shifted)
 
-    return with_ref.select(*LINK, F.transform(F.col("s0"), flag).alias("scored"))
+    return with_ref.select(*kept, F.transform(F.col("s0"), flag).alias("scored"))
 
 
 BASELINE_COLUMNS = [

@@ -29,7 +29,7 @@ from hopdelta.sources.landed import (
     quarantined_lines,
 )
 from hopdelta.session import checkpoint_root
-from hopdelta.streaming.batch_log import read_log, write_batch
+from hopdelta.streaming.batch_log import exists, read_log, write_batch
 
 LATENESS_S = 2 * SECONDS_PER_DAY
 LINK_BIN = ["ip1", "ip2", "bin"]
@@ -91,17 +91,30 @@ BIN_COUNT_SCHEMA = T.StructType(
 )
 
 
-def _progress(spark: SparkSession, root: str, before_batch: int):
-    log = read_log(spark, f"{root}/progress", PROGRESS_SCHEMA)
-    row = log.where(F.col("batch") < F.lit(before_batch)).agg(F.max("max_stored").alias("m")).first()
-    return row["m"] if row else None
+TOTALS_SCHEMA = T.StructType([T.StructField("bin", T.LongType()), T.StructField("n", T.LongType())])
+
+
+def _before(spark: SparkSession, root: str, batch_id: int):
+    """What the batch before this one wrote about its progress, None for the first."""
+    last = f"{root}/progress/batch={batch_id - 1}"
+    return spark.read.parquet(last).first() if batch_id and exists(spark, last) else None
+
+
+def _latest(batch: DataFrame, before) -> int | None:
+    """The latest arrival seen so far."""
+    seen = [batch.agg(F.max("stored_timestamp")).first()[0], before and before["max_stored"]]
+    return max((s for s in seen if s is not None), default=None)
 
 
 def start_bin_counts(
     records: DataFrame, root: str, checkpoint: str, p: DetectionParams,
     lateness_s: int = LATENESS_S, available_now: bool = True,
 ) -> StreamingQuery:
-    """Count records per bin under the lateness rule; closed bins go to ``root/closed``."""
+    """Count records per bin under the lateness rule; closed bins go to ``root/closed``.
+
+    The totals of bins that are still open go from batch to batch, so a batch reads
+    no more of the past than these.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,19 +126,18 @@ def start_bin_counts(
             F.count(F.when(ok, F.lit(1))).alias("n"), F.count(F.when(~ok, F.lit(1))).alias("n_dropped")
         )
         write_batch(contrib, f"{root}/counts", batch_id)
-        before = _progress(spark, root, batch_id)
-        now = batch.agg(F.max("stored_timestamp").alias("m")).first()["m"]
-        latest = max(x for x in (before, now) if x is not None) if (before or now) else None
+        before = _before(spark, root, batch_id)
+        latest, earlier = _latest(batch, before), before and before["max_stored"]
+        new = spark.read.schema(BIN_COUNT_SCHEMA).parquet(f"{root}/counts/batch={batch_id}").select("bin", "n")
+        if before:
+            new = new.where(_between(p, lateness_s, earlier, None)).union(
+                spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/open/batch={batch_id - 1}")
+            )
+        totals = new.groupBy("bin").agg(F.sum("n").alias("n"))
+        closing = _between(p, lateness_s, None, latest) if latest is not None else F.lit(False)
+        write_batch(totals.where(closing), f"{root}/closed", batch_id)
+        write_batch(totals.where(~closing), f"{root}/open", batch_id)
         write_batch(spark.createDataFrame([(latest,)], PROGRESS_SCHEMA), f"{root}/progress", batch_id)
-        if latest is None:
-            return
-        close = F.col("bin") + F.lit(p.window + lateness_s)
-        closing = close < F.lit(latest)
-        if before is not None:
-            closing = closing & (close >= F.lit(before))
-        totals = read_log(spark, f"{root}/counts", BIN_COUNT_SCHEMA).where(F.col("batch") <= batch_id)
-        closed = totals.groupBy("bin").agg(F.sum("n").alias("n")).where(closing)
-        write_batch(closed, f"{root}/closed", batch_id)
 
     return _start(records, each, checkpoint, available_now)
 
@@ -205,33 +217,74 @@ def _qualifying(counts: DataFrame, p: DetectionParams) -> DataFrame:
     return stats.where(F.col("n") >= F.lit(p.min_samples)).select(*STATS_SCHEMA.fieldNames())
 
 
-def _alarms_of(fresh: DataFrame, closed: DataFrame, p: DetectionParams) -> DataFrame:
-    """Alarms of the bins in ``fresh``, with ``closed`` as their links' past."""
-    past = closed.join(fresh.select("ip1", "ip2").distinct(), on=["ip1", "ip2"], how="left_semi")
-    staged = past.unionByName(fresh).groupBy("ip1", "ip2").agg(
-        F.sort_array(
-            F.collect_list(F.struct("bin", "n", "median", "ci_low", "ci_high", "low_offset", "high_offset"))
-        ).alias("q")
-    )
-    return delay_alarms(score_links(staged, p)).join(fresh.select(*LINK_BIN), on=LINK_BIN, how="left_semi")
+#: One row per link: its evaluated bins so far, and the bins from which its baseline goes on.
+LINKS_SCHEMA = T.StructType(
+    [
+        T.StructField("ip1", T.StringType()),
+        T.StructField("ip2", T.StringType()),
+        T.StructField("k", T.IntegerType()),
+        T.StructField("head", T.ArrayType(T.StructType(STATS_SCHEMA.fields[2:]))),
+    ]
+)
+#: The latest arrival, the folders that hold samples of open bins, and the batch that last wrote the links.
+ALARM_PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("max_stored", T.LongType()),
+        T.StructField(
+            "open", T.ArrayType(T.StructType([T.StructField("bin", T.LongType()), T.StructField("batch", T.LongType())]))
+        ),
+        T.StructField("links", T.LongType()),
+    ]
+)
 
 
-def close_bins(
-    spark: SparkSession, root: str, p: DetectionParams, batch_id: int,
-    before: int | None, latest: int, lateness_s: int = LATENESS_S,
-) -> None:
-    """Finalise the bins that closed in this batch and append their alarms.
+def _scored(fresh: DataFrame, links: DataFrame, p: DetectionParams) -> DataFrame:
+    """Score newly closed bins, going on from each link's saved baseline.
 
-    The baseline of each touched link is refolded from its closed qualifying
-    bins, whose number the period bounds; only alarms of the newly closed
-    bins are written.
+    The saved head is scored again in front of the new bins.  A link past its warm-up
+    has a head of constant bins at its last baseline, whose own baseline is the same, so
+    the recurrence goes on from exactly there.
     """
-    counts = read_log(spark, f"{root}/counts", COUNTS_SCHEMA).where(F.col("batch") <= batch_id)
-    closing = counts.drop("batch").where(_between(p, lateness_s, before, latest))
-    write_batch(_qualifying(closing, p), f"{root}/closed", batch_id)
-    fresh = spark.read.schema(STATS_SCHEMA).parquet(f"{root}/closed/batch={batch_id}")
-    closed = read_log(spark, f"{root}/closed", STATS_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
-    write_batch(_alarms_of(fresh, closed, p), f"{root}/alarms", batch_id)
+    bins = F.sort_array(F.collect_list(F.struct(*STATS_SCHEMA.fieldNames()[2:]))).alias("new")
+    joined = fresh.groupBy("ip1", "ip2").agg(bins).join(links, ["ip1", "ip2"], "left")
+    head = F.coalesce("head", F.array().cast(LINKS_SCHEMA["head"].dataType))
+    before = (F.coalesce("k", F.lit(0)) - F.size(head)).alias("before")
+    return score_links(joined.select("ip1", "ip2", before, F.size(head).alias("known"), F.concat(head, "new").alias("q")), p)
+
+
+def _new_alarms(scored: DataFrame) -> DataFrame:
+    fresh = F.slice("scored", F.col("known") + 1, F.size("scored"))
+    numbered = F.transform(fresh, lambda e: e.withField("k", e["k"] + F.col("before")))
+    return delay_alarms(scored.select("ip1", "ip2", numbered.alias("scored")))
+
+
+def _saved_links(scored: DataFrame, links: DataFrame, p: DetectionParams) -> DataFrame:
+    """The links' state after the scored bins; links without new bins keep theirs."""
+
+    def bin_with(e: Column, *values: str) -> Column:
+        names = STATS_SCHEMA.fieldNames()[4:7]
+        level = [e[value].alias(name) for name, value in zip(names, values, strict=True)]
+        return F.struct(e["bin"], e["n"], *level, e["low_offset"], e["high_offset"])
+
+    steady = F.array_repeat(bin_with(F.element_at("scored", -1), "ref_median", "ref_low", "ref_high"), p.warmup + 1)
+    young = F.transform("scored", lambda e: bin_with(e, "median", "ci_low", "ci_high"))
+    k = (F.col("before") + F.size("scored")).alias("k")
+    now = scored.select("ip1", "ip2", k, F.when(k > p.warmup, steady).otherwise(young).alias("head"))
+    return now.union(links.join(scored, ["ip1", "ip2"], "left_anti").select(*now.columns))
+
+
+def _links(spark: SparkSession, root: str, before) -> DataFrame:
+    if before is None or before["links"] is None:
+        return spark.createDataFrame([], LINKS_SCHEMA)
+    return spark.read.schema(LINKS_SCHEMA).parquet(f"{root}/links/batch={before['links']}")
+
+
+def _counts_of(spark: SparkSession, root: str, folders: list[tuple[int, int]]) -> DataFrame:
+    """Counted samples of the given (bin, batch) folders, and of no others."""
+    if not folders:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    paths = [f"{root}/counts/batch={batch}/bin={bin_}" for bin_, batch in folders]
+    return spark.read.schema(COUNTS_SCHEMA).option("basePath", f"{root}/counts").parquet(*paths).select(*COUNTS_SCHEMA.fieldNames())
 
 
 def start_delay_alarms(
@@ -240,22 +293,35 @@ def start_delay_alarms(
 ) -> StreamingQuery:
     """Emit delay alarms as bins close.
 
-    Requires a bin width that divides a day, so the per-link calendar never
-    drops a bin and a closed bin's alarm is final.
+    A batch reads its own records, the samples of the bins that close with it and one
+    row per link, however many batches came before.  Requires a bin width that divides a
+    day, so the per-link calendar never drops a bin and a closed bin's alarm is final.
     """
     if SECONDS_PER_DAY % p.window:
         raise ValueError("streaming detection needs a bin width that divides a day")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Partitioned by bin, so finalising closing bins reads only their folders.
         write_batch(_sample_counts(batch, p, lateness_s), f"{root}/counts", batch_id, partition_by=["bin"])
-        before = _progress(spark, root, batch_id)
-        now = batch.agg(F.max("stored_timestamp").alias("m")).first()["m"]
-        latest = max(x for x in (before, now) if x is not None) if (before or now) else None
-        write_batch(spark.createDataFrame([(latest,)], PROGRESS_SCHEMA), f"{root}/progress", batch_id)
-        if latest is not None:
-            close_bins(spark, root, p, batch_id, before, latest, lateness_s)
+        before = _before(spark, root, batch_id)
+        latest, earlier = _latest(batch, before), before and before["max_stored"]
+        closes = p.window + lateness_s
+        written = spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/counts/batch={batch_id}").select("bin").distinct()
+        arrived = [(r["bin"], batch_id) for r in written.collect() if earlier is None or r["bin"] + closes >= earlier]
+        holding = [(f["bin"], f["batch"]) for f in (before["open"] if before else [])] + arrived
+        closing = [f for f in holding if latest is not None and f[0] + closes < latest]
+        links = before and before["links"]
+        if closing:
+            write_batch(_qualifying(_counts_of(spark, root, closing), p), f"{root}/closed", batch_id)
+            fresh = spark.read.schema(STATS_SCHEMA).parquet(f"{root}/closed/batch={batch_id}")
+            known = _links(spark, root, before)
+            checkpoint_root(spark)
+            scored = _scored(fresh, known, p).checkpoint()
+            write_batch(_new_alarms(scored), f"{root}/alarms", batch_id)
+            write_batch(_saved_links(scored, known, p), f"{root}/links", batch_id)
+            links = batch_id
+        still = [f for f in holding if f not in closing]
+        write_batch(spark.createDataFrame([(latest, still, links)], ALARM_PROGRESS_SCHEMA), f"{root}/progress", batch_id)
 
     return _start(records, each, checkpoint, available_now)
 
@@ -265,14 +331,13 @@ def emitted_alarms(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, f"{root}/alarms", ALARM_SCHEMA).drop("batch")
 
 
-def open_alarms(spark: SparkSession, root: str, p: DetectionParams, lateness_s: int = LATENESS_S) -> DataFrame:
+def open_alarms(spark: SparkSession, root: str, p: DetectionParams) -> DataFrame:
     """The alarms that bins still open would raise if nothing more arrived.
 
     They are computed when read and never written, so later records may change
     them and the stream can go on.
     """
-    checkpoint_root(spark)
-    seen = read_log(spark, f"{root}/progress", PROGRESS_SCHEMA).agg(F.max("max_stored")).first()[0]
-    counts = read_log(spark, f"{root}/counts", COUNTS_SCHEMA).drop("batch")
-    fresh = _qualifying(counts.where(_between(p, lateness_s, seen, None)), p).checkpoint()
-    return _alarms_of(fresh, read_log(spark, f"{root}/closed", STATS_SCHEMA).drop("batch"), p)
+    last = read_log(spark, f"{root}/progress", ALARM_PROGRESS_SCHEMA).orderBy(F.desc("batch")).first()
+    folders = [(f["bin"], f["batch"]) for f in last["open"]] if last else []
+    fresh = _qualifying(_counts_of(spark, root, folders), p)
+    return _new_alarms(_scored(fresh, _links(spark, root, last), p))

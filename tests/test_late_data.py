@@ -67,7 +67,7 @@ def test_emitted_alarms_are_never_withdrawn(spark, tmp_path):
         assert set(seen) <= set(emitted) and len(set(emitted)) == len(emitted)
         seen = emitted
         want = delay_alarms(link_states(link_bin_stats(link_samples(everything, P), P), P))
-        got = C.emitted_alarms(spark, out).unionByName(C.open_alarms(spark, out, P, lateness))
+        got = C.emitted_alarms(spark, out).unionByName(C.open_alarms(spark, out, P))
         assert rows(got) == rows(want) != []
     assert len(seen) >= 2
 
