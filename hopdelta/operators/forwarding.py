@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from hopdelta.operators.detection import smoothing_batches
 from hopdelta.operators.links import prepared
 from hopdelta.params import DetectionParams
+from hopdelta.session import checkpoint_root
 
 FLOW = ["ip", "dst_name"]
 LOST = "*"
@@ -50,15 +51,19 @@ def forwarding_anomalies(traces: DataFrame, p: DetectionParams, threshold: float
     Bins with fewer than ``min_samples`` packets are left out.  The baseline is that
     of delay detection, and bins are tested from ``warmup + 2`` on.  The
     correlation runs over next hops with packets now or usually, and needs both
-    sides to vary.
+    sides to vary.  A flow's bins are listed once and joined to its next hops.
     """
+    checkpoint_root(traces.sparkSession)
     total = F.sum("packets").over(Window.partitionBy(*FLOW, "bin"))
-    counted = next_hop_packets(traces, p).withColumn("total", total).where(F.col("total") >= F.lit(p.min_samples))
-    bins = F.sort_array(F.collect_set("bin").over(Window.partitionBy(*FLOW)))
+    packets = next_hop_packets(traces, p).withColumn("total", total).where(F.col("total") >= F.lit(p.min_samples))
+    counted = packets.checkpoint()
+    bins = counted.groupBy(*FLOW).agg(F.sort_array(F.collect_set("bin")).alias("bins"))
+    same = [F.col(f"flow.{c}").eqNullSafe(F.col(f"next.{c}")) for c in FLOW]
+    hops = counted.groupBy(*FLOW, "next_ip").agg(F.map_from_entries(F.collect_list(F.struct("bin", "packets"))).alias("in_bin"))
     series = (
-        counted.withColumn("bins", bins)
-        .groupBy(*FLOW, "next_ip")
-        .agg(F.first("bins").alias("bins"), F.map_from_entries(F.collect_list(F.struct("bin", "packets"))).alias("in_bin"))
+        hops.alias("next")
+        .join(bins.alias("flow"), same)
+        .select(*[f"next.{c}" for c in FLOW], "next_ip", "bins", "in_bin")
         .withColumn("packets", F.transform("bins", lambda b: F.coalesce(F.try_element_at("in_bin", b), F.lit(0).cast("bigint"))))
         .where(F.size("bins") > F.lit(p.warmup + 1))
         .drop("in_bin")

@@ -15,6 +15,7 @@ from hopdelta.functions.columns import exact_diff, is_private, median_of_sorted,
 from hopdelta.operators.links import prepared
 from hopdelta.operators.quantiles import exact_order_stats
 from hopdelta.params import DetectionParams
+from hopdelta.session import checkpoint_root
 
 
 def access_delay(hops: Column, result: Column) -> Column:
@@ -30,10 +31,14 @@ def access_delay(hops: Column, result: Column) -> Column:
 
 
 def last_mile_delay(traces: DataFrame, probes: DataFrame, p: DetectionParams) -> DataFrame:
-    """Per access network and bin: its probes and the median of their queueing delay."""
+    """Per access network and bin: its probes and the median of their queueing delay.
+
+    The probes' medians are checkpointed, as their smallest values need them too.
+    """
+    checkpoint_root(traces.sparkSession)
     delay = access_delay(F.col("hops"), F.col("result")).alias("delay")
     single = prepared(traces, p, ["result"]).select("prb_id", "bin", delay).where("delay IS NOT NULL")
-    per_bin = exact_order_stats(single, ["prb_id", "bin"], "delay", {}).select("prb_id", "bin", "median")
+    per_bin = exact_order_stats(single, ["prb_id", "bin"], "delay", {}).select("prb_id", "bin", "median").checkpoint()
     least = per_bin.groupBy("prb_id").agg(F.min("median").alias("least"))
     networks = probes.where("asn_v4 IS NOT NULL").select("prb_id", "asn_v4").distinct()
     queueing = per_bin.join(least, "prb_id").join(networks, "prb_id").select(

@@ -9,6 +9,7 @@ from hopdelta.functions.columns import bin_of
 from hopdelta.operators.cleaning import not_failed, reply_outcome
 from hopdelta.operators.quantiles import exact_order_stats
 from hopdelta.params import SECONDS_PER_DAY, DetectionParams
+from hopdelta.session import checkpoint_root
 
 LINK = ["ip1", "ip2"]
 
@@ -184,12 +185,13 @@ def sample_chunks(samples: DataFrame, size: int) -> DataFrame:
 def rtt_histogram(samples: DataFrame, classes: int = 20) -> DataFrame:
     """Per link: counts in ``classes`` equal-width classes between its min and max.
 
-    Samples are first counted per distinct value; each link's range is a
-    map-side combined aggregate joined back on the link, so a hot link's
+    Samples are first counted per distinct value and checkpointed, so records are
+    read once; each link's range is a map-side combined aggregate joined back on the link, so a hot link's
     values are streamed through the join (which adaptive execution splits
     when skewed) instead of being held by one window.
     """
-    per_value = samples.groupBy(*LINK, "rtt_diff").agg(F.count(F.lit(1)).alias("cnt"))
+    checkpoint_root(samples.sparkSession)
+    per_value = samples.groupBy(*LINK, "rtt_diff").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
     ranges = per_value.groupBy(*LINK).agg(F.min("rtt_diff").alias("lo"), F.max("rtt_diff").alias("hi"))
     ranged = per_value.join(ranges, on=LINK)
     width = (F.col("hi") - F.col("lo")) / F.lit(float(classes))

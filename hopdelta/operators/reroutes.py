@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hopdelta.operators.links import prepared
 from hopdelta.params import DetectionParams
+from hopdelta.session import checkpoint_root
 
 LINK_BIN = ["ip1", "ip2", "bin"]
 PAIR = ["msm_id", "prb_id"]
@@ -40,12 +41,14 @@ def rerouted_probes(traces: DataFrame, p: DetectionParams) -> DataFrame:
 
     Equal routes of one second count once.  Each pair's distinct times are put
     in order, which gives every time the one before; an equality join then brings
-    the two times' routes together.
+    the two times' routes together.  The routes are checkpointed, so records are read once.
     """
+    checkpoint_root(traces.sparkSession)
     routes = (
         prepared(traces, p)
         .select(*PAIR, "bin", "timestamp", route(F.col("hops")).alias("route"))
         .distinct()
+        .checkpoint()
     )
     times = routes.select(*PAIR, "timestamp").distinct()
     before = F.lag("timestamp").over(Window.partitionBy(*PAIR).orderBy("timestamp"))

@@ -278,29 +278,13 @@ def write_link_evolution_job(spark, data_dir, p: DetectionParams = STUDY):
 
 
 def link_evolution_flat_job(spark, data_dir, p: DetectionParams = STUDY):
-    return link_evolution_flat(link_evolution(states(spark, data_dir, p)))
-
-
-def link_evolution_flat(report: DataFrame) -> DataFrame:
-    """The report with one row per link and evaluated bin; a null-bin row for empty links."""
-    idx = F.posexplode_outer("dates").alias("i", "bin")
-    rows = report.select("*", idx)
-    i = F.col("i")
-
-    def at(path: str):
-        return F.when(i.isNotNull(), F.get(F.col(path), i))
-
-    return rows.select(
-        F.col("link.ip1").alias("ip1"),
-        F.col("link.ip2").alias("ip2"),
-        "bin",
-        at("current.valueMedian").alias("median"),
-        at("current.valueLow").alias("low_offset"),
-        at("current.valueHi").alias("high_offset"),
-        at("reference.valueMedian").alias("ref_median"),
-        at("reference.valueLow").alias("ref_low"),
-        at("reference.valueHi").alias("ref_high"),
-        F.when(i.isNotNull(), F.array_contains("alarmsDates", F.col("bin"))).alias("is_alarm"),
+    return link_evolution_flat(states(spark, data_dir, p))
+
+
+def link_evolution_flat(states: DataFrame) -> DataFrame:
+    """The report with one row per link and evaluated bin; a null-bin row for links without any."""
+    return states.select("ip1", "ip2", F.inline_outer("scored")).select(
+        "ip1", "ip2", "bin", "median", "low_offset", "high_offset", "ref_median", "ref_low", "ref_high", "is_alarm"
     )
 
 
@@ -674,8 +658,9 @@ def link_profile_clusters_job(spark, data_dir, p: DetectionParams = STUDY):
 
 
 def samples_on_calendar_job(spark, data_dir, p: DetectionParams = STUDY):
-    """Link samples whose bin is on the link's calendar."""
-    s = samples(spark, data_dir, p)
+    """Link samples whose bin is on the link's calendar; they are checkpointed, so records are read once."""
+    checkpoint_root(spark)
+    s = samples(spark, data_dir, p).checkpoint()
     return samples_on_calendar(s, link_calendar(s.select("ip1", "ip2", "bin"), p))
 
 

@@ -63,3 +63,27 @@ def test_scan_reads_only_needed_fields(spark, data_root):
 @pytest.mark.parametrize("job", [jobs.router_alarm_degree_job, jobs.baseline_seed_job, jobs.link_evolution_job])
 def test_baselines_are_folded_once(spark, data_root, job):
     assert len(re.findall(r"^\(\d+\) MapInArrow", plan_text(job(spark, f"{data_root}/sf0.01")), re.M)) == 1
+
+
+@pytest.mark.parametrize(
+    "job,scans",
+    [
+        (jobs.rtt_histogram_job, 1), (jobs.samples_on_calendar_job, 1), (jobs.last_mile_delay_job, 1),
+        (jobs.forwarding_anomalies_job, 1), (jobs.fault_localisation_job, 1), (jobs.alarm_reroutes_job, 2),
+    ],
+)
+def test_records_are_read_no_more_often_than_needed(spark, data_root, monkeypatch, job, scans):
+    """Of all plans that run, the checkpoints' included, so many start from the records."""
+    kind = type(spark.range(1))
+    reads, checkpoint = [], kind.checkpoint
+
+    def note(df):
+        reads.append("/traceroutes.parquet" in plan_text(df))
+
+    def noting(df, *args):
+        note(df)
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(kind, "checkpoint", noting)
+    note(job(spark, f"{data_root}/sf0.01"))
+    assert sum(reads) <= scans
