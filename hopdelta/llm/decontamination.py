@@ -85,13 +85,13 @@ def runs_of(hit: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
-def removed_spans(text: str, runs: list) -> str:
+def removed_spans(text: str, runs: list[tuple[int, int]]) -> str:
     """The text without its hit words and what stands between them."""
     words = [m.span() for m in WORD.finditer(text)]
     kept, at = [], 0
-    for run in runs:
-        kept.append(text[at : words[run["start"]][0]])
-        at = words[run["end"] - 1][1]
+    for start, end in runs:
+        kept.append(text[at : words[start][0]])
+        at = words[end - 1][1]
     return "".join([*kept, text[at:]])
 
 
@@ -102,13 +102,15 @@ def find_benchmark(
     length: int = 10,
     block_words: int = 200_000,
     column: str = "findings",
+    cut: bool = False,
 ) -> DataFrame:
     """Add ``column`` to every document: its word count, hit runs and items.
 
     ``benchmark`` has ``item_id`` and ``text``.  All other columns of the
     documents stay; an existing column of this name is replaced.  Null and empty
     texts have no words; items without words are never found, and equal items
-    are each reported.  An empty benchmark finds nothing.
+    are each reported.  An empty benchmark finds nothing.  With ``cut``, field ``rest``
+    is the text without its hit words, and null for texts without any.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").alias("words")).where(
         "item IS NOT NULL AND words IS NOT NULL"
@@ -118,15 +120,16 @@ def find_benchmark(
     out = documents.withColumn(column, F.lit(None).cast(FINDINGS))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
-        scan = scanner([tuple(row) for row in part.collect()], length)
+        last = block == blocks - 1
+        scan = scanner([tuple(row) for row in part.collect()], length, cut and last)
         out = out.withColumn(column, scan(F.struct(F.col(text).alias("text"), F.col(column).alias("findings"))))
-        if block < blocks - 1:
+        if not last:
             checkpoint_root(documents.sparkSession)
             out = out.checkpoint()
     return out
 
 
-def scanner(items: list[tuple[str, str]], length: int):
+def scanner(items: list[tuple[str, str]], length: int, cut: bool):
     """Column function that adds one block's findings to those of earlier blocks."""
 
     def start():
@@ -139,11 +142,13 @@ def scanner(items: list[tuple[str, str]], length: int):
                 for run in before["runs"]:
                     hit[run["start"] : run["end"]] = True
                 found.update(before["items"])
-            return len(words), runs_of(hit), sorted(found)
+            runs = runs_of(hit)
+            rest = (removed_spans(row["text"], runs) if runs else None,) if cut else ()
+            return len(words), runs, sorted(found), *rest
 
         return scan
 
-    return value_column(FINDINGS, start)
+    return value_column(f"{FINDINGS[:-1]}, rest:string>" if cut else FINDINGS, start)
 
 
 def remove_contaminated(
@@ -156,11 +161,7 @@ def remove_contaminated(
     stays and loses its hit words.  The columns are those of ``documents``.
     """
     name = free_name(documents, "benchmark findings")
-    found = find_benchmark(documents, benchmark, text, length, column=name)
-    runs = F.col(name)["runs"]
+    found = find_benchmark(documents, benchmark, text, length, column=name, cut=True)
     if not spans:
-        found = found.where(~F.exists(runs, lambda run: run["end"] - run["start"] >= length))
-    cut = value_column("string", lambda: lambda row: row and removed_spans(row["text"], row["runs"]))
-    hit = F.size(runs) > 0
-    pair = F.when(hit, F.struct(F.col(text).alias("text"), runs.alias("runs")))
-    return found.withColumn(text, F.when(hit, cut(pair)).otherwise(F.col(text))).select(documents.columns)
+        found = found.where(~F.exists(F.col(name)["runs"], lambda run: run["end"] - run["start"] >= length))
+    return found.withColumn(text, F.coalesce(F.col(name)["rest"], text)).select(documents.columns)

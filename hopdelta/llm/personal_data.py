@@ -162,6 +162,8 @@ def fit_examples(examples: tuple[str, ...] = tuple(EXAMPLES)) -> SequenceModel:
     return fit_sequences([([token_features(t, i) for i in range(len(t))], labels) for t, labels in parsed])
 
 
+#: Texts whose lines are decoded together.
+ROWS = 128
 VALUES = list(product((False, True), repeat=4))
 
 
@@ -172,7 +174,7 @@ class TokenScores:
     share a row of parts.  Up to ``kept`` tokens and rows are remembered.
     """
 
-    def __init__(self, model: SequenceModel, kept: int = 150_000):
+    def __init__(self, model: SequenceModel, kept: int = 100_000):
         self.model, self.kept = model, kept
         self.values = {value: i for i, value in enumerate(VALUES)}
         self.named = np.array([[self.sum_of(value_features(n, v)) for v in VALUES] for n in range(len(NAMES))])
@@ -283,7 +285,7 @@ def find_personal_data(
 
     def start():
         scores = TokenScores(fitted)
-        return in_parts(lambda part: pa.array(all_spans([t or "" for t in part.to_pylist()], scores), type=arrow), arrow)
+        return in_parts(lambda part: pa.array(all_spans([t or "" for t in part.to_pylist()], scores), type=arrow), arrow, ROWS)
 
     return documents.withColumn(column, batch_column(SPANS, start)(F.col(text)))
 
@@ -313,6 +315,6 @@ def mask_personal_data(documents: DataFrame, text: str = "text", model: Sequence
             found = all_spans([t or "" for t in texts], scores)
             return pa.array([t and mask(t, spans) for t, spans in zip(texts, found, strict=True)], pa.string())
 
-        return in_parts(masked, pa.string())
+        return in_parts(masked, pa.string(), ROWS)
 
     return documents.withColumn(text, batch_column("string", start)(F.col(text)))
