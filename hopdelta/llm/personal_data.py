@@ -79,10 +79,19 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def letter_case(word: str, lower: str) -> str:
+    """The shape of a word of letters in one of the usual cases, else an empty text."""
+    if word == lower:
+        return "x"
+    if word[1:] == lower[1:]:
+        return "Xx" if word[1:] else "X"
+    return "X" if word == word.upper() else ""
+
+
 def shape(token: str) -> str:
     """Letters as x or X, digits as d, runs shortened: ``AB-1234`` is ``X-d``."""
-    if token.isalpha() and (token.islower() or token.isupper() or token[1:].islower()):
-        return "X" * token[0].isupper() + "x" * token[-1].islower()
+    if token.isalpha() and (case := letter_case(token, token.lower())):
+        return case
     out = re.sub(r"[0-9]+", "d", re.sub(r"[a-z]+", "x", re.sub(r"[A-Z]+", "X", token)))
     return out if len(out) < 12 else f"mixed {len(set(out) & set('xXd'))}"
 
@@ -176,13 +185,18 @@ class TokenScores:
 
     def __init__(self, model: SequenceModel, kept: int = 100_000):
         self.model, self.kept = model, kept
+        self.sums: dict[tuple[int, ...], np.ndarray] = {}
         self.values = {value: i for i, value in enumerate(VALUES)}
         self.named = np.array([[self.sum_of(value_features(n, v)) for v in VALUES] for n in range(len(NAMES))])
         self.words = {f.split(" ")[-1] for f in model.features if re.match(r"(word|(two )?before) \S+$", f)}
+        self.words |= SECRET_WORDS | {"key", "keys"}
         self.forget()
 
     def sum_of(self, features: list[str]) -> np.ndarray:
-        return self.model.emission[[self.model.features.get(f, 0) for f in features]].sum(0)
+        numbers = tuple([self.model.features.get(f, 0) for f in features])
+        if numbers not in self.sums:
+            self.sums[numbers] = self.model.emission[list(numbers)].sum(0)
+        return self.sums[numbers]
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
@@ -191,16 +205,27 @@ class TokenScores:
         self.own, self.two, self.after = (np.empty((0, k)) for _ in range(3))
         self.before, self.facts = np.empty((0, 4, k)), np.empty((0, 4), np.int8)
 
-    def likeness(self, text: str) -> object:
-        """The same for tokens that have the same known features."""
-        core = text.strip(",.;!?")
-        if not core.isalpha():
-            return text
-        word = core.lower()
-        return shape(core), min(len(core), 32) // 4, word if word in self.words else kind_of_name(word)
+    def likeness(self, texts: list[str]) -> list:
+        """For each token a value that is the same for tokens with the same known features."""
+        cores = [text if text.isalpha() else text.strip(",.;!?") for text in texts]
+        words = [core.lower() for core in cores]
+        # All words are searched for parts of secrets' names at once.
+        joined, secret = "\n".join(words), set()
+        for m in SECRET_PARTS.finditer(joined):
+            end = joined.find("\n", m.end())
+            secret.add(joined[joined.rfind("\n", 0, m.start()) + 1 : end if end >= 0 else None])
+        known, out = self.words, []
+        for text, core, word in zip(texts, cores, words, strict=True):
+            if not core.isalpha():
+                out.append(text)
+            elif word in known or word in secret:
+                out.append((word, core))
+            else:
+                out.append((letter_case(core, word) or core, min(len(core), 32) // 4))
+        return out
 
     def learn(self, texts: list[str]) -> None:
-        like = [self.likeness(text) for text in texts]
+        like = self.likeness(texts)
         new = {key: Token(text) for key, text in zip(like, texts, strict=True) if key not in self.rows}
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
         self.numbers.update((text, self.rows[key]) for text, key in zip(texts, like, strict=True))

@@ -31,14 +31,16 @@ class SequenceModel:
         gain = np.maximum((move - move[:, :1]).max(0), 0) + np.maximum((move - move[:1]).max(1), 0)
         sure = ~real | (scores[:, :1] - scores > gain)[:, 1:].all(1)
         edges = np.flatnonzero(np.diff(np.concatenate(([1], sure, [1]))))
-        labels, runs = np.zeros(len(scores), np.int16), []
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-            run = scores[a:b].copy()
-            run[0] += move[0] if a and real[a - 1] else 0
-            run[-1] += move[:, 0] if b < len(real) and real[b] else 0
-            runs.append(run)
-        for a, found in zip(edges[::2].tolist(), self.decode(runs), strict=True):
-            labels[a : a + len(found)] = found
+        starts, ends = edges[::2], edges[1::2]
+        # Neighbours outside a run have label 0, if they are in the same sequence.
+        bounded, inside = np.concatenate((real, [False])), scores.copy()
+        inside[starts] += move[0] * bounded[starts - 1, None]
+        inside[ends - 1] += move[:, 0] * bounded[ends, None]
+        labels, alone = np.zeros(len(scores), np.int16), ends - starts == 1
+        labels[starts[alone]] = inside[starts[alone]].argmax(1)
+        longer = list(zip(starts[~alone].tolist(), ends[~alone].tolist(), strict=True))
+        for (a, b), found in zip(longer, self.decode([inside[a:b] for a, b in longer]), strict=True):
+            labels[a:b] = found
         return labels
 
     def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
