@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopdelta.session import checkpoint_root
@@ -42,19 +42,19 @@ IDS_PER_TEXT = 10_000
 def gather_turns(conversations: DataFrame) -> DataFrame:
     """One row per ``conv_id`` with its ``turns`` in order: a digest of role and text, and the text's UTF-8 bytes.
 
-    Turns without a number come first, turns of equal number in the order of their
-    digests.  Null roles and texts count as empty; rows without ``conv_id`` belong to none.
+    Turns without a number come first, turns of equal number in the order of role and
+    text.  Null roles and texts count as empty; rows without ``conv_id`` belong to none.
     """
-    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    whole = F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text), 256)
-    turn = F.struct(
-        F.col("turn"),
-        F.unhex(F.substring(whole, 1, 32)).alias("digest"),
-        F.octet_length(text).cast("bigint").alias("size"),
-    )
-    ordered = F.sort_array(F.collect_list("t"))
-    rows = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", turn.alias("t")).groupBy("conv_id").agg(ordered.alias("turns"))
-    return rows.select("conv_id", F.transform("turns", lambda t: F.struct(t["digest"], t["size"])).cast(TURNS).alias("turns"))
+    said = F.struct("turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    rows = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", said.alias("t"))
+
+    def digested(t: Column) -> Column:
+        whole = F.sha2(F.concat(F.length(t["role"]).cast("string"), F.lit(":"), t["role"], t["text"]), 256)
+        size = F.octet_length(t["text"]).cast("bigint")
+        return F.struct(F.unhex(F.substring(whole, 1, 32)).alias("digest"), size.alias("size"))
+
+    turns = F.transform(F.sort_array(F.collect_list("t")), digested).cast(TURNS)
+    return rows.groupBy("conv_id").agg(turns.alias("turns"))
 
 
 def list_prefixes(top: frozenset[bytes] = frozenset()):

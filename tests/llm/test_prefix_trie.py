@@ -48,6 +48,7 @@ def test_trie_matches_plain_dictionaries(spark, top_nodes):
         rows += [(conv, None if i == 0 and conv % 7 == 0 else i, *turn, "x") for i, turn in enumerate(turns)]
     rows += [(1000 + c, t, "user", "the same " * 3000, "x") for c in range(60) for t in range(3)]
     rows += [(2000, t, "user", str(t), "x") for t in range(400)] + [(None, 1, "user", "of no conversation", "x")]
+    rows += [(3000 + c, 1, "user", text, "x") for c in range(4) for text in ("second", "first")]
     r.shuffle(rows)
     got = conversation_trie(gather_turns(spark.createDataFrame(rows, TURNS)), top_nodes)
     assert sorted(map(tuple, got.collect()), key=str) == plain(rows)
