@@ -40,6 +40,7 @@ from hopdelta.operators.faults import fault_localisation
 from hopdelta.operators.forwarding import forwarding_anomalies
 from hopdelta.operators.graph import connected_components, core_levels
 from hopdelta.operators.incidents import network_incidents
+from hopdelta.operators.joint_alarms import co_alarming_links
 from hopdelta.operators.last_mile import last_mile_delay
 from hopdelta.operators.links import (
     adjacent_hops,
@@ -342,6 +343,11 @@ def target_service_levels_job(spark, data_dir, p: DetectionParams = STUDY):
     return target_service_levels(records, table(spark, data_dir, "probes"), p)
 
 
+def co_alarming_links_job(spark, data_dir, p: DetectionParams = STUDY):
+    """Groups of links that alarm together in many bins, which hints at a shared cause."""
+    return co_alarming_links(delay_alarms_job(spark, data_dir, p), len(range(p.start, p.end, p.window)))
+
+
 def fault_localisation_job(spark, data_dir, p: DetectionParams = STUDY):
     """Per bin, the few routers that together explain all slowed and failed runs."""
     return fault_localisation(table(spark, data_dir, "traceroutes"), p)

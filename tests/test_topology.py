@@ -1,6 +1,8 @@
 """Graphs of routers, their networks and daily cycles, against plain loops.  All addresses are made up."""
 
 import ipaddress
+import itertools
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -8,6 +10,7 @@ import numpy as np
 
 from hopdelta.operators.cycles import link_daily_cycle
 from hopdelta.operators.graph import connected_components, core_levels
+from hopdelta.operators.joint_alarms import co_alarming_links
 from hopdelta.operators.networks import router_networks
 
 
@@ -108,3 +111,24 @@ def test_daily_cycles_match_least_squares(spark):
     assert {row.ip1: len(row) for row in got} == dict.fromkeys(want, 7)
     for row in got:
         np.testing.assert_allclose(tuple(row)[2:], want[row.ip1], rtol=1e-7, atol=1e-9)
+
+
+def test_groups_of_alarming_links_match_all_subsets(spark):
+    r = random.Random(8)
+    bins = {f"l{i}": {b for b in range(40) if r.random() < r.choice([0.2, 0.5, 0.8])} for i in range(9)}
+    bins |= {"twin": bins["l3"], "always": set(range(40)), "rare": {1, 2, 3, 4}}
+    rows = [(name, "x", b) for name, seen in bins.items() for b in seen] + [("l3", "x", b) for b in bins["l3"]]
+    want = {}
+    for size in range(2, len(bins) + 1):
+        for group in itertools.combinations(sorted(bins), size):
+            common = frozenset.intersection(*[frozenset(bins[name]) for name in group])
+            if len(common) >= 5:
+                # The largest group of each set of common bins comes last.
+                want[common] = group
+    got = co_alarming_links(spark.createDataFrame(rows, "ip1 string, ip2 string, bin long"), 50, parts=3).collect()
+    assert sorted(tuple(link.ip1 for link in row.links) for row in got) == sorted(want.values())
+    common = {group: len(seen) for seen, group in want.items()}
+    for row in got:
+        group = tuple(link.ip1 for link in row.links)
+        lift = common[group] / 50 / math.prod(len(bins[name]) / 50 for name in group)
+        assert (row.n_links, row.n_bins) == (len(group), common[group]) and math.isclose(row.lift, lift)
