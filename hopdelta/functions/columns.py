@@ -51,8 +51,8 @@ def valid_rtt(rtt: Column) -> Column:
 def exact_diff(a: Column, b: Column) -> Column:
     """``a - b`` computed on the decimal forms of both doubles, rounded back to double.
 
-    Plain double subtraction gives ``4.172 - 1.709 = 2.4629999999999996``; this
-    gives ``2.463``.
+    Plain double subtraction gives ``7.31 - 2.68 = 4.629999999999999``; this
+    gives ``4.63``.
     """
     return (a.cast(EXACT) - b.cast(EXACT)).cast("double")
 

@@ -11,7 +11,7 @@ from hopdelta.operators.quantiles import exact_order_stats, value_bucket, value_
 
 def _rows():
     rng = random.Random(7)
-    odd = [0.0, -0.0, 7.0, 7.0, -1e-9, 5e-324, 1e300, -1e300, math.inf, -math.inf, 2.463, 2.463]
+    odd = [0.0, -0.0, 7.0, 7.0, -1e-9, 5e-324, 1e300, -1e300, math.inf, -math.inf, 8.25, 8.25]
     rows = []
     for g in range(40):
         size = rng.choice([1, 2, 3, 4, 5, 11, 60])

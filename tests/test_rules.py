@@ -96,8 +96,8 @@ def test_link_key_keeps_path_sign(spark):
 
 
 def test_exact_difference(spark):
-    recs = [record(1000, path((X, 1.709), (Y, 4.172)))]
-    assert link_samples(frame(spark, recs), P).first().rtt_diff == 2.463
+    recs = [record(1000, path((X, 2.68), (Y, 7.31)))]
+    assert link_samples(frame(spark, recs), P).first().rtt_diff == 4.63
 
 
 def test_calendar_drops_bins_past_whole_days(spark):
