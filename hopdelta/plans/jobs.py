@@ -28,6 +28,7 @@ from hopdelta.operators.cleaning import drop_failed_traceroutes
 from hopdelta.operators.change_points import delay_change_points
 from hopdelta.operators.comparison import compare_periods
 from hopdelta.operators.controls import anchor_control_delay
+from hopdelta.operators.dependencies import target_dependencies
 from hopdelta.operators.detection import (
     delay_alarms,
     link_baseline,
@@ -368,6 +369,11 @@ def target_outages_job(spark, data_dir, p: DetectionParams = STUDY):
     return target_outages(table(spark, data_dir, "traceroutes"), p)
 
 
+def target_dependencies_job(spark, data_dir, p: DetectionParams = STUDY):
+    """The routers that each target's working runs cross, to show single points of failure."""
+    return target_dependencies(table(spark, data_dir, "traceroutes"), p)
+
+
 def reachability_subtotals_job(spark, data_dir, p: DetectionParams = STUDY):
     """Reachability and distinct probes by network, country and protocol, with all subtotals."""
     return reachability_subtotals(table(spark, data_dir, "traceroutes"), table(spark, data_dir, "probes"), p)

@@ -188,3 +188,21 @@ def test_subtotals_match_plain_groups(spark, sf, records):
     want = [(*key, len(runs), sum(ok for ok, _ in runs), len({probe for _, probe in runs})) for key, runs in groups.items()]
     got = [tuple(r) for r in jobs.reachability_subtotals_job(spark, sf).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_dependencies_match_plain_counts(spark, sf, records):
+    runs, crossing = Counter(), Counter()
+    for x in records:
+        if x["result"] and x["result"][0]["result"] is not None and target_rtt(x) is not None:
+            replies = [r for hop in x["result"] for r in hop["result"] or [] if is_valid(r)]
+            target, probe = x["dst_addr"], x["prb_id"]
+            runs[target, probe] += 1
+            crossing.update((target, ip, probe) for ip in {r["from"] for r in replies} - {None, target} if not PRIVATE.match(ip))
+    probes, shares = Counter(target for target, _ in runs), defaultdict(list)
+    for (target, ip, probe), n in crossing.items():
+        shares[target, ip].append(n / runs[target, probe])
+    got = {(r.dst_addr, r.ip): tuple(r)[2:] for r in jobs.target_dependencies_job(spark, sf).collect()}
+    assert got.keys() == shares.keys() != set()
+    for (target, ip), each in shares.items():
+        assert got[target, ip] == (probes[target], len(each), pytest.approx(sum(each) / probes[target]))
+    assert all(0 < dependence <= crossed / all_ for all_, crossed, dependence in got.values())
