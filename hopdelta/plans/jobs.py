@@ -69,6 +69,7 @@ from hopdelta.params import DetectionParams
 from hopdelta.plans.pipeline import analyze_and_count, analyze_link_delays, link_delay_states
 from hopdelta.session import checkpoint_root, scratch_path
 from hopdelta.sources.landed import ingest_lines
+from hopdelta.sources.schemas import TARGET_RUN
 from hopdelta.sources.traceroutes import read_link_reports, read_traceroutes, write_link_reports
 
 log = logging.getLogger(__name__)
@@ -99,6 +100,11 @@ def traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_traceroutes(spark, path, partitions=int(partitions) if partitions else None)
 
 
+def target_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traceroute records with the address they measured; the scan skips reply fields that no job reads."""
+    return spark.read.schema(TARGET_RUN).parquet(f"{data_dir.rstrip('/')}/traceroutes.parquet")
+
+
 def raw_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traceroute records with all their columns."""
     return table(spark, data_dir, "traceroutes").select(*[F.col(f"`{c}`") for c in TRACEROUTE_COLUMNS])
@@ -340,8 +346,7 @@ def network_incidents_job(spark, data_dir, p: DetectionParams = STUDY):
 
 def target_service_levels_job(spark, data_dir, p: DetectionParams = STUDY):
     """Daily reachability and round-trip time of every target, by country of the probes."""
-    records = table(spark, data_dir, "traceroutes")
-    return target_service_levels(records, table(spark, data_dir, "probes"), p)
+    return target_service_levels(target_runs(spark, data_dir), table(spark, data_dir, "probes"), p)
 
 
 def co_alarming_links_job(spark, data_dir, p: DetectionParams = STUDY):
@@ -351,7 +356,7 @@ def co_alarming_links_job(spark, data_dir, p: DetectionParams = STUDY):
 
 def fault_localisation_job(spark, data_dir, p: DetectionParams = STUDY):
     """Per bin, the few routers that together explain all slowed and failed runs."""
-    return fault_localisation(table(spark, data_dir, "traceroutes"), p)
+    return fault_localisation(target_runs(spark, data_dir), p)
 
 
 def delay_change_points_job(spark, data_dir, p: DetectionParams = STUDY):
@@ -361,22 +366,22 @@ def delay_change_points_job(spark, data_dir, p: DetectionParams = STUDY):
 
 def anchor_control_delay_job(spark, data_dir, p: DetectionParams = STUDY):
     """Runs beside the anchors' nearest runs to the same target, to tell access from target trouble."""
-    return anchor_control_delay(table(spark, data_dir, "traceroutes"), table(spark, data_dir, "probes"), p)
+    return anchor_control_delay(target_runs(spark, data_dir), table(spark, data_dir, "probes"), p)
 
 
 def target_outages_job(spark, data_dir, p: DetectionParams = STUDY):
     """Periods in which several probes at once failed to reach a target."""
-    return target_outages(table(spark, data_dir, "traceroutes"), p)
+    return target_outages(target_runs(spark, data_dir), p)
 
 
 def target_dependencies_job(spark, data_dir, p: DetectionParams = STUDY):
     """The routers that each target's working runs cross, to show single points of failure."""
-    return target_dependencies(table(spark, data_dir, "traceroutes"), p)
+    return target_dependencies(target_runs(spark, data_dir), p)
 
 
 def reachability_subtotals_job(spark, data_dir, p: DetectionParams = STUDY):
     """Reachability and distinct probes by network, country and protocol, with all subtotals."""
-    return reachability_subtotals(table(spark, data_dir, "traceroutes"), table(spark, data_dir, "probes"), p)
+    return reachability_subtotals(target_runs(spark, data_dir), table(spark, data_dir, "probes"), p)
 
 
 def link_daily_cycle_job(spark, data_dir, p: DetectionParams = STUDY):

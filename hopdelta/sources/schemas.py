@@ -34,6 +34,11 @@ TRACEROUTE = T.StructType(
     ]
 )
 
+#: A record with the address it measured, for jobs that ask whether and how runs get there.
+TARGET_RUN = T.StructType(
+    [*TRACEROUTE.fields, T.StructField("dst_addr", T.StringType()), T.StructField("proto", T.StringType())]
+)
+
 #: A record parsed from a landed JSON line, keyed by the line it came from.
 LANDED_RECORD = T.StructType([T.StructField("line_id", T.LongType())] + TRACEROUTE.fields)
 

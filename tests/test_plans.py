@@ -87,3 +87,10 @@ def test_records_are_read_no_more_often_than_needed(spark, data_root, monkeypatc
     monkeypatch.setattr(kind, "checkpoint", noting)
     note(job(spark, f"{data_root}/sf0.01"))
     assert sum(reads) <= scans
+
+
+def test_jobs_on_targets_read_only_the_reply_fields_they_need(spark, data_root):
+    plan = plan_text(jobs.reachability_subtotals_job(spark, f"{data_root}/sf0.01"))
+    read = next(line for line in plan.splitlines() if line.startswith("ReadSchema") and "rtt:double" in line)
+    assert "dst_addr" in read and "ttl" not in read and "size" not in read
+    assert "GreaterThanOrEqual(timestamp,1788220800)" in plan
