@@ -10,7 +10,7 @@ import numpy as np
 
 from hopdelta.operators.cycles import link_daily_cycle
 from hopdelta.operators.graph import connected_components, core_levels
-from hopdelta.operators.joint_alarms import co_alarming_links
+from hopdelta.operators.joint_alarms import co_alarming_links, grow_groups
 from hopdelta.operators.networks import router_networks
 
 
@@ -132,3 +132,18 @@ def test_groups_of_alarming_links_match_all_subsets(spark):
         group = tuple(link.ip1 for link in row.links)
         lift = common[group] / 50 / math.prod(len(bins[name]) / 50 for name in group)
         assert (row.n_links, row.n_bins) == (len(group), common[group]) and math.isclose(row.lift, lift)
+
+
+def test_groups_come_from_links_near_each_other():
+    """Links that share no bins with a group cost it nothing: 3,000 pairs, each with bins of its own."""
+    bins_of = [0b11111 << 5 * (link // 2) for link in range(6000)]
+    compared = []
+
+    class Bins(int):
+        def __and__(self, other):
+            compared.append(1)
+            return Bins(int(self) & int(other))
+
+    groups = [found for first in range(4) for found in grow_groups([Bins(b) for b in bins_of], first, 5)]
+    assert groups == [([0, 1], bins_of[0]), ([2, 3], bins_of[2])]
+    assert len(compared) < 5 * len(bins_of)
