@@ -6,7 +6,7 @@ labels (a node also takes its label's label), which shortens long chains;
 only labels in use that moved on take part in the jump, so no join grows with
 a component's size on both sides.  Rounds stop when no label changes.  Labels are node addresses, so a
 component's label is its smallest address.  Each round's labels are
-checkpointed to the shared checkpoint folder, so the lineage stays one round
+written to the shared checkpoint folder and read back, so the plan stays one round
 long however many rounds a wide component needs.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopdelta.session import checkpoint_root
+from hopdelta.session import saved
 
 
 def connected_components(
@@ -28,15 +28,14 @@ def connected_components(
     groups.  Returns ``group..., node, component, size``.
     """
     group = group or []
-    checkpoint_root(nodes.sparkSession)
-    both = (
+    both = saved(
         edges.select(*group, F.col("src").alias("a"), F.col("dst").alias("b"))
         .union(edges.select(*group, "dst", "src"))
         .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "edges",
     )
-    labels = nodes.select(*group, node).distinct().withColumn("label", F.col(node)).checkpoint()
+    labels = saved(nodes.select(*group, node).distinct().withColumn("label", F.col(node)), "labels")
     changed = True
     while changed:
         offers = (
@@ -53,10 +52,11 @@ def connected_components(
             .join(moved.select(*group, F.col(node).alias("label"), F.col("label").alias("onward")), [*group, "label"])
             .where(F.col("onward") < F.col("label"))
         )
-        moved = (
-            moved.join(onward, on=[*group, "label"], how="left")
-            .select(*group, node, F.least("label", "onward").alias("label"), "before")
-            .checkpoint()
+        moved = saved(
+            moved.join(onward, on=[*group, "label"], how="left").select(
+                *group, node, F.least("label", "onward").alias("label"), "before"
+            ),
+            "labels",
         )
         changed = not moved.where(F.col("label") != F.col("before")).isEmpty()
         labels = moved.select(*group, node, "label")
@@ -71,13 +71,12 @@ def core_levels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     neighbours each within the set.  Nodes start at their degree and fall, round by
     round, to the largest k that k of their neighbours still have; where no node falls any
     more, that is the core.  Neighbours are counted by level before they meet, so a
-    hub is no heavier than the number of levels.  Every round is checkpointed.
+    hub is no heavier than the number of levels.  Every round is written and read back.
     """
-    checkpoint_root(nodes.sparkSession)
     pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = pairs.union(pairs.select("dst", "src")).distinct().checkpoint()
+    both = saved(pairs.union(pairs.select("dst", "src")).distinct(), "edges")
     degrees = both.groupBy(F.col("src").alias("ip")).agg(F.count(F.lit(1)).alias("degree"))
-    levels = degrees.select("ip", F.col("degree").alias("core")).checkpoint()
+    levels = saved(degrees.select("ip", F.col("degree").alias("core")), "levels")
     higher = Window.partitionBy("ip").orderBy(F.desc("level"))
     while True:
         counts = (
@@ -86,7 +85,8 @@ def core_levels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"))
         )
         reached = counts.select("ip", F.least("level", F.sum("n").over(higher)).alias("core")).groupBy("ip").agg(F.max("core").alias("now"))
-        moved = levels.join(reached, "ip").select("ip", F.least("core", "now").alias("core"), F.col("core").alias("before")).checkpoint()
+        fallen = levels.join(reached, "ip").select("ip", F.least("core", "now").alias("core"), F.col("core").alias("before"))
+        moved = saved(fallen, "levels")
         levels = moved.select("ip", "core")
         if moved.where(F.col("core") < F.col("before")).isEmpty():
             break

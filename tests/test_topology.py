@@ -134,6 +134,15 @@ def test_groups_of_alarming_links_match_all_subsets(spark):
         assert (row.n_links, row.n_bins) == (len(group), common[group]) and math.isclose(row.lift, lift)
 
 
+def test_components_of_a_long_chain_keep_a_small_plan(spark):
+    """Many rounds must not add up in the plan, which the driver holds."""
+    edges = [(f"c{i * 7 % 64:03d}", f"c{(i + 1) * 7 % 64:03d}") for i in range(63)]
+    found = connected_components(*frames(spark, edges))
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert plan.constraints().size() < 20
+    assert {(row["component"], row["size"]) for row in found.collect()} == {("c000", 64)}
+
+
 def test_groups_come_from_links_near_each_other():
     """Links that share no bins with a group cost it nothing: 3,000 pairs, each with bins of its own."""
     bins_of = [0b11111 << 5 * (link // 2) for link in range(6000)]
