@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hopdelta.operators.quantiles import _ranked_in_buckets, bucket_offsets, bucketed_counts
@@ -70,10 +71,11 @@ def test_baselines_are_folded_once(spark, data_root, job):
     [
         (jobs.rtt_histogram_job, 1), (jobs.samples_on_calendar_job, 1), (jobs.last_mile_delay_job, 1),
         (jobs.forwarding_anomalies_job, 1), (jobs.fault_localisation_job, 1), (jobs.alarm_reroutes_job, 2),
+        (jobs.alarm_components_job, 1),
     ],
 )
 def test_records_are_read_no_more_often_than_needed(spark, data_root, monkeypatch, job, scans):
-    """Of all plans that run, the checkpoints' included, so many start from the records."""
+    """Of all plans that run, those of checkpoints and saved tables included, so many start from the records."""
     kind = type(spark.range(1))
     reads, checkpoint = [], kind.checkpoint
 
@@ -84,7 +86,13 @@ def test_records_are_read_no_more_often_than_needed(spark, data_root, monkeypatc
         note(df)
         return checkpoint(df, *args)
 
+    def writing(writer, *args, **options):
+        note(writer._df)
+        return write(writer, *args, **options)
+
     monkeypatch.setattr(kind, "checkpoint", noting)
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
     note(job(spark, f"{data_root}/sf0.01"))
     assert sum(reads) <= scans
 
