@@ -124,7 +124,8 @@ def upsert_link_bin_stats(
     if pending.isEmpty():
         return link_bin_table(spark, root)
 
-    fresh = link_samples(incoming, p, ["stored_timestamp"]).withColumn("hour", hour).join(pending, "hour", "left_semi")
+    taken = incoming.withColumn("hour", hour).join(pending, "hour", "left_semi")
+    fresh = link_samples(taken, p, ["hour"])
     write_batch(value_counts(fresh, ["hour", *LINK_BIN], "rtt_diff"), f"{root}/counts", run)
     log = read_log(spark, f"{root}/counts", HOURLY_SCHEMA).where(F.col("batch") <= run)
     touched = log.join(pending, "hour", "left_semi").select(*LINK_BIN).distinct().checkpoint()

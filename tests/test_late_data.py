@@ -6,7 +6,9 @@ from hopdelta.operators.detection import delay_alarms, link_states
 from hopdelta.operators.links import link_samples
 from hopdelta.operators.stats import link_bin_stats
 from hopdelta.params import DetectionParams
+from hopdelta.plans import incremental
 from hopdelta.plans.incremental import link_bin_table, upsert_link_bin_stats
+from hopdelta.session import scratch_path
 from hopdelta.sources.schemas import TRACEROUTE
 from hopdelta.streaming import continuous as C
 from tests.builders import frame, path, record
@@ -78,3 +80,21 @@ def test_reading_deals_records_out_only_when_asked(spark, tmp_path):
     hours(spark, [(1, 10)]).coalesce(1).write.parquet(str(tmp_path / "t"))
     assert read_traceroutes(spark, str(tmp_path / "t")).select(F.spark_partition_id()).distinct().count() == 1
     assert read_traceroutes(spark, str(tmp_path / "t"), partitions=3).rdd.getNumPartitions() == 3
+
+
+def test_a_later_run_takes_links_only_from_records_of_new_hours(spark, monkeypatch):
+    p = DetectionParams(start=0, end=7200, window=3600)
+    hops = path(("198.18.0.1", 5.0), ("198.18.0.2", 9.0))
+    early = [record(10 + i, hops, stored=100 + i) for i in range(6)]
+    taken, links = [], incremental.link_samples
+
+    def noting(records, *args):
+        taken.append(records.count())
+        return links(records, *args)
+
+    monkeypatch.setattr(incremental, "link_samples", noting)
+    root = scratch_path(spark, "new-hours")
+    incremental.upsert_link_bin_stats(frame(spark, early), p, root)
+    table = incremental.upsert_link_bin_stats(frame(spark, [*early, record(20, hops, stored=9000)]), p, root)
+    assert taken == [6, 1]
+    assert [row["n"] for row in table.collect()] == [7]
