@@ -9,7 +9,7 @@ from hopdelta.functions.columns import bin_of
 from hopdelta.operators.cleaning import not_failed, reply_outcome
 from hopdelta.operators.quantiles import exact_order_stats
 from hopdelta.params import SECONDS_PER_DAY, DetectionParams
-from hopdelta.session import checkpoint_root
+from hopdelta.session import checkpoint_root, saved
 
 LINK = ["ip1", "ip2"]
 
@@ -43,14 +43,22 @@ def late_traceroutes(traces: DataFrame, p: DetectionParams, grace_s: int = 3600)
     )
 
 
-def dedupe_traceroutes(traces: DataFrame) -> DataFrame:
+def dedupe_traceroutes(traces: DataFrame, few: int = 1_000_000) -> DataFrame:
     """One row per distinct record with its number of copies.
 
-    All columns, the nested hops included, form the key; partial aggregation
-    collapses repeats before the shuffle.
+    All columns, the nested hops included, form the key.  Records are wide and most
+    come once, so their hashes are counted first: a record whose hash no other has is
+    passed on where it is, and only the others are shuffled and compared in full.  With
+    more than ``few`` repeated hashes, which no task should hold, all records are.
     """
     cols = [F.col(f"`{c}`") for c in traces.columns]
-    return traces.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    copies = F.count(F.lit(1)).alias("copies")
+    hashed = traces.withColumn("_hash", F.xxhash64(*cols))
+    repeated = saved(hashed.groupBy("_hash").agg(copies).where("copies > 1").select("_hash"), "repeated")
+    if repeated.count() > few:
+        return traces.groupBy(*cols).agg(copies)
+    once = hashed.join(F.broadcast(repeated), "_hash", "left_anti").select(*cols, F.lit(1).cast("bigint").alias("copies"))
+    return once.union(hashed.join(F.broadcast(repeated), "_hash", "left_semi").groupBy(*cols).agg(copies))
 
 
 def reply_outcomes_per_bin(traces: DataFrame, p: DetectionParams) -> DataFrame:

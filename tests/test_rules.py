@@ -8,7 +8,7 @@ from hopdelta.operators.binning import assign_bins, filter_period, link_calendar
 from hopdelta.operators.cleaning import drop_failed_traceroutes
 from hopdelta.operators.detection import delay_alarms, link_baseline, link_states
 from hopdelta.operators.links import clean_replies, hop_median_rtt, link_samples
-from hopdelta.operators.profiling import rtt_histogram, sample_chunks
+from hopdelta.operators.profiling import dedupe_traceroutes, rtt_histogram, sample_chunks
 from hopdelta.operators.stats import link_bin_stats, link_current_state
 from hopdelta.params import DetectionParams
 from hopdelta.sources.landed import classify_lines
@@ -239,3 +239,12 @@ def test_command_line(spark, tmp_path, capsys):
     frame(spark, [record(1000, path((X, 1.0), (Y, 3.0)))]).write.json(src)
     assert main([src, str(tmp_path / "out"), "1000", "2000", "100", "--format", "json"]) == 0
     assert capsys.readouterr().out.strip() == "1"
+
+
+def test_only_repeated_records_are_compared_in_full(spark):
+    df = spark.createDataFrame([(1, [0.5]), (1, [0.5]), (2, None), (3, [1.5])], "msm_id long, result array<double>")
+    want = [(1, [0.5], 2), (2, None, 1), (3, [1.5], 1)]
+    found = dedupe_traceroutes(df)
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+    for result in (found, dedupe_traceroutes(df, few=0)):
+        assert sorted((tuple(row) for row in result.collect()), key=lambda row: row[0]) == want
