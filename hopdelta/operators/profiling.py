@@ -142,46 +142,35 @@ def link_series(samples: DataFrame) -> DataFrame:
     )
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner equi-join on ``keys`` where null matches null; keys kept once."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
-
-
 def sample_chunks(samples: DataFrame, size: int) -> DataFrame:
     """Cut each link's ordered samples into consecutive chunks of ``size``.
 
     Order: bin, timestamp, prb_id, rtt_diff.  A sample's position is the sum
-    of three prefix counts, so no task has to sort a hot link:
+    of two prefix counts, so no task has to sort a hot link:
 
     * over a link's distinct ``(bin, timestamp)`` seconds (bounded by the
       period's length, not by the data);
-    * over the distinct probes of one link and one second (bounded by the
-      number of probes);
-    * over the distinct values of one link, second and probe.
+    * over the distinct values that its probes report in one second.
 
-    Repeated samples are counted map-side and expanded back only at the end.
+    Samples are dealt out once, by link and second, and stay there for counting,
+    ordering and the join with their second's offset.  That key is a struct, in which
+    nulls meet.  Repeated samples are counted first and expanded back only at the end.
     """
-    second = LINK + ["bin", "timestamp"]
-    probe = second + ["prb_id"]
-    one = F.count(F.lit(1)).alias("cnt")
+    second = F.struct(*LINK, "bin", "timestamp").alias("second")
 
     def before(parent: list[str], order: list[str]) -> Column:
         w = Window.partitionBy(*parent).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("cnt").over(w), F.lit(0))
 
-    per_value = samples.groupBy(*probe, "rtt_diff").agg(one)
-    per_probe = per_value.groupBy(*probe).agg(F.sum("cnt").alias("cnt"))
-    per_second = per_probe.groupBy(*second).agg(F.sum("cnt").alias("cnt"))
-    seconds = per_second.select(*second, before(LINK, ["bin", "timestamp"]).alias("s_off"))
-    probes = per_probe.select(*probe, before(second, ["prb_id"]).alias("p_off"))
-    values = per_value.select(*probe, "rtt_diff", "cnt", before(probe, ["rtt_diff"]).alias("v_off"))
-    # prb_id may be null; null keys must still meet their own offsets.
-    joined = _join_null_safe(_join_null_safe(values, probes, probe), seconds, second)
-    first = F.col("s_off") + F.col("p_off") + F.col("v_off")
+    dealt = samples.select(second, "prb_id", "rtt_diff").repartition("second")
+    per_value = dealt.groupBy("second", "prb_id", "rtt_diff").agg(F.count(F.lit(1)).alias("cnt"))
+    per_second = per_value.groupBy("second").agg(F.sum("cnt").alias("cnt"))
+    link, time = [f"second.{c}" for c in LINK], ["second.bin", "second.timestamp"]
+    seconds = per_second.select("second", before(link, time).alias("s_off"))
+    values = per_value.select("second", "rtt_diff", "cnt", before(["second"], ["prb_id", "rtt_diff"]).alias("v_off"))
+    first = F.col("s_off") + F.col("v_off")
     i = F.explode(F.sequence(first, first + F.col("cnt") - F.lit(1))).alias("i")
-    expanded = joined.select(*LINK, "rtt_diff", i)
+    expanded = values.join(seconds, "second").select(*link, "rtt_diff", i)
     return expanded.select(
         *LINK,
         F.floor(F.col("i") / F.lit(size)).cast("bigint").alias("chunk"),

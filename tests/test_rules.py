@@ -248,3 +248,10 @@ def test_only_repeated_records_are_compared_in_full(spark):
     assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
     for result in (found, dedupe_traceroutes(df, few=0)):
         assert sorted((tuple(row) for row in result.collect()), key=lambda row: row[0]) == want
+
+
+def test_samples_are_dealt_out_once_to_be_numbered(spark):
+    s = samples_frame(spark, [(1000, float(v)) for v in range(7)])
+    plan = sample_chunks(s, 3)._jdf.queryExecution().executedPlan().toString()
+    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "rtt_diff" in line]
+    assert wide == []
