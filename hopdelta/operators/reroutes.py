@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from hopdelta.operators.links import prepared
 from hopdelta.params import DetectionParams
-from hopdelta.session import checkpoint_root
 
 LINK_BIN = ["ip1", "ip2", "bin"]
 PAIR = ["msm_id", "prb_id"]
@@ -39,23 +38,16 @@ def routes_differ(a: Column, b: Column) -> Column:
 def rerouted_probes(traces: DataFrame, p: DetectionParams) -> DataFrame:
     """``msm_id, prb_id, bin`` where a record's route differs from one at the latest earlier time.
 
-    Equal routes of one second count once.  Each pair's distinct times are put
-    in order, which gives every time the one before; an equality join then brings
-    the two times' routes together.  The routes are checkpointed, so records are read once.
+    Equal routes of one second count once.  Records are dealt out once, by measurement
+    and probe; each time's routes then stand beside those of the time before.  What one
+    probe sends for one measurement is bounded by the period.
     """
-    checkpoint_root(traces.sparkSession)
-    routes = (
-        prepared(traces, p)
-        .select(*PAIR, "bin", "timestamp", route(F.col("hops")).alias("route"))
-        .distinct()
-        .checkpoint()
-    )
-    times = routes.select(*PAIR, "timestamp").distinct()
-    before = F.lag("timestamp").over(Window.partitionBy(*PAIR).orderBy("timestamp"))
-    steps = times.select(*PAIR, "timestamp", before.alias("earlier")).where("earlier IS NOT NULL")
-    past = routes.select(*PAIR, F.col("timestamp").alias("earlier"), F.col("route").alias("past"))
-    both = routes.join(steps, [*PAIR, "timestamp"]).join(past, [*PAIR, "earlier"])
-    return both.where(routes_differ(F.col("route"), F.col("past"))).select(*PAIR, "bin").distinct()
+    dealt = prepared(traces, p).select(*PAIR, "bin", "timestamp", route(F.col("hops")).alias("route")).repartition(*PAIR)
+    times = dealt.groupBy(*PAIR, "bin", "timestamp").agg(F.collect_set("route").alias("routes"))
+    before = F.lag("routes").over(Window.partitionBy(*PAIR).orderBy("timestamp"))
+    steps = times.select(*PAIR, "bin", "routes", before.alias("past")).where("past IS NOT NULL")
+    moved = F.exists("routes", lambda now: F.exists("past", lambda then: routes_differ(now, then)))
+    return steps.where(moved).select(*PAIR, "bin").distinct()
 
 
 def alarm_reroutes(alarms: DataFrame, samples: DataFrame, rerouted: DataFrame) -> DataFrame:

@@ -130,3 +130,8 @@ def test_run_counts(spark, tmp_path, records):
     assert list(counts.values()) == [2, 0, 0, 0, 0, 0]
     _, counts = analyze_and_count(frame(spark, extra).limit(0), str(tmp_path / "c"), P)
     assert set(counts.values()) == {0}
+
+
+def test_routes_are_dealt_out_once(spark):
+    plan = rerouted_probes(frame(spark, [record(DAY, path(("198.18.0.1", 5.0)))]), P)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 1
