@@ -25,8 +25,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopdelta.functions.columns import median_of_sorted
+
 BUCKET = "_bucket"
 
+#: Groups of more values than this are never gathered; see :func:`small_group_order_stats`.
+LARGE_GROUP = 10_000
+
 #: Buckets per doubling of ``1 + |v| / QUANTUM``: each bucket spans about
 #: 0.27 % of its values (2.7 µs at 1 ms).
 BUCKETS_PER_OCTAVE = 256
@@ -179,3 +184,26 @@ def exact_order_stats(
         mid = F.when(odd, F.col("_m2")).otherwise((F.col("_m1") + F.col("_m2")) / F.lit(2.0))
         out = out.withColumn(median, mid).drop("_m1", "_m2")
     return out
+
+
+def small_group_order_stats(
+    df: DataFrame, keys: list[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """:func:`exact_order_stats` for data whose groups are mostly small; values must not be null.
+
+    A small group is sorted as one array, which takes a single shuffle.  The groups of more
+    than ``LARGE_GROUP`` values are few, so their keys are sent to all tasks; their values
+    go through buckets and stay spread.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    large = F.broadcast(sizes.where(F.col("n") > F.lit(LARGE_GROUP)).select(*keys))
+    small = df.join(large, keys, "left_anti")
+    arrays = small.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_values"))
+    n = F.size("_values").cast("bigint")
+    stats = arrays.select(
+        *keys,
+        n.alias("n"),
+        *[F.get("_values", fn(n).cast("int")).alias(name) for name, fn in ranks.items()],
+        median_of_sorted(F.col("_values")).alias("median"),
+    )
+    return stats.unionByName(exact_order_stats(df.join(large, keys, "left_semi"), keys, value, ranks))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopdelta.functions.columns import exact_diff, wilson_ranks
 from hopdelta.operators.binning import link_horizon
-from hopdelta.operators.quantiles import exact_order_stats, value_ranks
+from hopdelta.operators.quantiles import exact_order_stats, small_group_order_stats, value_ranks
 from hopdelta.params import DetectionParams
 
 LINK = ["ip1", "ip2"]
@@ -34,24 +36,11 @@ def link_bin_wilson_ranks(samples: DataFrame, p: DetectionParams) -> DataFrame:
     return counts.select(*LINK_BIN, "n", lo.alias("rank_low"), hi.alias("rank_high"))
 
 
-def link_bin_stats(samples: DataFrame, p: DetectionParams, weight: str | None = None) -> DataFrame:
-    """Exact median and Wilson bounds of every observed link-bin, thin ones included.
+def _wilson_bounds(p: DetectionParams) -> dict[str, Callable[[Column], Column]]:
+    return {"ci_low": lambda n: wilson_ranks(n, p.z)[0], "ci_high": lambda n: wilson_ranks(n, p.z)[1]}
 
-    Columns: ``ip1, ip2, bin, n, median, ci_low, ci_high, low_offset,
-    high_offset``.  Skew-safe: see :mod:`hopdelta.operators.quantiles`.  With
-    ``weight``, each row stands for that many samples of its ``rtt_diff``.
-    """
-    cols = [*LINK_BIN, "rtt_diff"] + ([weight] if weight else [])
-    stats = exact_order_stats(
-        samples.select(*cols),
-        LINK_BIN,
-        "rtt_diff",
-        {
-            "ci_low": lambda n: wilson_ranks(n, p.z)[0],
-            "ci_high": lambda n: wilson_ranks(n, p.z)[1],
-        },
-        weight=weight,
-    )
+
+def _with_offsets(stats: DataFrame) -> DataFrame:
     return stats.select(
         *LINK_BIN,
         "n",
@@ -63,6 +52,26 @@ def link_bin_stats(samples: DataFrame, p: DetectionParams, weight: str | None =
     )
 
 
+def link_bin_stats(samples: DataFrame, p: DetectionParams, weight: str | None = None) -> DataFrame:
+    """Exact median and Wilson bounds of every observed link-bin, thin ones included.
+
+    Columns: ``ip1, ip2, bin, n, median, ci_low, ci_high, low_offset,
+    high_offset``.  Skew-safe: see :mod:`hopdelta.operators.quantiles`.  With
+    ``weight``, each row stands for that many samples of its ``rtt_diff``.
+    """
+    cols = [*LINK_BIN, "rtt_diff"] + ([weight] if weight else [])
+    return _with_offsets(
+        exact_order_stats(samples.select(*cols), LINK_BIN, "rtt_diff", _wilson_bounds(p), weight=weight)
+    )
+
+
+def saved_link_bin_stats(samples: DataFrame, p: DetectionParams) -> DataFrame:
+    """:func:`link_bin_stats` of samples that are saved, so that reading them twice costs little."""
+    return _with_offsets(
+        small_group_order_stats(samples.select(*LINK_BIN, "rtt_diff"), LINK_BIN, "rtt_diff", _wilson_bounds(p))
+    )
+
+
 def on_calendar(stats: DataFrame, p: DetectionParams) -> DataFrame:
     """Adds ``on_calendar``: the bin ends within whole days counted from the link's first bin.
 

@@ -10,7 +10,7 @@ after that its counted rows are complete and it can be reported for good.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +19,7 @@ from hopdelta.functions.columns import bin_of
 from hopdelta.operators.detection import delay_alarms, score_links
 from hopdelta.operators.links import link_samples
 from hopdelta.operators.quantiles import exact_order_stats, value_counts
-from hopdelta.operators.stats import link_bin_stats
+from hopdelta.operators.stats import saved_link_bin_stats
 from hopdelta.params import SECONDS_PER_DAY, DetectionParams
 from hopdelta.sources.landed import (
     QUARANTINE_SCHEMA,
@@ -34,15 +34,17 @@ from hopdelta.streaming.batch_log import exists, read_log, write_batch
 LATENESS_S = 2 * SECONDS_PER_DAY
 LINK_BIN = ["ip1", "ip2", "bin"]
 
-COUNTS_SCHEMA = T.StructType(
+SAMPLES_SCHEMA = T.StructType(
     [
         T.StructField("ip1", T.StringType()),
         T.StructField("ip2", T.StringType()),
         T.StructField("bin", T.LongType()),
         T.StructField("rtt_diff", T.DoubleType()),
-        T.StructField("cnt", T.LongType()),
     ]
 )
+COUNTS_SCHEMA = T.StructType(SAMPLES_SCHEMA.fields + [T.StructField("cnt", T.LongType())])
+#: The record columns that links are inferred from; a stream reads no others.
+LINK_RECORD = ["msm_id", "prb_id", "timestamp", "stored_timestamp", "result"]
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_stored", T.LongType())])
 
 
@@ -153,10 +155,10 @@ def bin_counts(spark: SparkSession, root: str) -> DataFrame:
 # Link-bin statistics and alarms
 
 
-def _sample_counts(batch: DataFrame, p: DetectionParams, lateness_s: int) -> DataFrame:
-    s = link_samples(batch, p, ["stored_timestamp"])
-    kept = s.where(counted(s, p, lateness_s))
-    return value_counts(kept, LINK_BIN, "rtt_diff")
+def _counted_samples(records: DataFrame, p: DetectionParams, lateness_s: int) -> DataFrame:
+    """The samples that count under the lateness rule; no shuffle."""
+    s = link_samples(records, p, ["stored_timestamp"])
+    return s.where(counted(s, p, lateness_s)).select(*SAMPLES_SCHEMA.fieldNames())
 
 
 def start_link_bin_stats(
@@ -166,7 +168,8 @@ def start_link_bin_stats(
     """Keep each counted sample's value count per link-bin, one folder per batch."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_sample_counts(batch, p, lateness_s), f"{root}/counts", batch_id)
+        samples = _counted_samples(batch, p, lateness_s)
+        write_batch(value_counts(samples, LINK_BIN, "rtt_diff"), f"{root}/counts", batch_id)
 
     return _start(records, each, checkpoint, available_now)
 
@@ -212,8 +215,8 @@ def _between(p: DetectionParams, lateness_s: int, after: int | None, latest: int
     return closing if after is None else closing & (close >= F.lit(after))
 
 
-def _qualifying(counts: DataFrame, p: DetectionParams) -> DataFrame:
-    stats = link_bin_stats(counts, p, weight="cnt")
+def _qualifying(samples: DataFrame, p: DetectionParams) -> DataFrame:
+    stats = saved_link_bin_stats(samples, p)
     return stats.where(F.col("n") >= F.lit(p.min_samples)).select(*STATS_SCHEMA.fieldNames())
 
 
@@ -279,12 +282,12 @@ def _links(spark: SparkSession, root: str, before) -> DataFrame:
     return spark.read.schema(LINKS_SCHEMA).parquet(f"{root}/links/batch={before['links']}")
 
 
-def _counts_of(spark: SparkSession, root: str, folders: list[tuple[int, int]]) -> DataFrame:
+def _samples_of(spark: SparkSession, root: str, folders: list[tuple[int, int]]) -> DataFrame:
     """Counted samples of the given (bin, batch) folders, and of no others."""
     if not folders:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    paths = [f"{root}/counts/batch={batch}/bin={bin_}" for bin_, batch in folders]
-    return spark.read.schema(COUNTS_SCHEMA).option("basePath", f"{root}/counts").parquet(*paths).select(*COUNTS_SCHEMA.fieldNames())
+        return spark.createDataFrame([], SAMPLES_SCHEMA)
+    paths = [f"{root}/samples/batch={batch}/bin={bin_}" for bin_, batch in folders]
+    return spark.read.schema(SAMPLES_SCHEMA).option("basePath", f"{root}/samples").parquet(*paths).select(*SAMPLES_SCHEMA.fieldNames())
 
 
 def start_delay_alarms(
@@ -302,17 +305,20 @@ def start_delay_alarms(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(_sample_counts(batch, p, lateness_s), f"{root}/counts", batch_id, partition_by=["bin"])
         before = _before(spark, root, batch_id)
-        latest, earlier = _latest(batch, before), before and before["max_stored"]
+        arrivals = Observation()
+        observed = batch.observe(arrivals, F.max("stored_timestamp").alias("latest"))
+        write_batch(_counted_samples(observed, p, lateness_s), f"{root}/samples", batch_id, partition_by=["bin"])
+        earlier = before and before["max_stored"]
+        latest = max((s for s in (arrivals.get["latest"], earlier) if s is not None), default=None)
         closes = p.window + lateness_s
-        written = spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/counts/batch={batch_id}").select("bin").distinct()
+        written = spark.read.schema(SAMPLES_SCHEMA).parquet(f"{root}/samples/batch={batch_id}").select("bin").distinct()
         arrived = [(r["bin"], batch_id) for r in written.collect() if earlier is None or r["bin"] + closes >= earlier]
         holding = [(f["bin"], f["batch"]) for f in (before["open"] if before else [])] + arrived
         closing = [f for f in holding if latest is not None and f[0] + closes < latest]
         links = before and before["links"]
         if closing:
-            write_batch(_qualifying(_counts_of(spark, root, closing), p), f"{root}/closed", batch_id)
+            write_batch(_qualifying(_samples_of(spark, root, closing), p), f"{root}/closed", batch_id)
             fresh = spark.read.schema(STATS_SCHEMA).parquet(f"{root}/closed/batch={batch_id}")
             known = _links(spark, root, before)
             checkpoint_root(spark)
@@ -323,7 +329,7 @@ def start_delay_alarms(
         still = [f for f in holding if f not in closing]
         write_batch(spark.createDataFrame([(latest, still, links)], ALARM_PROGRESS_SCHEMA), f"{root}/progress", batch_id)
 
-    return _start(records, each, checkpoint, available_now)
+    return _start(records.select(*LINK_RECORD), each, checkpoint, available_now)
 
 
 def emitted_alarms(spark: SparkSession, root: str) -> DataFrame:
@@ -339,5 +345,5 @@ def open_alarms(spark: SparkSession, root: str, p: DetectionParams) -> DataFrame
     """
     last = read_log(spark, f"{root}/progress", ALARM_PROGRESS_SCHEMA).orderBy(F.desc("batch")).first()
     folders = [(f["bin"], f["batch"]) for f in last["open"]] if last else []
-    fresh = _qualifying(_counts_of(spark, root, folders), p)
+    fresh = _qualifying(_samples_of(spark, root, folders), p)
     return _new_alarms(_scored(fresh, _links(spark, root, last), p))

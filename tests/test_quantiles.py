@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hopdelta.operators import quantiles
 from hopdelta.operators.quantiles import exact_order_stats, value_bucket, value_ranks
 
 
@@ -82,3 +83,16 @@ def test_hot_group_spans_many_buckets(sample):
     rows, df = sample
     hot = df.where("a = 99").select(value_bucket(F.col("v")).alias("b")).distinct().count()
     assert hot > 100
+
+
+def test_small_and_large_groups_give_the_same_statistics(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "LARGE_GROUP", 6)
+    values = [(g, float((7 * i * g) % 5) - 1.5) for g in range(1, 13) for i in range(g)] + [(None, 2.0), (None, 4.0)]
+    df = spark.createDataFrame(values, "g int, v double")
+    ranks = {"low": lambda n: F.floor(n / F.lit(4)), "outside": lambda n: n}
+    got = quantiles.small_group_order_stats(df, ["g"], "v", ranks)
+    want = quantiles.exact_order_stats(df, ["g"], "v", ranks).select(*got.columns)
+    assert got.count() == 13
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
