@@ -19,9 +19,10 @@ from hopdelta.operators.stats import link_bin_stats
 from hopdelta.params import SECONDS_PER_DAY, DetectionParams
 from hopdelta.sources.traceroutes import read_link_reports, write_link_reports
 from hopdelta.streaming.batch_log import is_done, mark_done, read_log, write_batch
-from hopdelta.streaming.continuous import COUNTS_SCHEMA, STATS_SCHEMA
+from hopdelta.streaming.continuous import SAMPLES_SCHEMA, STATS_SCHEMA
 
 LINK_BIN = ["ip1", "ip2", "bin"]
+COUNTS_SCHEMA = T.StructType([*SAMPLES_SCHEMA.fields, T.StructField("cnt", T.LongType())])
 
 
 def slice_length(p: DetectionParams) -> int:

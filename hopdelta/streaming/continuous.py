@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hopdelta.functions.columns import bin_of
 from hopdelta.operators.detection import delay_alarms, score_links
 from hopdelta.operators.links import link_samples
-from hopdelta.operators.quantiles import exact_order_stats, value_counts
+from hopdelta.operators.quantiles import small_group_order_stats
 from hopdelta.operators.stats import saved_link_bin_stats
 from hopdelta.params import SECONDS_PER_DAY, DetectionParams
 from hopdelta.sources.landed import (
@@ -42,7 +42,6 @@ SAMPLES_SCHEMA = T.StructType(
         T.StructField("rtt_diff", T.DoubleType()),
     ]
 )
-COUNTS_SCHEMA = T.StructType(SAMPLES_SCHEMA.fields + [T.StructField("cnt", T.LongType())])
 #: The record columns that links are inferred from; a stream reads no others.
 LINK_RECORD = ["msm_id", "prb_id", "timestamp", "stored_timestamp", "result"]
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_stored", T.LongType())])
@@ -165,19 +164,18 @@ def start_link_bin_stats(
     records: DataFrame, root: str, checkpoint: str, p: DetectionParams,
     lateness_s: int = LATENESS_S, available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep each counted sample's value count per link-bin, one folder per batch."""
+    """Keep the counted samples, one folder per batch."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        samples = _counted_samples(batch, p, lateness_s)
-        write_batch(value_counts(samples, LINK_BIN, "rtt_diff"), f"{root}/counts", batch_id)
+        write_batch(batch, f"{root}/samples", batch_id)
 
-    return _start(records, each, checkpoint, available_now)
+    return _start(_counted_samples(records, p, lateness_s), each, checkpoint, available_now)
 
 
 def streamed_link_bin_median(spark: SparkSession, root: str) -> DataFrame:
     """Exact ``n`` and median of every link-bin from the counted samples."""
-    log = read_log(spark, f"{root}/counts", COUNTS_SCHEMA).drop("batch")
-    return exact_order_stats(log, LINK_BIN, "rtt_diff", {}, weight="cnt").select(*LINK_BIN, "n", "median")
+    log = read_log(spark, f"{root}/samples", SAMPLES_SCHEMA).drop("batch")
+    return small_group_order_stats(log, LINK_BIN, "rtt_diff", {}).select(*LINK_BIN, "n", "median")
 
 
 STATS_SCHEMA = T.StructType(

@@ -74,6 +74,19 @@ def test_emitted_alarms_are_never_withdrawn(spark, tmp_path):
     assert len(seen) >= 2
 
 
+def test_a_batch_saves_its_samples_without_a_shuffle(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    traces = hours(spark, [(h, 10 + h) for h in range(1, 6)])
+    traces.coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema(TRACEROUTE).parquet(landing)
+    # With a shuffle, the samples of one input file would come out as several files.
+    C.start_link_bin_stats(stream, out, ckpt, P).awaitTermination()
+    written = list(tmp_path.glob("out/*/batch=0/*.parquet"))
+    assert len(written) == 1 and spark.read.parquet(str(written[0])).count() == 30
+    want = link_bin_stats(link_samples(traces, P), P).select("ip1", "ip2", "bin", "n", "median")
+    assert rows(C.streamed_link_bin_median(spark, out)) == rows(want) != []
+
+
 def test_reading_deals_records_out_only_when_asked(spark, tmp_path):
     from hopdelta.sources.traceroutes import read_traceroutes
 
